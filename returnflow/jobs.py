@@ -11,14 +11,25 @@ that a rerun gives identical rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from returnflow.operators.shape import collapse_copies, decimals_as_double
-from returnflow.plans import benefit_gold, bronze, claims_gold, reports, silver
+from returnflow.plans import (
+    analyses,
+    benefit_gold,
+    bronze,
+    changes,
+    claims_gold,
+    pipelines,
+    profiles,
+    quality,
+    reports,
+    silver,
+)
 from returnflow.session import shared_dir
-from returnflow.sources.tables import read_source
+from returnflow.sources.tables import read_source, read_table, write_table
 
 DEFAULT_AS_OF = datetime(2026, 1, 1, 0, 0, 0)
 
@@ -226,3 +237,238 @@ def silver_claims_analysis(spark: SparkSession, root: str, as_of: datetime = DEF
 def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The 22-column benefit-level silver table."""
     return benefit_silver(spark, root, as_of=as_of)
+
+
+# ---------------------------------------------------------------- layer builds
+
+def _out(spark: SparkSession, out_root: str | None) -> str:
+    return out_root or default_out_root(spark)
+
+
+def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = None,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the client file as ``bronze_personal_client`` and return the stored table."""
+    out = _out(spark, out_root)
+    pipelines.build_bronze(spark, root, out, as_of, ["bronze_personal_client"])
+    return read_table(spark, out, "bronze_personal_client")
+
+
+def bronze_benefit_load(spark: SparkSession, root: str, out_root: str | None = None,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the benefit period file as ``bronze_benefit_data`` and return the stored table."""
+    out = _out(spark, out_root)
+    pipelines.build_bronze(spark, root, out, as_of, ["bronze_benefit_data"])
+    return read_table(spark, out, "bronze_benefit_data")
+
+
+def bronze_claims_load(spark: SparkSession, root: str, out_root: str | None = None,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the claims file as ``bronze_ww_claims`` and return the stored table."""
+    out = _out(spark, out_root)
+    pipelines.build_bronze(spark, root, out, as_of, ["bronze_ww_claims"])
+    return read_table(spark, out, "bronze_ww_claims")
+
+
+def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None = None,
+                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the employer file as ``bronze_employer_data`` and return the stored table."""
+    out = _out(spark, out_root)
+    pipelines.build_bronze(spark, root, out, as_of, ["bronze_employer_data"])
+    return read_table(spark, out, "bronze_employer_data")
+
+
+def claims_analytics_build(spark: SparkSession, root: str, out_root: str | None = None,
+                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build bronze, silver and gold for claims; return the stored stacked metrics."""
+    return pipelines.claims_pipeline(spark, root, _out(spark, out_root), as_of)
+
+
+def benefit_analysis_build(spark: SparkSession, root: str, out_root: str | None = None,
+                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build bronze, silver and gold for benefits; return the stored stacked metrics."""
+    return pipelines.benefit_pipeline(spark, root, _out(spark, out_root), as_of)
+
+
+def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_root: str | None = None,
+                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild one layer (bronze, silver or gold) from the stored layer before it.
+
+    Without a ``layer`` all three are rebuilt in turn, each from the stored
+    tables of the one before; the result lists every rebuilt table.
+    """
+    out = _out(spark, out_root)
+    if layer is not None:
+        return pipelines.refresh_layer(spark, root, out, layer, as_of)
+    for name in ("bronze", "silver", "gold"):
+        pipelines.refresh_layer(spark, root, out, name, as_of)
+    return pipelines.row_counts(spark, out, pipelines.ALL_TABLES)
+
+
+def data_quality_report(spark: SparkSession, root: str, out_root: str | None = None,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build every layer, then run all declared checks over the stored tables."""
+    out = _out(spark, out_root)
+    pipelines.build_bronze(spark, root, out, as_of)
+    pipelines.build_silver(spark, out, as_of)
+    pipelines.build_gold(spark, out, as_of)
+    return pipelines.stored_quality_report(spark, out)
+
+
+def full_refresh_run(spark: SparkSession, root: str, out_root: str | None = None,
+                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One scheduled run: rebuild all layers, then check them."""
+    return pipelines.full_refresh(spark, root, _out(spark, out_root), as_of)
+
+
+# ---------------------------------------------------------------- source audits
+
+def _sources(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [read_source(spark, root, n) for n in names]
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the keys declared unique."""
+    clients, benefits, claims, employers = _sources(
+        spark, root, "personal_client_data", "benefit_data", "ww_claims", "employer_data")
+    return quality.duplicate_key_report(clients, benefits, claims, employers)
+
+
+def required_field_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows missing a required value, one row per row and column."""
+    names = ["personal_client_data", "benefit_data", "ww_claims", "employer_data"]
+    return quality.required_field_violations(dict(zip(names, _sources(spark, root, *names))))
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """References to clients and employers that match nothing, or more than one row."""
+    clients, benefits, claims, employers = _sources(
+        spark, root, "personal_client_data", "benefit_data", "ww_claims", "employer_data")
+    return quality.referential_integrity_report(clients, benefits, claims, employers)
+
+
+def accepted_values_report(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the accepted code and flag sets."""
+    claims, employers, benefits = _sources(spark, root, "ww_claims", "employer_data", "benefit_data")
+    return quality.accepted_values_report(claims, employers, benefits)
+
+
+def flag_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw yes/no spelling with its frequency and parsed values."""
+    claims, employers, benefits = _sources(spark, root, "ww_claims", "employer_data", "benefit_data")
+    return quality.flag_value_audit(claims, employers, benefits)
+
+
+# ---------------------------------------------------------------- change feed and history
+
+def _claims_once(spark: SparkSession, root: str) -> DataFrame:
+    return collapse_copies(read_source(spark, root, "ww_claims"), "claim_id")
+
+
+def claim_change_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the change feed to the claims and store the current claims table."""
+    current = changes.current_claims(read_source(spark, root, "ww_claims"),
+                                     read_source(spark, root, "ww_claim_changes"))
+    out = f"{_out(spark, out_root)}/current"
+    write_table(current, out, "ww_claims_current")
+    return read_table(spark, out, "ww_claims_current")
+
+
+def claims_gold_after_changes(spark: SparkSession, root: str, out_root: str | None = None,
+                              as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The stacked claim metrics recomputed over the claims with the change feed applied."""
+    current = claim_change_merge(spark, root, out_root)
+    out = f"{_out(spark, out_root)}/current"
+    employers = bronze.bronze_employer_data(read_source(spark, root, "employer_data"), as_of)
+    s = silver.silver_claims_analysis(bronze.bronze_ww_claims(current, as_of), employers, as_of=as_of)
+    write_table(claims_gold.gold_analytics(s, as_of), out, "gold_analytics")
+    return read_table(spark, out, "gold_analytics")
+
+
+def late_change_audit(spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per day of change: changes arriving later than ``allowed_delay`` and the longest delay."""
+    return changes.late_change_audit(read_source(spark, root, "ww_claim_changes"), allowed_delay)
+
+
+def client_profile_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store and return the type-2 client profile history."""
+    history = profiles.client_profile_history(read_source(spark, root, "client_profile_updates"))
+    out = _out(spark, out_root)
+    write_table(history, out, "client_profile_history")
+    return read_table(spark, out, "client_profile_history")
+
+
+def benefit_profile_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each benefit period with the client profile valid on its start date."""
+    history = profiles.client_profile_history(read_source(spark, root, "client_profile_updates"))
+    return profiles.benefit_profile_as_of(read_source(spark, root, "benefit_data"), history)
+
+
+# ---------------------------------------------------------------- further analyses
+
+def month_diff_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Months between benefit dates under the four month meanings."""
+    return analyses.month_diff_modes(read_source(spark, root, "benefit_data"))
+
+
+def benefit_duration_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against date-derived benefit months per benefit type."""
+    return analyses.benefit_duration_gap(read_source(spark, root, "benefit_data"))
+
+
+def duration_by_salary_bracket(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.duration_by_salary_bracket(_claims_once(spark, root))
+
+
+def claims_started_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.claims_started_by_month(_claims_once(spark, root))
+
+
+def monthly_caseload(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.monthly_caseload(_claims_once(spark, root))
+
+
+def seasonal_claim_pattern(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.seasonal_claim_pattern(_claims_once(spark, root))
+
+
+def time_to_reemployment(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.time_to_reemployment(_claims_once(spark, root))
+
+
+def repeat_claimants(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.repeat_claimants(_claims_once(spark, root))
+
+
+def approx_unique_claimants_by_province(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.approx_unique_claimants_by_province(read_source(spark, root, "ww_claims"))
+
+
+def weeks_quantiles_by_province(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.weeks_quantiles_by_province(_claims_once(spark, root))
+
+
+def municipality_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.municipality_rollup(_claims_once(spark, root))
+
+
+def regional_success_variance(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.regional_success_variance(claims_gold.claims_by_province(claims_silver(spark, root)))
+
+
+def small_cell_suppression(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return analyses.small_cell_suppression(_claims_once(spark, root), k)
+
+
+def sector_flows(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.sector_flows(_claims_once(spark, root), read_source(spark, root, "employer_data"))
+
+
+def top_layoff_employers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return analyses.top_layoff_employers(_claims_once(spark, root), read_source(spark, root, "employer_data"), k)
+
+
+def pseudonymized_claims_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Claims without direct identifiers.  The pseudonym key comes from
+    ``secret`` or the session setting ``returnflow.pseudonym.secret``."""
+    key = secret or spark.conf.get("returnflow.pseudonym.secret", "returnflow-default-pseudonym-key")
+    return analyses.pseudonymized_claims_extract(_claims_once(spark, root), key)
