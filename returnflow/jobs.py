@@ -29,6 +29,7 @@ from returnflow.plans import (
     silver,
 )
 from returnflow.session import shared_dir
+from returnflow.sources import csv_lines
 from returnflow.sources.tables import read_source, read_table, write_table
 
 DEFAULT_AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -472,3 +473,16 @@ def pseudonymized_claims_extract(spark: SparkSession, root: str, secret: str | N
     ``secret`` or the session setting ``returnflow.pseudonym.secret``."""
     key = secret or spark.conf.get("returnflow.pseudonym.secret", "returnflow-default-pseudonym-key")
     return analyses.pseudonymized_claims_extract(_claims_once(spark, root), key)
+
+
+# ---------------------------------------------------------------- claim files
+
+def claims_csv_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Parse delivered claim file lines; store typed claims and the quarantine; return the claims."""
+    parsed = csv_lines.parse_claim_lines(read_source(spark, root, "ww_claims_csv"))
+    out = f"{_out(spark, out_root)}/ingest"
+    write_table(parsed, out, "claims_csv_parsed")
+    stored = read_table(spark, out, "claims_csv_parsed")
+    write_table(csv_lines.quarantine(stored), out, "claims_csv_quarantine")
+    write_table(csv_lines.valid_claims(stored), out, "claims_csv_claims")
+    return read_table(spark, out, "claims_csv_claims")

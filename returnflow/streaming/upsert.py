@@ -1,0 +1,88 @@
+"""Keyed upserts of micro-batches into a bucket-partitioned Parquet table.
+
+A streaming job that maintains "the latest row per key" writes each
+micro-batch with ``foreachBatch``: the keys of the batch are hashed into a
+fixed number of buckets, the table's rows of just those buckets are read,
+merged with the batch by taking the latest row per key, and written back with
+dynamic partition overwrite, which replaces only the buckets the batch
+touched.  The cost of a batch is proportional to the buckets it touches, not
+to the table.
+
+The merge is a maximum over an ordering tuple, so re-running a batch after a
+failure (Structured Streaming replays the last uncommitted batch) writes the
+same buckets again: the sink is idempotent, and with the source checkpoint
+the job is exactly-once end to end.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from returnflow.operators.history import latest_per
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The bucket column for a key column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (resolving it lists the folder)."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception:
+        return False
+
+
+def upsert_latest(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    keys: list[str],
+    bucket_key: str,
+    order: list[str],
+    payload: list[str],
+    buckets: int,
+    seed: DataFrame | None = None,
+    finalize: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Merge ``batch`` into the table at ``table_path`` by latest ``order`` per ``keys``.
+
+    ``seed`` holds starting rows (with NULL ``order``, which any later row
+    beats); pass it with the first batch.  The whole table is then merged, so
+    a first batch replayed after a partial write still ends complete.  ``finalize`` derives extra
+    columns from the merged rows of the touched buckets (for example the
+    validity ranges of a history), always over every row of a bucket.
+    """
+    cols = keys + order + payload
+    incoming = batch.select(cols).withColumn(BUCKET, bucket_of(bucket_key, buckets))
+    exists = table_exists(spark, table_path)
+    if seed is not None:
+        seeded = seed.select(cols).withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        existing = spark.read.parquet(table_path).select(cols + [BUCKET]).unionByName(seeded) if exists else seeded
+    elif exists:
+        # At most ``buckets`` small integers: listing them lets the scan prune
+        # every untouched bucket folder.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        existing = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(cols + [BUCKET])
+    else:
+        existing = None
+    combined = incoming if existing is None else existing.unionByName(incoming)
+    merged = latest_per(combined, keys + [BUCKET], order, payload)
+    if finalize is not None:
+        merged = finalize(merged)
+    # The rows are materialized in the shared checkpoint folder before the
+    # write, because the write replaces files this plan reads.
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )
