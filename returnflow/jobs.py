@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnflow.operators.shape import collapse_copies, decimals_as_double
 from returnflow.plans import (
@@ -22,6 +23,8 @@ from returnflow.plans import (
     bronze,
     changes,
     claims_gold,
+    mobility,
+    model,
     pipelines,
     profiles,
     quality,
@@ -486,3 +489,37 @@ def claims_csv_ingest(spark: SparkSession, root: str, out_root: str | None = Non
     write_table(csv_lines.quarantine(stored), out, "claims_csv_quarantine")
     write_table(csv_lines.valid_claims(stored), out, "claims_csv_claims")
     return read_table(spark, out, "claims_csv_claims")
+
+
+# ---------------------------------------------------------------- mobility, prediction, indicators
+
+def employer_mobility_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Employers grouped into clusters linked by claimant moves."""
+    return mobility.employer_mobility_clusters(read_source(spark, root, "ww_claims"))
+
+
+def employer_recommendation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` suggested employers for every claim whose claimant has not found work."""
+    claims = _claims_once(spark, root)
+    open_claims = claims.where(F.col("job_found_date").isNull())
+    return mobility.employer_recommendations(claims, open_claims, read_source(spark, root, "employer_data"), k)
+
+
+def reintegration_success_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Train on claims whose id does not end in 0, score those that do.
+
+    Stores the fitted pipeline and a one-row holdout metrics table (AUC and
+    calibration gap) under ``out_root``; returns the scored claims.
+    """
+    out = f"{_out(spark, out_root)}/success_model"
+    scored, metrics = model.train_and_score(
+        _claims_once(spark, root), read_source(spark, root, "employer_data"), model_path=f"{out}/pipeline"
+    )
+    metrics_row = spark.createDataFrame([metrics])
+    write_table(metrics_row, out, "holdout_metrics")
+    return scored
+
+
+def economic_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Provincial success against claim-derived economic indicators."""
+    return analyses.economic_indicator_correlation(_claims_once(spark, root))
