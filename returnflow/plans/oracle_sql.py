@@ -404,6 +404,334 @@ FROM ww_claims c LEFT JOIN employer_data e ON c.employer_after = e.employer_name
 """
 
 
+# ---------------------------------------------------------------- audits and history
+
+BRONZE_CLAIMS_LOAD = f"""
+SELECT claim_id, bsn AS citizen_service_number, age, gender, education_level, municipality, province,
+    industry_sector, job_title, salary_before_unemployment, employer_before, employer_after, claim_start_date,
+    claim_end_date, benefit_duration_weeks, benefit_amount_weekly, claim_reason,
+    {_flag('reintegration_program', True)} AS reintegration_program, job_found_date,
+    TIMESTAMP '2026-01-01 00:00:00' AS _loaded_at, 'ww_claims_seed' AS _source_system
+FROM ww_claims
+"""
+
+BRONZE_EMPLOYER_LOAD = f"""
+SELECT employer_id, employer_name, kvk_number, industry_sector, province, municipality, employee_count,
+    annual_layoffs_2024, {_flag('reintegration_partnerships', True)} AS reintegration_partnerships,
+    TIMESTAMP '2026-01-01 00:00:00' AS _loaded_at, 'employer_data_seed' AS _source_system
+FROM employer_data
+"""
+
+BRONZE_CLIENT_LOAD = """
+SELECT id AS client_id, age, gender, education_level, region, industry, years_experience, last_employer,
+    TIMESTAMP '2026-01-01 00:00:00' AS _loaded_at, 'personal_client_data_seed' AS _source_system
+FROM personal_client_data
+"""
+
+BRONZE_BENEFIT_LOAD = """
+SELECT client_id, benefit_type, start_date, end_date, duration_months, transition_to_work, benefit_amount, region,
+    TIMESTAMP '2026-01-01 00:00:00' AS _loaded_at, 'benefit_data_seed' AS _source_system
+FROM benefit_data
+"""
+
+FLAG_VALUE_AUDIT = f"""
+WITH v AS (
+  SELECT 'ww_claims.reintegration_program' AS source, reintegration_program AS raw_value FROM ww_claims
+  UNION ALL SELECT 'employer_data.reintegration_partnerships', reintegration_partnerships FROM employer_data
+  UNION ALL SELECT 'benefit_data.transition_to_work', transition_to_work FROM benefit_data
+)
+SELECT source, raw_value, count(*)::BIGINT AS rows,
+    {_flag('raw_value', False)} AS strict_flag, {_flag('raw_value', True)} AS bilingual_flag
+FROM v GROUP BY source, raw_value
+"""
+
+ACCEPTED_VALUES_REPORT = """
+WITH c AS (
+  SELECT 'claim_education_code' AS check_name, education_level AS v,
+         upper(education_level) IN ('WO','HBO','MBO','VMBO','HAVO','VWO') AS ok FROM ww_claims
+  UNION ALL SELECT 'claim_program_flag', reintegration_program,
+         lower(trim(reintegration_program, ' ' || chr(160))) IN ('yes','y','true','1','ja','no','n','false','0','nee')
+         FROM ww_claims
+  UNION ALL SELECT 'employer_partnership_flag', reintegration_partnerships,
+         lower(trim(reintegration_partnerships, ' ' || chr(160))) IN ('yes','y','true','1','ja','no','n','false','0','nee')
+         FROM employer_data
+  UNION ALL SELECT 'benefit_transition_flag', transition_to_work,
+         lower(trim(transition_to_work, ' ' || chr(160))) IN ('yes','y','true','1','no','n','false','0')
+         FROM benefit_data
+)
+SELECT check_name, count(v)::BIGINT AS checked, count(v) FILTER (WHERE NOT ok)::BIGINT AS rejected,
+    count(DISTINCT v) FILTER (WHERE NOT ok)::BIGINT AS rejected_values
+FROM c GROUP BY check_name
+"""
+
+REFERENTIAL_INTEGRITY_REPORT = """
+WITH clients AS (SELECT id AS k, count(*) AS n FROM personal_client_data WHERE id IS NOT NULL GROUP BY id),
+employers AS (SELECT employer_name AS k, count(*) AS n FROM employer_data WHERE employer_name IS NOT NULL
+              GROUP BY employer_name),
+refs AS (
+  SELECT 'benefit_client' AS check_name, b.client_id::VARCHAR AS r, c.n FROM benefit_data b
+    LEFT JOIN clients c ON b.client_id = c.k WHERE b.client_id IS NOT NULL
+  UNION ALL SELECT 'claim_previous_employer', w.employer_before, e.n FROM ww_claims w
+    LEFT JOIN employers e ON w.employer_before = e.k WHERE w.employer_before IS NOT NULL
+  UNION ALL SELECT 'claim_new_employer', w.employer_after, e.n FROM ww_claims w
+    LEFT JOIN employers e ON w.employer_after = e.k WHERE w.employer_after IS NOT NULL
+)
+SELECT check_name, count(*)::BIGINT AS checked, count(*) FILTER (WHERE n IS NULL)::BIGINT AS orphans,
+    count(DISTINCT r) FILTER (WHERE n IS NULL)::BIGINT AS orphan_keys,
+    count(*) FILTER (WHERE n >= 2)::BIGINT AS ambiguous
+FROM refs GROUP BY check_name
+"""
+
+REQUIRED_FIELD_VIOLATIONS = """
+SELECT 'personal_client_data' AS table_name, id::VARCHAR AS row_key, col AS column_name
+FROM (SELECT id, unnest(list_filter([CASE WHEN age IS NULL THEN 'age' END, CASE WHEN gender IS NULL THEN 'gender' END,
+      CASE WHEN region IS NULL THEN 'region' END], lambda x: x IS NOT NULL)) AS col FROM personal_client_data)
+UNION ALL
+SELECT 'benefit_data', client_id::VARCHAR, col
+FROM (SELECT client_id, unnest(list_filter([CASE WHEN client_id IS NULL THEN 'client_id' END,
+      CASE WHEN benefit_type IS NULL THEN 'benefit_type' END, CASE WHEN start_date IS NULL THEN 'start_date' END,
+      CASE WHEN benefit_amount IS NULL THEN 'benefit_amount' END], lambda x: x IS NOT NULL)) AS col FROM benefit_data)
+UNION ALL
+SELECT 'ww_claims', claim_id, col
+FROM (SELECT claim_id, unnest(list_filter([CASE WHEN bsn IS NULL THEN 'bsn' END, CASE WHEN age IS NULL THEN 'age' END,
+      CASE WHEN gender IS NULL THEN 'gender' END, CASE WHEN education_level IS NULL THEN 'education_level' END,
+      CASE WHEN municipality IS NULL THEN 'municipality' END, CASE WHEN province IS NULL THEN 'province' END,
+      CASE WHEN claim_start_date IS NULL THEN 'claim_start_date' END,
+      CASE WHEN benefit_duration_weeks IS NULL THEN 'benefit_duration_weeks' END,
+      CASE WHEN benefit_amount_weekly IS NULL THEN 'benefit_amount_weekly' END], lambda x: x IS NOT NULL)) AS col
+      FROM ww_claims)
+UNION ALL
+SELECT 'employer_data', employer_id, col
+FROM (SELECT employer_id, unnest(list_filter([CASE WHEN employer_name IS NULL THEN 'employer_name' END,
+      CASE WHEN kvk_number IS NULL THEN 'kvk_number' END, CASE WHEN industry_sector IS NULL THEN 'industry_sector' END,
+      CASE WHEN province IS NULL THEN 'province' END, CASE WHEN employee_count IS NULL THEN 'employee_count' END,
+      CASE WHEN annual_layoffs_2024 IS NULL THEN 'annual_layoffs_2024' END], lambda x: x IS NOT NULL)) AS col
+      FROM employer_data)
+"""
+
+CLAIM_CHANGE_MERGE = """
+WITH base AS (SELECT DISTINCT * FROM ww_claims),
+ch AS (
+  SELECT DISTINCT *, CASE WHEN upper(trim(op, ' ' || chr(160))) IN ('U','UPDATE','UPSERT') THEN 'upsert'
+                          WHEN upper(trim(op, ' ' || chr(160))) IN ('D','DELETE') THEN 'delete' END AS kind
+  FROM ww_claim_changes
+),
+latest AS (
+  SELECT * FROM ch WHERE kind IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT b.* FROM base b WHERE b.claim_id NOT IN (SELECT claim_id FROM latest)
+UNION ALL
+SELECT claim_id, bsn, age, gender, education_level, municipality, province, industry_sector, job_title,
+    salary_before_unemployment, claim_start_date, claim_end_date, benefit_duration_weeks, benefit_amount_weekly,
+    reintegration_program, job_found_date, employer_before, employer_after, claim_reason
+FROM latest WHERE kind = 'upsert'
+"""
+
+CLIENT_PROFILE_HISTORY = """
+WITH u AS (SELECT DISTINCT * FROM client_profile_updates),
+v AS (
+  SELECT * FROM u
+  QUALIFY row_number() OVER (PARTITION BY client_id, effective_date ORDER BY recorded_at DESC, update_id DESC) = 1
+)
+SELECT client_id, effective_date AS valid_from,
+    lead(effective_date) OVER (PARTITION BY client_id ORDER BY effective_date) AS valid_to,
+    lead(effective_date) OVER (PARTITION BY client_id ORDER BY effective_date) IS NULL AS is_current,
+    update_id, recorded_at::TIMESTAMP AS recorded_at, region, industry, education_level, years_experience,
+    last_employer
+FROM v
+"""
+
+BENEFIT_PROFILE_AS_OF = f"""
+WITH h AS ({CLIENT_PROFILE_HISTORY.strip()})
+SELECT b.client_id, b.benefit_type, b.start_date, b.end_date, b.benefit_amount,
+    h.valid_from, h.region, h.industry, h.education_level, h.years_experience
+FROM benefit_data b ASOF LEFT JOIN h ON b.client_id = h.client_id AND b.start_date >= h.valid_from
+"""
+
+LATE_CHANGE_AUDIT = f"""
+WITH c AS (SELECT DISTINCT change_id, changed_at, received_at FROM ww_claim_changes),
+d AS (SELECT (changed_at AT TIME ZONE 'UTC')::DATE AS change_date,
+             epoch_us(received_at) - epoch_us(changed_at) AS delay FROM c)
+SELECT change_date, count(*)::BIGINT AS changes, count(*) FILTER (WHERE delay > 86400000000)::BIGINT AS late_changes,
+    {_rate('count(*) FILTER (WHERE delay > 86400000000)', 'count(*)')} AS late_pct,
+    (max(delay) // 1000000)::BIGINT AS max_delay_seconds
+FROM d GROUP BY change_date
+"""
+
+MONTH_DIFF_MODES = """
+SELECT DISTINCT start_date, end_date,
+    ((year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date))::INTEGER AS boundary,
+    (CASE WHEN (year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date) > 0
+               AND day(end_date) < day(start_date)
+          THEN (year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date) - 1
+          WHEN (year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date) < 0
+               AND day(end_date) > day(start_date)
+          THEN (year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date) + 1
+          ELSE (year(end_date) - year(start_date)) * 12 + month(end_date) - month(start_date) END)::INTEGER AS elapsed,
+    trunc((end_date - start_date) / 30)::INTEGER AS days30,
+    trunc(((end_date - start_date) * 100) / 3044)::INTEGER AS days30_44
+FROM benefit_data WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+"""
+
+BENEFIT_DURATION_GAP = f"""
+WITH r AS (
+  SELECT benefit_type, duration_months, start_date, end_date, {_months('start_date', 'end_date')} AS actual
+  FROM benefit_data WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND duration_months IS NOT NULL
+)
+SELECT benefit_type, count(*)::BIGINT AS periods, {_mean6('actual')} AS avg_actual_months,
+    {_mean6('duration_months')} AS avg_reported_months,
+    count(*) FILTER (WHERE actual <> duration_months)::BIGINT AS mismatched,
+    {_rate('count(*) FILTER (WHERE actual <> duration_months)', 'count(*)')} AS mismatch_pct,
+    count(*) FILTER (WHERE end_date < start_date)::BIGINT AS reversed_periods
+FROM r GROUP BY benefit_type
+"""
+
+_CLAIMS_ONCE = "claims_once AS (SELECT DISTINCT * FROM ww_claims)"
+
+CLAIMS_STARTED_BY_MONTH = f"""
+WITH {_CLAIMS_ONCE}
+SELECT date_trunc('month', claim_start_date)::DATE AS month, count(*)::BIGINT AS claims_started,
+    count(job_found_date)::BIGINT AS jobs_found, {_rate('count(job_found_date)', 'count(*)')} AS success_rate_pct,
+    {_mean6('benefit_duration_weeks')} AS avg_entitled_weeks,
+    sum(benefit_duration_weeks * benefit_amount_weekly)::DECIMAL(38,2) AS committed_benefit,
+    count(*) FILTER (WHERE claim_end_date IS NULL)::BIGINT AS still_open
+FROM claims_once WHERE claim_start_date IS NOT NULL GROUP BY 1
+"""
+
+SEASONAL_CLAIM_PATTERN = f"""
+WITH {_CLAIMS_ONCE},
+r AS (SELECT *, job_found_date - claim_start_date AS days FROM claims_once WHERE claim_start_date IS NOT NULL)
+SELECT month(claim_start_date)::INTEGER AS month_of_year, count(*)::BIGINT AS claims,
+    count(DISTINCT year(claim_start_date))::BIGINT AS years_seen,
+    count(*) / count(DISTINCT year(claim_start_date)) AS avg_claims_per_year,
+    {_rate('count(job_found_date)', 'count(*)')} AS success_rate_pct,
+    {_mean6('CASE WHEN days >= 0 THEN days END')} AS avg_days_to_job
+FROM r GROUP BY 1
+"""
+
+TIME_TO_REEMPLOYMENT = f"""
+WITH {_CLAIMS_ONCE},
+r AS (SELECT {_norm('province')} AS province, job_found_date - claim_start_date AS days FROM claims_once
+      WHERE job_found_date IS NOT NULL AND claim_start_date IS NOT NULL)
+SELECT province, count(*) FILTER (WHERE days >= 0)::BIGINT AS reemployed,
+    {_mean6('CASE WHEN days >= 0 THEN days END')} AS mean_days,
+    quantile_disc(CASE WHEN days >= 0 THEN days END, 0.5)::INTEGER AS median_days,
+    {_rate('count(*) FILTER (WHERE days BETWEEN 0 AND 90)', 'count(*) FILTER (WHERE days >= 0)')} AS within_90_pct,
+    count(*) FILTER (WHERE days < 0)::BIGINT AS job_before_start
+FROM r GROUP BY province
+"""
+
+REPEAT_CLAIMANTS = f"""
+WITH {_CLAIMS_ONCE}
+SELECT bsn, count(*)::BIGINT AS claims, min(claim_start_date) AS first_start, max(claim_start_date) AS last_start,
+    (max(claim_start_date) - min(claim_start_date))::INTEGER AS span_days,
+    count(DISTINCT {_norm('industry_sector')})::BIGINT AS distinct_sectors,
+    count(job_found_date)::BIGINT AS jobs_found,
+    sum(benefit_duration_weeks * benefit_amount_weekly)::DECIMAL(38,2) AS total_benefit
+FROM claims_once WHERE bsn IS NOT NULL GROUP BY bsn HAVING count(*) >= 2
+"""
+
+MUNICIPALITY_ROLLUP = f"""
+WITH {_CLAIMS_ONCE},
+r AS (SELECT {_norm('province')} AS province, {_norm('municipality')} AS municipality,
+             job_found_date IS NOT NULL AS found, {_flag('reintegration_program', True)} = 1 AS program
+      FROM claims_once)
+SELECT CASE grouping(province, municipality) WHEN 0 THEN 'municipality' WHEN 1 THEN 'province' ELSE 'total' END
+    AS level, province, municipality, count(*)::BIGINT AS claims,
+    count(*) FILTER (WHERE found)::BIGINT AS successful,
+    {_rate('count(*) FILTER (WHERE found)', 'count(*)')} AS success_rate_pct,
+    {_rate('count(*) FILTER (WHERE program)', 'count(*)')} AS participation_pct
+FROM r GROUP BY ROLLUP (province, municipality)
+"""
+
+SMALL_CELL_SUPPRESSION = f"""
+WITH {_CLAIMS_ONCE},
+g AS (SELECT {_norm('province')} AS province, {_age_group('age')} AS age_group, {_norm('gender')} AS gender,
+             count(*) AS n, count(job_found_date) AS ok
+      FROM claims_once GROUP BY 1, 2, 3)
+SELECT province, age_group, gender, CASE WHEN n >= 10 THEN n END::BIGINT AS claims,
+    CASE WHEN n >= 10 THEN ok END::BIGINT AS successful,
+    CASE WHEN n >= 10 THEN {_rate('ok', 'n')} END AS success_rate_pct, n < 10 AS suppressed
+FROM g
+"""
+
+SECTOR_FLOWS = f"""
+WITH {_CLAIMS_ONCE},
+m AS (SELECT {_norm('c.industry_sector')} AS from_sector, {_norm('e.industry_sector')} AS to_sector
+      FROM claims_once c JOIN employer_data e ON c.employer_after = e.employer_name),
+g AS (SELECT from_sector, to_sector, count(*) AS moves FROM m GROUP BY 1, 2)
+SELECT from_sector, to_sector, moves::BIGINT AS moves, coalesce(from_sector = to_sector, false) AS same_sector,
+    {_rate('moves', 'sum(moves) OVER (PARTITION BY from_sector)')} AS share_of_from_pct
+FROM g
+"""
+
+DURATION_BY_SALARY_BRACKET = f"""
+WITH {_CLAIMS_ONCE},
+r AS (SELECT {_salary_bracket('c.salary_before_unemployment')} AS salary_bracket, {_weeks('c')} AS weeks,
+             c.benefit_duration_weeks AS entitled, c.salary_before_unemployment AS salary FROM claims_once c)
+SELECT salary_bracket, count(*)::BIGINT AS claims, {_mean6('weeks')} AS avg_actual_weeks,
+    {_mean6('entitled')} AS avg_entitled_weeks, {_mean6('weeks - entitled')} AS avg_gap_weeks,
+    corr(salary::DOUBLE, weeks::DOUBLE) AS salary_weeks_corr
+FROM r GROUP BY salary_bracket
+"""
+
+MONTHLY_CASELOAD = """
+WITH c AS (SELECT DISTINCT claim_id, claim_start_date AS s, claim_end_date AS e FROM ww_claims
+           WHERE claim_start_date IS NOT NULL),
+b AS (SELECT date_trunc('month', min(s)) AS lo, date_trunc('month', greatest(max(s), max(e))) AS hi FROM c),
+m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM b)
+SELECT m.month,
+    (SELECT count(*) FROM c WHERE c.s <= last_day(m.month) AND (c.e IS NULL OR c.e >= m.month)
+        AND (c.e IS NULL OR c.e >= c.s))::BIGINT AS active,
+    (SELECT count(*) FROM c WHERE date_trunc('month', c.s) = m.month)::BIGINT AS started,
+    (SELECT count(*) FROM c WHERE date_trunc('month', c.e) = m.month AND c.e >= c.s)::BIGINT AS ended
+FROM m
+"""
+
+REGIONAL_SUCCESS_VARIANCE = f"""
+WITH p AS ({CLAIMS_BY_PROVINCE.strip()}),
+q AS (SELECT * FROM p WHERE province IS NOT NULL)
+SELECT count(*)::BIGINT AS provinces, min(success_rate_pct) AS min_rate, max(success_rate_pct) AS max_rate,
+    max(success_rate_pct) - min(success_rate_pct) AS spread, avg(success_rate_pct) AS mean_rate,
+    var_samp(success_rate_pct) AS var_rate, stddev_samp(success_rate_pct) AS stddev_rate,
+    {_rate('sum(successful_reintegrations)', 'sum(total_count)')} AS weighted_rate
+FROM q
+"""
+
+APPROX_UNIQUE_CLAIMANTS_EXACT = f"""
+SELECT {_norm('province')} AS province, count(*)::BIGINT AS claims, count(DISTINCT bsn)::BIGINT AS exact_claimants
+FROM ww_claims GROUP BY 1
+"""
+
+_ORACLES_MORE = {
+    "bronze_claims_load": BRONZE_CLAIMS_LOAD,
+    "bronze_employer_load": BRONZE_EMPLOYER_LOAD,
+    "bronze_client_load": BRONZE_CLIENT_LOAD,
+    "bronze_benefit_load": BRONZE_BENEFIT_LOAD,
+    "flag_value_audit": FLAG_VALUE_AUDIT,
+    "accepted_values_report": ACCEPTED_VALUES_REPORT,
+    "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT,
+    "required_field_violations": REQUIRED_FIELD_VIOLATIONS,
+    "claim_change_merge": CLAIM_CHANGE_MERGE,
+    "client_profile_history": CLIENT_PROFILE_HISTORY,
+    "benefit_profile_as_of": BENEFIT_PROFILE_AS_OF,
+    "late_change_audit": LATE_CHANGE_AUDIT,
+    "month_diff_modes": MONTH_DIFF_MODES,
+    "benefit_duration_gap": BENEFIT_DURATION_GAP,
+    "claims_started_by_month": CLAIMS_STARTED_BY_MONTH,
+    "seasonal_claim_pattern": SEASONAL_CLAIM_PATTERN,
+    "time_to_reemployment": TIME_TO_REEMPLOYMENT,
+    "repeat_claimants": REPEAT_CLAIMANTS,
+    "municipality_rollup": MUNICIPALITY_ROLLUP,
+    "small_cell_suppression": SMALL_CELL_SUPPRESSION,
+    "sector_flows": SECTOR_FLOWS,
+    "duration_by_salary_bracket": DURATION_BY_SALARY_BRACKET,
+    "monthly_caseload": MONTHLY_CASELOAD,
+    "regional_success_variance": REGIONAL_SUCCESS_VARIANCE,
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
@@ -435,4 +763,5 @@ def oracle_queries() -> dict[str, str]:
         "client_benefit_join": CLIENT_BENEFIT_JOIN,
         "previous_employer_enrichment": PREVIOUS_EMPLOYER_ENRICHMENT,
         "new_employer_enrichment": NEW_EMPLOYER_ENRICHMENT,
+        **_ORACLES_MORE,
     }
