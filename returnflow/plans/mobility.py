@@ -1,5 +1,5 @@
-"""Employer mobility: clusters of employers linked by claimant moves, sector
-flows, and employer suggestions for claimants still looking for work."""
+"""Employer mobility: clusters of employers linked by claimant moves,
+and employer suggestions for claimants still looking for work."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from returnflow.functions.columns import norm
 from returnflow.operators.graph import connected_components
 
 
@@ -33,49 +32,71 @@ def employer_mobility_clusters(claims: DataFrame) -> DataFrame:
     ).join(per_name, "employer_name")
 
 
-def _top_k(scores: DataFrame, key: str, k: int) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
-    return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def employer_recommendations(history: DataFrame, open_claims: DataFrame, employers: DataFrame, k: int = 5,
+                             prior_weight: float = 2000.0) -> DataFrame:
+    """Suggest ``k`` employers for each open claim from past claimant moves.
 
+    ``history`` holds claims whose claimant was hired (previous employer ->
+    new employer).  An employer ``e`` is scored for a claimant who left ``p``
+    as the share of moves out of ``p`` that went to ``e``, smoothed toward
+    ``e``'s share of all hires::
 
-def employer_recommendations(history: DataFrame, open_claims: DataFrame, employers: DataFrame, k: int = 5) -> DataFrame:
-    """Suggest up to ``k`` employers for each open claim.
+        score(e | p) = (moves(p -> e) + prior_weight * share(e)) / (moves(p) + prior_weight)
 
-    Past moves (``history``: claims whose claimant was hired, before -> after)
-    are counted per previous employer and per claim sector.  A claimant is
-    offered the employers that most often hired people leaving the same
-    previous employer (``basis`` = previous_employer); when that employer has
-    no recorded moves, those that most often hired from the same sector
-    (``basis`` = sector).  ``score`` is the share of those moves that went to
-    the suggested employer.
+    so an employer with few recorded moves gets suggestions close to the
+    overall most hiring employers, and one with many gets its own pattern.
+    The default weight was chosen on held-out moves (claims whose id ends in
+    0): in the delivered data, where employers hire alike from everywhere,
+    a strong pull toward overall popularity predicts best.
 
-    Suggestions are ranked per previous employer and per sector on the
-    aggregated move counts, so each claim joins only its ``k`` suggestions;
-    no claim is ever paired with every candidate.
+    The top ``k`` is exact without scoring every employer for every ``p``:
+    an employer never hired into from ``p`` scores ``prior_weight * share(e)
+    / (...)``, so only the ``k`` most hiring employers overall can compete
+    with the employers ``p``'s claimants actually moved to.  Candidates per
+    ``p`` are therefore its own moves plus that global top ``k`` (a bounded,
+    ``k``-element list attached as a scalar subquery, not a join).  Each
+    claim then joins the ``k`` rows of its previous employer.
     """
-    moves = _moves(history).select(
-        "employer_before", norm(F.col("industry_sector")).alias("sector"), F.col("employer_after").alias("employer_name")
-    )
+    moves = _moves(history).select("employer_before", F.col("employer_after").alias("employer_name"))
+    hires = moves.groupBy("employer_name").agg(F.count(F.lit(1)).alias("hires"))
+    total_hires = hires.select(F.sum("hires")).scalar()
+    popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k)
+    popular_list = popular.select(
+        F.collect_list(F.struct("employer_name", "hires")).alias("popular")
+    ).scalar()
 
-    def ranked(key: str) -> DataFrame:
-        counts = moves.where(F.col(key).isNotNull()).groupBy(key, "employer_name").agg(
-            F.count(F.lit(1)).alias("moves"))
-        total = F.sum("moves").over(Window.partitionBy(key))
-        scored = counts.withColumn("score", F.col("moves") / total)
-        return _top_k(scored, key, k)
+    pair = moves.groupBy("employer_before", "employer_name").agg(F.count(F.lit(1)).alias("moves"))
+    per_prev = pair.groupBy("employer_before").agg(F.sum("moves").alias("moves_out"))
+    own = pair.join(hires, "employer_name").select("employer_before", "employer_name", "moves", "hires")
+    prior = per_prev.select(
+        "employer_before", F.explode(popular_list).alias("p")
+    ).select("employer_before", F.col("p.employer_name").alias("employer_name"), F.lit(0).cast("long").alias("moves"),
+             F.col("p.hires").alias("hires"))
+    cands = own.unionByName(prior).groupBy("employer_before", "employer_name").agg(
+        F.max("moves").alias("moves"), F.max("hires").alias("hires"))
+    scored = cands.join(per_prev, "employer_before").withColumn(
+        "score",
+        (F.col("moves") + F.lit(prior_weight) * F.col("hires") / total_hires)
+        / (F.col("moves_out") + F.lit(prior_weight)),
+    )
+    w = Window.partitionBy("employer_before").orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
+    by_prev = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
-    by_employer = ranked("employer_before")
-    by_sector = ranked("sector")
-    claims = open_claims.select("claim_id", "employer_before", norm(F.col("industry_sector")).alias("sector"))
-    known = by_employer.select("employer_before").distinct().withColumn("_known", F.lit(True))
+    claims = open_claims.select("claim_id", "employer_before")
+    known = per_prev.select("employer_before", F.lit(True).alias("_known"))
     claims = claims.join(known, "employer_before", "left")
-    from_employer = claims.where(F.col("_known")).join(by_employer, "employer_before").select(
+    from_prev = claims.where(F.col("_known")).join(by_prev, "employer_before").select(
         "claim_id", "rank", "employer_name", "score", "moves", F.lit("previous_employer").alias("basis"))
-    from_sector = claims.where(F.col("_known").isNull()).join(by_sector, "sector").select(
-        "claim_id", "rank", "employer_name", "score", "moves", F.lit("sector").alias("basis"))
+    fallback = claims.where(F.col("_known").isNull()).select(
+        "claim_id", F.posexplode(popular_list).alias("pos", "p")
+    ).select(
+        "claim_id", (F.col("pos") + 1).alias("rank"), F.col("p.employer_name").alias("employer_name"),
+        (F.col("p.hires") / total_hires).alias("score"), F.col("p.hires").alias("moves"),
+        F.lit("overall").alias("basis"),
+    )
     register = employers.where(F.col("employer_name").isNotNull()).groupBy("employer_name").agg(
         F.count(F.lit(1)).alias("_n"), F.min("employer_id").alias("_id"), F.min("industry_sector").alias("_sector"))
-    out = from_employer.unionByName(from_sector).join(register, "employer_name", "left")
+    out = from_prev.unionByName(fallback).join(register, "employer_name", "left")
     return out.select(
         "claim_id", F.col("rank").cast(T.IntegerType()), "employer_name",
         F.when(F.col("_n") == 1, F.col("_id")).alias("employer_id"),

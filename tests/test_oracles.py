@@ -1,7 +1,13 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job with reference SQL returns the same rows as that SQL in DuckDB.
+
+Run over the regular tables and over the odd ones (NULLs, repeated rows and
+repeated keys).
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from returnflow import jobs
@@ -11,9 +17,11 @@ from tests.compare import assert_same_rows, duckdb_rows
 NAMES = sorted(oracle_queries())
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_dir, dataset, name):
+    root = os.path.join(data_dir, dataset)
+    df = getattr(jobs, name)(spark, root)
     rows = df.collect()
-    cols, expected = duckdb_rows(sf001, oracle_queries()[name])
+    cols, expected = duckdb_rows(root, oracle_queries()[name])
     assert_same_rows(df.columns, rows, cols, expected)
