@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnflow.operators.sweep import carry_forward, next_in_order
+
 
 def latest_per(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order`` tuple, as a
@@ -15,21 +17,25 @@ def latest_per(df: DataFrame, keys: list[str], order: list[str], payload: list[s
     )
 
 
-def type2_versions(versions: DataFrame, entity: str, valid_from: str) -> DataFrame:
+def type2_versions(versions: DataFrame, entity: str, valid_from: str, partitions: int | None = None) -> DataFrame:
     """Add ``valid_to`` (the next version's start, NULL for the last) and
-    ``is_current`` to one row per entity and start date."""
-    w = Window.partitionBy(entity).orderBy(F.col(valid_from))
-    nxt = F.lead(valid_from).over(w)
-    return versions.withColumn("valid_to", nxt).withColumn("is_current", F.col("valid_to").isNull())
+    ``is_current`` to one row per entity and start date.
+
+    The next start comes from a range-partitioned sweep, so an entity with
+    very many versions is spread over several tasks.
+    """
+    nxt = next_in_order(versions, entity, [F.col(valid_from)], F.col(valid_from), "valid_to", partitions)
+    return nxt.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, entity: str, fact_date: str, valid_from: str,
-               version_cols: list[str]) -> DataFrame:
+               version_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Attach to each fact row the entity's version with the latest
     ``valid_from`` on or before ``fact_date``; NULLs when there is none.
 
     Facts and versions are stacked and swept once per entity in date order,
-    carrying the last version seen forward.  Unlike a join on
+    carrying the last version seen forward (a range-partitioned sweep, so a
+    very large entity is spread over several tasks).  Unlike a join on
     ``valid_from <= fact_date``, this never pairs a fact with every earlier
     version, so its cost stays linear in the rows.  Each fact row gives
     exactly one output row.
@@ -48,9 +54,8 @@ def as_of_join(facts: DataFrame, versions: DataFrame, entity: str, fact_date: st
     v = v.withColumn("_fact", F.col("_fact").cast(f.schema["_fact"].dataType))
     f = f.withColumn("_version", F.col("_version").cast(v.schema["_version"].dataType))
     stacked = v.unionByName(f)
-    w = (Window.partitionBy("_entity").orderBy(F.col("_date").asc_nulls_first(), F.col("_tag"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = stacked.withColumn("_current", F.last("_version", ignorenulls=True).over(w))
+    carried = carry_forward(stacked, "_entity", [F.col("_date"), F.col("_tag")], "_version",
+                            "_current", partitions)
     matched = carried.where(F.col("_tag") == 1).withColumn(
         "_current", F.when(F.col("_date").isNotNull(), F.col("_current"))
     )

@@ -129,3 +129,23 @@ def test_stacked_gold_equals_separate_analyses(spark, sf0001):
         assert total == silver_rows
     emp = claims_gold.claims_by_employer(silver)
     assert gold.where(F.col("analysis_type") == "employer_characteristics").count() == emp.count()
+
+
+def test_sweeps_split_a_hot_entity_and_stay_exact(spark):
+    from returnflow.operators.sweep import carry_forward, next_in_order
+
+    rng = random.Random(11)
+    rows = [(0, t, f"h{t}" if rng.random() < 0.01 else None) for t in range(3000)]  # one entity holds most rows
+    rows += [(e, t, f"s{e}-{t}" if rng.random() < 0.3 else None) for e in range(1, 40) for t in range(20)]
+    df = spark.createDataFrame(rows, "e int, t int, v string").repartition(5)  # row order no longer fixed
+    carried = {(r.e, r.t): r.c for r in carry_forward(df, "e", [F.col("t")], "v", "c", partitions=6).collect()}
+    nxt = {(r.e, r.t): r.n for r in next_in_order(df, "e", [F.col("t")], F.col("t"), "n", partitions=6).collect()}
+    last, by_entity = {}, {}
+    for e, t, v in sorted(rows):
+        if v is not None:
+            last[e] = v
+        assert carried[(e, t)] == last.get(e)
+        by_entity.setdefault(e, []).append(t)
+    for e, ts in by_entity.items():
+        for a, b in zip(ts, ts[1:] + [None]):
+            assert nxt[(e, a)] == b
