@@ -523,3 +523,8 @@ def reintegration_success_model(spark: SparkSession, root: str, out_root: str |
 def economic_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Provincial success against claim-derived economic indicators."""
     return analyses.economic_indicator_correlation(_claims_once(spark, root))
+
+
+def quality_flags_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Per province: silver claim rows carrying each quality flag."""
+    return claims_gold.quality_flags_by_province(claims_silver(spark, root))

@@ -153,3 +153,26 @@ def gold_analytics(silver: DataFrame, as_of: datetime | None = None) -> DataFram
         GOLD_ANALYTICS_TYPES,
     )
     return stacked.withColumn("_calculated_at", run_timestamp(as_of))
+
+
+def quality_flags_by_province(silver: DataFrame) -> DataFrame:
+    """Data-quality dashboard: how many silver claim rows per province carry
+    each quality flag, and the share of rows with at least one.
+
+    Reads the flags the silver layer sets (invalid weekly amount,
+    questionable age, municipality and sector mismatch with the previous
+    employer) plus claims whose previous employer matched no register row.
+    """
+    flags = ["invalid_benefit_amount", "questionable_age", "municipality_mismatch", "industry_mismatch"]
+    # The silver row's _last_updated is NULL exactly when no register row matched.
+    unmatched = F.col("employer_before").isNotNull() & F.col("_last_updated").isNull()
+    any_flag = F.greatest(*[F.col(f) for f in flags], unmatched.cast("int")) == 1
+    total = F.count(F.lit(1))
+    flagged = F.count_if(any_flag)
+    return silver.groupBy("province").agg(
+        total.cast(T.LongType()).alias("claim_rows"),
+        *[F.count_if(F.col(f) == 1).cast(T.LongType()).alias(f) for f in flags],
+        F.count_if(unmatched).cast(T.LongType()).alias("unmatched_previous_employer"),
+        flagged.cast(T.LongType()).alias("flagged_rows"),
+        rate_pct(flagged, total).cast(T.DoubleType()).alias("flagged_pct"),
+    )

@@ -704,7 +704,29 @@ SELECT {_norm('province')} AS province, count(*)::BIGINT AS claims, count(DISTIN
 FROM ww_claims GROUP BY 1
 """
 
+QUALITY_FLAGS_BY_PROVINCE = f"""
+WITH r AS (
+  SELECT {_norm('c.province')} AS province,
+    CASE WHEN c.benefit_amount_weekly > 0 THEN 0 ELSE 1 END AS invalid_benefit_amount,
+    CASE WHEN c.age < 18 OR c.age > 67 THEN 1 ELSE 0 END AS questionable_age,
+    CASE WHEN c.municipality <> p.municipality THEN 1 ELSE 0 END AS municipality_mismatch,
+    CASE WHEN c.industry_sector <> p.industry_sector THEN 1 ELSE 0 END AS industry_mismatch,
+    CASE WHEN c.employer_before IS NOT NULL AND p.employer_name IS NULL THEN 1 ELSE 0 END AS unmatched
+  FROM ww_claims c
+  LEFT JOIN employer_data p ON c.employer_before = p.employer_name
+  LEFT JOIN employer_data n ON c.employer_after = n.employer_name
+)
+SELECT province, count(*)::BIGINT AS claim_rows, sum(invalid_benefit_amount)::BIGINT AS invalid_benefit_amount,
+    sum(questionable_age)::BIGINT AS questionable_age, sum(municipality_mismatch)::BIGINT AS municipality_mismatch,
+    sum(industry_mismatch)::BIGINT AS industry_mismatch, sum(unmatched)::BIGINT AS unmatched_previous_employer,
+    count(*) FILTER (WHERE greatest(invalid_benefit_amount, questionable_age, municipality_mismatch,
+                                    industry_mismatch, unmatched) = 1)::BIGINT AS flagged_rows,
+    {_rate("count(*) FILTER (WHERE greatest(invalid_benefit_amount, questionable_age, municipality_mismatch, industry_mismatch, unmatched) = 1)", "count(*)")} AS flagged_pct
+FROM r GROUP BY province
+"""
+
 _ORACLES_MORE = {
+    "quality_flags_by_province": QUALITY_FLAGS_BY_PROVINCE,
     "bronze_claims_load": BRONZE_CLAIMS_LOAD,
     "bronze_employer_load": BRONZE_EMPLOYER_LOAD,
     "bronze_client_load": BRONZE_CLIENT_LOAD,
