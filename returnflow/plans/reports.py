@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnflow.functions.columns import flag_label, mean2, rate_pct, round_half_up
+from returnflow.operators.aggregates import min_group_size, overall_mean, top_k
 
 
 def provincial_success(by_province: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def industry_recovery(by_industry: DataFrame) -> DataFrame:
 
 
 def education_impact(by_demographics: DataFrame, min_count: int = 2) -> DataFrame:
-    return by_demographics.where(F.col("total_count") >= min_count).select(
+    return min_group_size(by_demographics, "total_count", min_count).select(
         F.col("education_level_standardized").alias("education_level"),
         "age_group",
         "gender",
@@ -87,7 +88,7 @@ def top_benefit_claims(silver: DataFrame, k: int = 20) -> DataFrame:
 
     Ties at the cut go to the lowest ``claim_id``; NULL totals come last.
     """
-    top = silver.orderBy(F.desc_nulls_last("total_benefit_amount"), F.asc_nulls_last("claim_id")).limit(k)
+    top = top_k(silver, k, F.desc_nulls_last("total_benefit_amount"), F.asc_nulls_last("claim_id"))
     return top.select(
         "claim_id",
         "age",
@@ -113,7 +114,7 @@ def above_average_provinces(by_province: DataFrame) -> DataFrame:
     The mean is a scalar subquery over the per-province rows, so no join of
     any kind is needed.
     """
-    mean_rate = by_province.select(F.avg("success_rate_pct")).scalar()
+    mean_rate = overall_mean(by_province, "success_rate_pct")
     return by_province.where(F.col("success_rate_pct") > mean_rate).select(
         "province",
         F.col("total_count").alias("total_claims"),
@@ -134,7 +135,7 @@ def province_industry_cross(silver: DataFrame, min_count: int = 2) -> DataFrame:
         round_half_up(mean2(F.col("actual_claim_duration_weeks")), 1).alias("avg_benefit_weeks"),
         round_half_up(mean2(F.col("salary_before_unemployment")), 0).alias("avg_previous_salary"),
     )
-    return grouped.where(F.col("total_claims") >= min_count).orderBy(
+    return min_group_size(grouped, "total_claims", min_count).orderBy(
         F.asc_nulls_last("province"), F.desc("success_rate_pct"), F.asc_nulls_last("industry_sector")
     )
 
