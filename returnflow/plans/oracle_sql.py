@@ -786,4 +786,88 @@ def oracle_queries() -> dict[str, str]:
         "previous_employer_enrichment": PREVIOUS_EMPLOYER_ENRICHMENT,
         "new_employer_enrichment": NEW_EMPLOYER_ENRICHMENT,
         **_ORACLES_MORE,
+        "claims_analytics_build": CLAIMS_ANALYTICS_BUILD,
+        "benefit_analysis_build": BENEFIT_ANALYSIS_BUILD,
+        "claims_gold_after_changes": CLAIMS_GOLD_AFTER_CHANGES,
     }
+
+
+# ---------------------------------------------------------------- stacked gold tables
+
+def _stacked_claims_sql(claim_rows_cte: str) -> str:
+    as_of = "TIMESTAMP '2026-01-01 00:00:00'"
+    base = f"""count(*)::BIGINT AS total_count, sum(job_found)::BIGINT AS successful_reintegrations,
+        {_rate('sum(job_found)', 'count(*)')} AS success_rate_pct, {_mean6('weeks')} AS avg_claim_duration_weeks"""
+
+    def part(label: str, dims: list[str], metrics: str, where: str = "") -> str:
+        d = dims + ["NULL"] * (3 - len(dims))
+        group = ", ".join(dims)
+        return (f"SELECT '{label}' AS analysis_type, {d[0]}::VARCHAR AS dimension_1, {d[1]}::VARCHAR AS dimension_2, "
+                f"{d[2]}::VARCHAR AS dimension_3, {base}, {metrics}, {as_of} AS _calculated_at "
+                f"FROM claim_rows {where} GROUP BY {group}")
+
+    program = "CASE program WHEN 1 THEN 'Participated' WHEN 0 THEN 'Did not participate' END"
+    parts = [
+        part("provincial", ["province"],
+             f"{_mean6('total')} AS avg_metric_1, sum(total)::DOUBLE AS total_metric_1, {_mean6('salary')} AS avg_metric_2,"
+             f" count(*) FILTER (WHERE program = 1)::BIGINT AS additional_metric_1"),
+        part("industry", ["industry_sector"],
+             f"{_mean6('total')} AS avg_metric_1, NULL::DOUBLE AS total_metric_1, {_mean6('salary')} AS avg_metric_2,"
+             f" NULL::BIGINT AS additional_metric_1"),
+        part("demographics", ["age_group", "gender", "education_level_standardized"],
+             f"NULL::DOUBLE AS avg_metric_1, NULL::DOUBLE AS total_metric_1, {_mean6('salary')} AS avg_metric_2,"
+             f" NULL::BIGINT AS additional_metric_1"),
+        part("employer_characteristics", ["employer_size_category", "industry_sector"],
+             f"{_mean6('layoffs')} AS avg_metric_1, NULL::DOUBLE AS total_metric_1, NULL::DOUBLE AS avg_metric_2,"
+             f" count(*) FILTER (WHERE partnership = 1)::BIGINT AS additional_metric_1",
+             "WHERE employer_size_category <> 'Unknown'"),
+        part("claim_reasons", ["claim_reason"],
+             f"{_mean6('total')} AS avg_metric_1, NULL::DOUBLE AS total_metric_1, NULL::DOUBLE AS avg_metric_2,"
+             f" NULL::BIGINT AS additional_metric_1"),
+        part("reintegration_programs", [program],
+             "NULL::DOUBLE AS avg_metric_1, NULL::DOUBLE AS total_metric_1, NULL::DOUBLE AS avg_metric_2,"
+             " NULL::BIGINT AS additional_metric_1", "WHERE program IS NOT NULL"),
+    ]
+    return f"WITH {claim_rows_cte}\n" + "\nUNION ALL\n".join(parts)
+
+
+CLAIMS_ANALYTICS_BUILD = _stacked_claims_sql(_CLAIM_ROWS)
+
+# The same stacked table over the claims with the change feed applied: the
+# claim rows read the merged claims instead of the delivered ones.
+CLAIMS_GOLD_AFTER_CHANGES = CLAIMS_ANALYTICS_BUILD.replace(
+    "WITH \nclaim_rows AS (",
+    "WITH current_claims AS (\n" + CLAIM_CHANGE_MERGE.strip() + "\n),\nclaim_rows AS (",
+    1,
+).replace("FROM ww_claims c\n  LEFT JOIN employer_data p", "FROM current_claims c\n  LEFT JOIN employer_data p", 1)
+
+
+def _benefit_stacked_sql() -> str:
+    as_of = "TIMESTAMP '2026-01-01 00:00:00'"
+    base = f"""count(*)::BIGINT AS total_recipients,
+        count(*) FILTER (WHERE transition = 1)::BIGINT AS successful_transitions,
+        {_rate('count(*) FILTER (WHERE transition = 1)', 'count(*)')} AS transition_success_rate_pct,
+        {_mean6('months')} AS avg_duration_months"""
+
+    def part(label: str, dims: list[str], metrics: str) -> str:
+        d = dims + ["NULL"] * (3 - len(dims))
+        return (f"SELECT '{label}' AS analysis_type, {d[0]}::VARCHAR AS dimension_1, {d[1]}::VARCHAR AS dimension_2, "
+                f"{d[2]}::VARCHAR AS dimension_3, {base}, {metrics}, {as_of} AS _calculated_at "
+                f"FROM benefit_rows GROUP BY {', '.join(dims)}")
+
+    none = ("NULL::DOUBLE AS avg_benefit_amount, NULL::DOUBLE AS total_benefit_amount, "
+            "NULL::DOUBLE AS min_benefit_amount, NULL::DOUBLE AS max_benefit_amount")
+    parts = [
+        part("regional", ["region"],
+             f"{_mean6('benefit_amount')} AS avg_benefit_amount, sum(benefit_amount)::DOUBLE AS total_benefit_amount, "
+             f"min(benefit_amount)::DOUBLE AS min_benefit_amount, max(benefit_amount)::DOUBLE AS max_benefit_amount"),
+        part("benefit_type", ["benefit_type"],
+             f"{_mean6('benefit_amount')} AS avg_benefit_amount, NULL::DOUBLE AS total_benefit_amount, "
+             f"NULL::DOUBLE AS min_benefit_amount, NULL::DOUBLE AS max_benefit_amount"),
+        part("demographics", ["age_group", "gender", "education_level_standardized"], none),
+        part("experience", ["experience_level", "industry"], none),
+    ]
+    return f"WITH {_BENEFIT_ROWS}\n" + "\nUNION ALL\n".join(parts)
+
+
+BENEFIT_ANALYSIS_BUILD = _benefit_stacked_sql()
