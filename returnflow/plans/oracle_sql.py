@@ -725,7 +725,23 @@ SELECT province, count(*)::BIGINT AS claim_rows, sum(invalid_benefit_amount)::BI
 FROM r GROUP BY province
 """
 
+DUPLICATE_KEY_REPORT = """
+SELECT 'personal_client_data.id' AS check_name, id::VARCHAR AS key_value, count(*)::BIGINT AS occurrences,
+    count(DISTINCT p) = 1 AS identical_rows
+FROM personal_client_data p WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'ww_claims.claim_id', claim_id, count(*)::BIGINT, count(DISTINCT w) = 1
+FROM ww_claims w WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING count(*) > 1
+UNION ALL
+SELECT 'employer_data.employer_id', employer_id, count(*)::BIGINT, count(DISTINCT e) = 1
+FROM employer_data e WHERE employer_id IS NOT NULL GROUP BY employer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'client_benefit_join.client_id', c.id::VARCHAR, count(*)::BIGINT, count(DISTINCT (c, b)) = 1
+FROM personal_client_data c JOIN benefit_data b ON c.id = b.client_id GROUP BY c.id HAVING count(*) > 1
+"""
+
 _ORACLES_MORE = {
+    "duplicate_key_report": DUPLICATE_KEY_REPORT,
     "quality_flags_by_province": QUALITY_FLAGS_BY_PROVINCE,
     "bronze_claims_load": BRONZE_CLAIMS_LOAD,
     "bronze_employer_load": BRONZE_EMPLOYER_LOAD,

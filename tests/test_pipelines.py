@@ -89,3 +89,35 @@ def test_repartitioning_changes_nothing(spark, sf0001):
     a = _rows(claims_gold.claims_by_province(silver))
     b = _rows(claims_gold.claims_by_province(silver.repartition(7, F.col("claim_id"))))
     assert a == b
+
+
+def test_hot_employer_join_is_split_when_not_broadcast(spark, sf001):
+    """With the register too large to broadcast, the left join of claims to
+    employers runs as a sort-merge join, and adaptive execution splits the
+    partition of the employer named by about a tenth of all claims."""
+    from returnflow.plans import claims_gold
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = claims_gold.claims_by_employer(jobs.claims_silver(spark, sf001))
+        expected = _rows(df)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert "isSkewJoin=true" in plan or "skew=true" in plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert _rows(claims_gold.claims_by_employer(jobs.claims_silver(spark, sf001))) == expected
