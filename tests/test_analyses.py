@@ -114,3 +114,13 @@ def test_monthly_caseload_has_no_gaps(spark, sf0001):
 
 def test_data_dir_layout(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
+
+
+def test_success_model_rerun_gives_the_same_probabilities(spark, sf0001):
+    claims = collapse_copies(read_source(spark, sf0001, "ww_claims"), "claim_id")
+    employers = read_source(spark, sf0001, "employer_data")
+    first, _ = model.train_and_score(claims, employers)
+    second, _ = model.train_and_score(claims, employers)
+    a = {r.claim_id: r.probability for r in first.collect()}
+    b = {r.claim_id: r.probability for r in second.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
