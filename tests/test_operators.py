@@ -149,3 +149,37 @@ def test_sweeps_split_a_hot_entity_and_stay_exact(spark):
     for e, ts in by_entity.items():
         for a, b in zip(ts, ts[1:] + [None]):
             assert nxt[(e, a)] == b
+
+
+def test_union_of_separate_analyses_equals_one_pass_grouping_sets(spark, sf0001):
+    from returnflow import jobs
+    from returnflow.operators.stacking import union_analyses
+    from returnflow.plans import benefit_gold
+
+    silver = jobs.benefit_silver(spark, sf0001)
+    dims = {"regional": ["region"], "benefit_type": ["benefit_type"],
+            "demographics": ["age_group", "gender", "education_level_standardized"],
+            "experience": ["experience_level", "industry"]}
+    frames = {
+        "regional": benefit_gold.benefits_by_region(silver),
+        "benefit_type": benefit_gold.benefits_by_type(silver),
+        "demographics": benefit_gold.benefits_by_demographics(silver),
+        "experience": benefit_gold.benefits_by_experience(silver),
+    }
+    renamed = {}
+    for label, frame in frames.items():
+        cols = [F.col(d).cast("string").alias(f"dimension_{i + 1}") for i, d in enumerate(dims[label])]
+        renamed[label] = frame.select(*cols, "total_recipients", "successful_transitions",
+                                      F.col("transition_success_rate_pct").cast("double").alias("rate"))
+    union = union_analyses(renamed)
+    key = ["analysis_type", "dimension_1", "dimension_2", "dimension_3", "total_recipients",
+           "successful_transitions", "rate"]
+    for i in (2, 3):
+        if f"dimension_{i}" not in union.columns:
+            union = union.withColumn(f"dimension_{i}", F.lit(None).cast("string"))
+    gold = benefit_gold.gold_benefit_analysis(silver).withColumnRenamed("transition_success_rate_pct", "rate")
+
+    def rows(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.select(key).collect())
+
+    assert rows(union) == rows(gold)
