@@ -9,6 +9,8 @@ stored files instead of recomputing earlier layers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -34,46 +36,76 @@ BRONZE_SOURCES = {
 }
 
 
+# Tables of one layer do not depend on each other; their writes are submitted
+# as concurrent Spark jobs from this many driver threads.
+BUILD_THREADS = 4
+
+
+def _run_concurrently(tasks: list[Callable[[], object]], threads: int = BUILD_THREADS) -> None:
+    """Run independent table builds as concurrent Spark jobs; the first failure is raised."""
+    if len(tasks) <= 1 or threads <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def build_bronze(spark: SparkSession, root: str, out_root: str, as_of: datetime,
-                 tables: list[str] | None = None) -> list[str]:
+                 tables: list[str] | None = None, threads: int = BUILD_THREADS) -> list[str]:
     """Land the sources under ``root`` as bronze tables under ``out_root``."""
     names = tables or BRONZE_TABLES
-    for name in names:
+
+    def build(name: str) -> Callable[[], object]:
         source, builder = BRONZE_SOURCES[name]
-        write_table(builder(read_source(spark, root, source), as_of), out_root, name)
+        return lambda: write_table(builder(read_source(spark, root, source), as_of), out_root, name)
+
+    _run_concurrently([build(n) for n in names], threads)
     return names
 
 
 def build_silver(spark: SparkSession, out_root: str, as_of: datetime, month_mode: str = "boundary",
-                 tables: list[str] | None = None) -> list[str]:
+                 tables: list[str] | None = None, threads: int = BUILD_THREADS) -> list[str]:
     """Build the silver tables from the stored bronze tables."""
     names = tables or SILVER_TABLES
-    if "silver_demographics_benefit" in names:
+
+    def benefits() -> None:
         df = silver.silver_demographics_benefit(
             read_table(spark, out_root, "bronze_personal_client"),
             read_table(spark, out_root, "bronze_benefit_data"),
             month_mode, as_of,
         )
         write_table(df, out_root, "silver_demographics_benefit")
-    if "silver_claims_analysis" in names:
+
+    def claims() -> None:
         df = silver.silver_claims_analysis(
             read_table(spark, out_root, "bronze_ww_claims"),
             read_table(spark, out_root, "bronze_employer_data"),
             month_mode, as_of,
         )
         write_table(df, out_root, "silver_claims_analysis")
+
+    tasks = {"silver_demographics_benefit": benefits, "silver_claims_analysis": claims}
+    _run_concurrently([tasks[n] for n in names], threads)
     return names
 
 
-def build_gold(spark: SparkSession, out_root: str, as_of: datetime, tables: list[str] | None = None) -> list[str]:
+def build_gold(spark: SparkSession, out_root: str, as_of: datetime, tables: list[str] | None = None,
+               threads: int = BUILD_THREADS) -> list[str]:
     """Build the stacked gold tables from the stored silver tables."""
     names = tables or GOLD_TABLES
-    if "gold_benefit_analysis" in names:
+
+    def benefits() -> None:
         df = benefit_gold.gold_benefit_analysis(read_table(spark, out_root, "silver_demographics_benefit"), as_of)
         write_table(df, out_root, "gold_benefit_analysis")
-    if "gold_analytics" in names:
+
+    def claims() -> None:
         df = claims_gold.gold_analytics(read_table(spark, out_root, "silver_claims_analysis"), as_of)
         write_table(df, out_root, "gold_analytics")
+
+    tasks = {"gold_benefit_analysis": benefits, "gold_analytics": claims}
+    _run_concurrently([tasks[n] for n in names], threads)
     return names
 
 
