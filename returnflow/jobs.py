@@ -528,3 +528,8 @@ def economic_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
 def quality_flags_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Per province: silver claim rows carrying each quality flag."""
     return claims_gold.quality_flags_by_province(claims_silver(spark, root))
+
+
+def program_effect_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector: participants against non-participants on success, weeks and cost."""
+    return claims_gold.program_effect_by_sector(claims_silver(spark, root))

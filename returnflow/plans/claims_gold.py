@@ -176,3 +176,39 @@ def quality_flags_by_province(silver: DataFrame) -> DataFrame:
         flagged.cast(T.LongType()).alias("flagged_rows"),
         rate_pct(flagged, total).cast(T.DoubleType()).alias("flagged_pct"),
     )
+
+
+def program_effect_by_sector(silver: DataFrame) -> DataFrame:
+    """Per claim sector: reintegration success, weeks on benefit and mean total
+    benefit of program participants against non-participants, and the
+    participants' difference on each (participants minus non-participants).
+
+    One grouped aggregation with conditional measures, so both groups come
+    from the same pass and the same rows.
+    """
+    p = F.col("reintegration_program")
+    found = F.col("job_found") == 1
+    out = silver.where(p.isNotNull()).groupBy("industry_sector").agg(
+        F.count_if(p == 1).cast(T.LongType()).alias("participants"),
+        F.count_if(p == 0).cast(T.LongType()).alias("non_participants"),
+        rate_pct(F.count_if((p == 1) & found), F.count_if(p == 1)).alias("_rate_p"),
+        rate_pct(F.count_if((p == 0) & found), F.count_if(p == 0)).alias("_rate_n"),
+        mean2(F.when(p == 1, F.col("actual_claim_duration_weeks"))).alias("_weeks_p"),
+        mean2(F.when(p == 0, F.col("actual_claim_duration_weeks"))).alias("_weeks_n"),
+        mean2(F.when(p == 1, F.col("total_benefit_amount"))).alias("_cost_p"),
+        mean2(F.when(p == 0, F.col("total_benefit_amount"))).alias("_cost_n"),
+    )
+    both = (F.col("participants") > 0) & (F.col("non_participants") > 0)
+    return out.select(
+        "industry_sector", "participants", "non_participants",
+        F.when(F.col("participants") > 0, F.col("_rate_p")).cast(T.DoubleType()).alias("participant_success_rate_pct"),
+        F.when(F.col("non_participants") > 0, F.col("_rate_n")).cast(T.DoubleType())
+        .alias("non_participant_success_rate_pct"),
+        F.when(both, F.col("_rate_p") - F.col("_rate_n")).cast(T.DoubleType()).alias("success_rate_difference"),
+        F.col("_weeks_p").cast(T.DoubleType()).alias("participant_avg_weeks"),
+        F.col("_weeks_n").cast(T.DoubleType()).alias("non_participant_avg_weeks"),
+        F.when(both, F.col("_weeks_p") - F.col("_weeks_n")).cast(T.DoubleType()).alias("weeks_difference"),
+        F.col("_cost_p").cast(T.DoubleType()).alias("participant_avg_total_benefit"),
+        F.col("_cost_n").cast(T.DoubleType()).alias("non_participant_avg_total_benefit"),
+        F.when(both, F.col("_cost_p") - F.col("_cost_n")).cast(T.DoubleType()).alias("total_benefit_difference"),
+    )

@@ -740,7 +740,29 @@ SELECT 'client_benefit_join.client_id', c.id::VARCHAR, count(*)::BIGINT, count(D
 FROM personal_client_data c JOIN benefit_data b ON c.id = b.client_id GROUP BY c.id HAVING count(*) > 1
 """
 
+PROGRAM_EFFECT_BY_SECTOR = f"""
+WITH {_CLAIM_ROWS},
+g AS (
+  SELECT industry_sector,
+    count(*) FILTER (WHERE program = 1) AS np, count(*) FILTER (WHERE program = 0) AS nn,
+    count(*) FILTER (WHERE program = 1 AND job_found = 1) AS sp, count(*) FILTER (WHERE program = 0 AND job_found = 1) AS sn,
+    {_mean6('CASE WHEN program = 1 THEN weeks END')} AS wp, {_mean6('CASE WHEN program = 0 THEN weeks END')} AS wn,
+    {_mean6('CASE WHEN program = 1 THEN total END')} AS cp, {_mean6('CASE WHEN program = 0 THEN total END')} AS cn
+  FROM claim_rows WHERE program IS NOT NULL GROUP BY industry_sector
+)
+SELECT industry_sector, np::BIGINT AS participants, nn::BIGINT AS non_participants,
+    CASE WHEN np > 0 THEN {_rate('sp', 'np')} END AS participant_success_rate_pct,
+    CASE WHEN nn > 0 THEN {_rate('sn', 'nn')} END AS non_participant_success_rate_pct,
+    CASE WHEN np > 0 AND nn > 0 THEN {_rate('sp', 'np')} - {_rate('sn', 'nn')} END AS success_rate_difference,
+    wp AS participant_avg_weeks, wn AS non_participant_avg_weeks,
+    CASE WHEN np > 0 AND nn > 0 THEN wp - wn END AS weeks_difference,
+    cp AS participant_avg_total_benefit, cn AS non_participant_avg_total_benefit,
+    CASE WHEN np > 0 AND nn > 0 THEN cp - cn END AS total_benefit_difference
+FROM g
+"""
+
 _ORACLES_MORE = {
+    "program_effect_by_sector": PROGRAM_EFFECT_BY_SECTOR,
     "duplicate_key_report": DUPLICATE_KEY_REPORT,
     "quality_flags_by_province": QUALITY_FLAGS_BY_PROVINCE,
     "bronze_claims_load": BRONZE_CLAIMS_LOAD,
