@@ -211,6 +211,20 @@ def run_timestamp(as_of: datetime | None = None) -> Column:
 
 # ---------------------------------------------------------------- dates
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Whole days since the epoch in microseconds; the remainder is removed
+    before dividing, so the division is exact.
+    """
+    micros = F.unix_micros(ts)
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast(T.IntegerType()))
+
+
 def month_diff(start: Column, end: Column, mode: str = "boundary") -> Column:
     """Whole months from ``start`` to ``end`` under one of four meanings.
 

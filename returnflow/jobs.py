@@ -11,7 +11,7 @@ that a rerun gives identical rows.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from returnflow.session import shared_dir
 from returnflow.sources import csv_lines
 from returnflow.sources.tables import read_source, read_table, write_table
 
-DEFAULT_AS_OF = datetime(2026, 1, 1, 0, 0, 0)
+DEFAULT_AS_OF = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def default_out_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from returnflow.functions.columns import rate_pct
+from returnflow.functions.columns import rate_pct, utc_date
 from returnflow.operators.changes import apply_changes, latest_changes, op_kind
 from returnflow.operators.shape import collapse_copies
 from returnflow.sources.tables import CLAIM_COLUMNS
@@ -34,7 +34,7 @@ def late_change_audit(changes: DataFrame, allowed_delay: timedelta = timedelta(d
     allowed_micros = int(allowed_delay.total_seconds() * 1_000_000)
     once = collapse_copies(changes.select("change_id", "changed_at", "received_at"), "change_id")
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-    per_day = once.withColumn("_delay", delay).groupBy(F.to_date("changed_at").alias("change_date")).agg(
+    per_day = once.withColumn("_delay", delay).groupBy(utc_date(F.col("changed_at")).alias("change_date")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("_delay") > allowed_micros).alias("late_changes"),
         F.max("_delay").alias("_max_delay"),
@@ -54,7 +54,7 @@ def late_change_audit(changes: DataFrame, allowed_delay: timedelta = timedelta(d
 def daily_change_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes and claims per UTC day of change and kind of operation."""
     return changes.groupBy(
-        F.to_date("changed_at").alias("change_date"), op_kind(F.col("op")).alias("op_kind")
+        utc_date(F.col("changed_at")).alias("change_date"), op_kind(F.col("op")).alias("op_kind")
     ).agg(
         F.count_distinct("change_id").cast(T.LongType()).alias("changes"),
         F.count_distinct("claim_id").cast(T.LongType()).alias("claims"),

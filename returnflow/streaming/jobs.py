@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from returnflow.functions.columns import utc_date
 from returnflow.operators.changes import DELETE, OTHER, op_kind
 from returnflow.operators.history import type2_versions
 from returnflow.operators.shape import collapse_copies
@@ -138,7 +139,8 @@ def claim_events_daily_stream(
     per-day result is small and is rewritten whole after each batch.
     """
     stream = _reader(spark, landing, "ww_claim_changes", max_files_per_trigger).select(
-        F.to_date("changed_at").alias("change_date"), op_kind(F.col("op")).alias("op_kind"), "change_id", "claim_id"
+        utc_date(F.col("changed_at")).alias("change_date"), op_kind(F.col("op")).alias("op_kind"), "change_id",
+        "claim_id",
     )
     changes = stream.dropDuplicates(["change_id"]).select("change_date", "op_kind", F.lit("changes").alias("measure"))
     claims = stream.dropDuplicates(["change_date", "op_kind", "claim_id"]).select(
