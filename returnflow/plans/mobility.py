@@ -57,15 +57,18 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     ``k``-element list attached as a scalar subquery, not a join).  Each
     claim then joins the ``k`` rows of its previous employer.
     """
-    moves = _moves(history).select("employer_before", F.col("employer_after").alias("employer_name"))
-    hires = moves.groupBy("employer_name").agg(F.count(F.lit(1)).alias("hires"))
+    # Every input below derives from the per-pair move counts, computed once
+    # (one pass over the claims) and checkpointed; they are far fewer rows
+    # than claims.
+    pair = _moves(history).groupBy("employer_before", F.col("employer_after").alias("employer_name")).agg(
+        F.count(F.lit(1)).alias("moves")
+    ).checkpoint(eager=True)
+    hires = pair.groupBy("employer_name").agg(F.sum("moves").alias("hires"))
     total_hires = hires.select(F.sum("hires")).scalar()
     popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k)
     popular_list = popular.select(
         F.collect_list(F.struct("employer_name", "hires")).alias("popular")
     ).scalar()
-
-    pair = moves.groupBy("employer_before", "employer_name").agg(F.count(F.lit(1)).alias("moves"))
     per_prev = pair.groupBy("employer_before").agg(F.sum("moves").alias("moves_out"))
     own = pair.join(hires, "employer_name").select("employer_before", "employer_name", "moves", "hires")
     prior = per_prev.select(
