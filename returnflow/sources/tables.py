@@ -101,16 +101,16 @@ def source_schema(name: str) -> T.StructType:
 # its row key, so a later de-duplication or grouping on that key reuses the
 # partitioning instead of shuffling again.
 SPREAD_KEYS = {
-    "ww_claims": "claim_id",
-    "ww_claim_changes": "claim_id",
-    "benefit_data": "client_id",
-    "client_profile_updates": "client_id",
-    "personal_client_data": "id",
-    "ww_claims_csv": "file_name",
+    "ww_claims": ["claim_id"],
+    "ww_claim_changes": ["claim_id"],
+    "benefit_data": ["client_id"],
+    "client_profile_updates": ["client_id"],
+    "personal_client_data": ["id"],
+    "ww_claims_csv": ["file_name", "line_number"],
 }
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: list[str]) -> DataFrame:
     """Hash-partition ``df`` on ``key`` when it has fewer partitions than the
     cluster runs tasks at once; otherwise leave it as it is.
 
@@ -121,7 +121,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism, key)
+    return df.repartition(parallelism, *key)
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
