@@ -27,8 +27,6 @@ FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER = r"^-?[0-9]+$"
 DECIMAL_2 = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# An unquoted field has no quote; a quoted one is "..." with inner quotes doubled.
-WELL_QUOTED = r'^([^"]*|"([^"]|"")*")$'
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -63,7 +61,6 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
 
     problems = [
         F.when(F.size("_raw") != len(CLAIM_COLUMNS), F.concat(F.lit("field_count:"), F.size("_raw").cast("string"))),
-        F.when(~F.forall("_raw", lambda f: f.rlike(WELL_QUOTED)), F.lit("bad_quoting")),
     ]
     typed: list[Column] = []
     for i, (name, dtype) in enumerate(CLAIM_COLUMNS):
