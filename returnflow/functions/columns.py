@@ -311,3 +311,20 @@ def round_half_up(c: Column, digits: int) -> Column:
 
 def as_double(c: Column) -> Column:
     return c.cast(T.DoubleType())
+
+
+# ---------------------------------------------------------------- names by use
+# The same expressions under the names the layers use them by.
+
+def parse_flag_bilingual(c: Column) -> Column:
+    """The yes/no reader that also accepts ``ja`` and ``nee``."""
+    return parse_flag(c, bilingual=True)
+
+
+normalize_text = norm
+region_mismatch = differs
+municipality_mismatch = differs
+industry_mismatch = differs
+invalid_benefit_amount = invalid_amount
+success_rate = rate_pct
+round_metric = round_half_up
