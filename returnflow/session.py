@@ -30,6 +30,9 @@ DEFAULT_CONF = {
     # off the JVM heap and spilling to local disk, so it can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Batch jobs do not need the Python call site recorded for every
+    # DataFrame call (an extra round trip to the JVM each time).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
