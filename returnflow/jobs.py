@@ -245,14 +245,16 @@ def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime
 
 # ---------------------------------------------------------------- layer builds
 
-def _out(spark: SparkSession, out_root: str | None) -> str:
-    return out_root or default_out_root(spark)
+def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
+    """``out_root`` when given, else the job's own folder under the default root,
+    so jobs run side by side never replace each other's tables."""
+    return out_root or f"{default_out_root(spark)}/{job}"
 
 
 def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = None,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the client file as ``bronze_personal_client`` and return the stored table."""
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "bronze_client_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_personal_client"])
     return read_table(spark, out, "bronze_personal_client")
 
@@ -260,7 +262,7 @@ def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = No
 def bronze_benefit_load(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the benefit period file as ``bronze_benefit_data`` and return the stored table."""
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "bronze_benefit_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_benefit_data"])
     return read_table(spark, out, "bronze_benefit_data")
 
@@ -268,7 +270,7 @@ def bronze_benefit_load(spark: SparkSession, root: str, out_root: str | None = N
 def bronze_claims_load(spark: SparkSession, root: str, out_root: str | None = None,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the claims file as ``bronze_ww_claims`` and return the stored table."""
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "bronze_claims_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_ww_claims"])
     return read_table(spark, out, "bronze_ww_claims")
 
@@ -276,7 +278,7 @@ def bronze_claims_load(spark: SparkSession, root: str, out_root: str | None = No
 def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None = None,
                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the employer file as ``bronze_employer_data`` and return the stored table."""
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "bronze_employer_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_employer_data"])
     return read_table(spark, out, "bronze_employer_data")
 
@@ -284,13 +286,13 @@ def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None =
 def claims_analytics_build(spark: SparkSession, root: str, out_root: str | None = None,
                            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build bronze, silver and gold for claims; return the stored stacked metrics."""
-    return pipelines.claims_pipeline(spark, root, _out(spark, out_root), as_of)
+    return pipelines.claims_pipeline(spark, root, _out(spark, out_root, "claims_analytics_build"), as_of)
 
 
 def benefit_analysis_build(spark: SparkSession, root: str, out_root: str | None = None,
                            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build bronze, silver and gold for benefits; return the stored stacked metrics."""
-    return pipelines.benefit_pipeline(spark, root, _out(spark, out_root), as_of)
+    return pipelines.benefit_pipeline(spark, root, _out(spark, out_root, "benefit_analysis_build"), as_of)
 
 
 def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_root: str | None = None,
@@ -300,7 +302,7 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
     Without a ``layer`` all three are rebuilt in turn, each from the stored
     tables of the one before; the result lists every rebuilt table.
     """
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "layer_refresh")
     if layer is not None:
         return pipelines.refresh_layer(spark, root, out, layer, as_of)
     for name in ("bronze", "silver", "gold"):
@@ -311,7 +313,7 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
 def data_quality_report(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build every layer, then run all declared checks over the stored tables."""
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "data_quality_report")
     pipelines.build_bronze(spark, root, out, as_of)
     pipelines.build_silver(spark, out, as_of)
     pipelines.build_gold(spark, out, as_of)
@@ -321,7 +323,7 @@ def data_quality_report(spark: SparkSession, root: str, out_root: str | None = N
 def full_refresh_run(spark: SparkSession, root: str, out_root: str | None = None,
                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One scheduled run: rebuild all layers, then check them."""
-    return pipelines.full_refresh(spark, root, _out(spark, out_root), as_of)
+    return pipelines.full_refresh(spark, root, _out(spark, out_root, "full_refresh_run"), as_of)
 
 
 # ---------------------------------------------------------------- source audits
@@ -372,7 +374,7 @@ def claim_change_merge(spark: SparkSession, root: str, out_root: str | None = No
     """Apply the change feed to the claims and store the current claims table."""
     current = changes.current_claims(read_source(spark, root, "ww_claims"),
                                      read_source(spark, root, "ww_claim_changes"))
-    out = f"{_out(spark, out_root)}/current"
+    out = f"{_out(spark, out_root, 'claim_change_merge')}/current"
     write_table(current, out, "ww_claims_current")
     return read_table(spark, out, "ww_claims_current")
 
@@ -381,7 +383,7 @@ def claims_gold_after_changes(spark: SparkSession, root: str, out_root: str | No
                               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The stacked claim metrics recomputed over the claims with the change feed applied."""
     current = claim_change_merge(spark, root, out_root)
-    out = f"{_out(spark, out_root)}/current"
+    out = f"{_out(spark, out_root, 'claims_gold_after_changes')}/current"
     employers = bronze.bronze_employer_data(read_source(spark, root, "employer_data"), as_of)
     s = silver.silver_claims_analysis(bronze.bronze_ww_claims(current, as_of), employers, as_of=as_of)
     write_table(claims_gold.gold_analytics(s, as_of), out, "gold_analytics")
@@ -396,7 +398,7 @@ def late_change_audit(spark: SparkSession, root: str, allowed_delay: timedelta =
 def client_profile_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Store and return the type-2 client profile history."""
     history = profiles.client_profile_history(read_source(spark, root, "client_profile_updates"))
-    out = _out(spark, out_root)
+    out = _out(spark, out_root, "client_profile_history")
     write_table(history, out, "client_profile_history")
     return read_table(spark, out, "client_profile_history")
 
@@ -483,7 +485,7 @@ def pseudonymized_claims_extract(spark: SparkSession, root: str, secret: str | N
 def claims_csv_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Parse delivered claim file lines; store typed claims and the quarantine; return the claims."""
     parsed = csv_lines.parse_claim_lines(read_source(spark, root, "ww_claims_csv"))
-    out = f"{_out(spark, out_root)}/ingest"
+    out = f"{_out(spark, out_root, 'claims_csv_ingest')}/ingest"
     write_table(parsed, out, "claims_csv_parsed")
     stored = read_table(spark, out, "claims_csv_parsed")
     write_table(csv_lines.quarantine(stored), out, "claims_csv_quarantine")
@@ -511,7 +513,7 @@ def reintegration_success_model(spark: SparkSession, root: str, out_root: str |
     Stores the fitted pipeline and a one-row holdout metrics table (AUC and
     calibration gap) under ``out_root``; returns the scored claims.
     """
-    out = f"{_out(spark, out_root)}/success_model"
+    out = f"{_out(spark, out_root, 'reintegration_success_model')}/success_model"
     scored, metrics = model.train_and_score(
         _claims_once(spark, root), read_source(spark, root, "employer_data"), model_path=f"{out}/pipeline"
     )
