@@ -699,11 +699,6 @@ SELECT count(*)::BIGINT AS provinces, min(success_rate_pct) AS min_rate, max(suc
 FROM q
 """
 
-APPROX_UNIQUE_CLAIMANTS_EXACT = f"""
-SELECT {_norm('province')} AS province, count(*)::BIGINT AS claims, count(DISTINCT bsn)::BIGINT AS exact_claimants
-FROM ww_claims GROUP BY 1
-"""
-
 QUALITY_FLAGS_BY_PROVINCE = f"""
 WITH r AS (
   SELECT {_norm('c.province')} AS province,
@@ -761,6 +756,14 @@ SELECT industry_sector, np::BIGINT AS participants, nn::BIGINT AS non_participan
 FROM g
 """
 
+CLAIM_EVENTS_DAILY = """
+SELECT (changed_at AT TIME ZONE 'UTC')::DATE AS change_date,
+    CASE WHEN upper(trim(op, ' ' || chr(160))) IN ('U','UPDATE','UPSERT') THEN 'upsert'
+         WHEN upper(trim(op, ' ' || chr(160))) IN ('D','DELETE') THEN 'delete' ELSE 'other' END AS op_kind,
+    count(DISTINCT change_id)::BIGINT AS changes, count(DISTINCT claim_id)::BIGINT AS claims
+FROM ww_claim_changes GROUP BY 1, 2
+"""
+
 _ORACLES_MORE = {
     "program_effect_by_sector": PROGRAM_EFFECT_BY_SECTOR,
     "duplicate_key_report": DUPLICATE_KEY_REPORT,
@@ -827,6 +830,10 @@ def oracle_queries() -> dict[str, str]:
         "claims_analytics_build": CLAIMS_ANALYTICS_BUILD,
         "benefit_analysis_build": BENEFIT_ANALYSIS_BUILD,
         "claims_gold_after_changes": CLAIMS_GOLD_AFTER_CHANGES,
+        # The streaming jobs end in the same tables as their batch jobs.
+        "claim_change_stream": CLAIM_CHANGE_MERGE,
+        "client_profile_history_stream": CLIENT_PROFILE_HISTORY,
+        "claim_events_daily_stream": CLAIM_EVENTS_DAILY,
     }
 
 
