@@ -830,6 +830,7 @@ def oracle_queries() -> dict[str, str]:
         "claims_analytics_build": CLAIMS_ANALYTICS_BUILD,
         "benefit_analysis_build": BENEFIT_ANALYSIS_BUILD,
         "claims_gold_after_changes": CLAIMS_GOLD_AFTER_CHANGES,
+        "data_quality_report": DATA_QUALITY_REPORT,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
         "client_profile_history_stream": CLIENT_PROFILE_HISTORY,
@@ -916,3 +917,77 @@ def _benefit_stacked_sql() -> str:
 
 
 BENEFIT_ANALYSIS_BUILD = _benefit_stacked_sql()
+
+
+# ---------------------------------------------------------------- declared checks
+
+def _data_quality_sql() -> str:
+    """The 64 declared checks, computed from the sources the layers are built from."""
+    rows: list[str] = []
+
+    def nn(table: str, column: str, failures: str) -> None:
+        rows.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS \"check\", "
+                    f"({failures})::BIGINT AS failures")
+
+    def uq(table: str, column: str, source: str, key: str) -> None:
+        rows.append(f"SELECT '{table}', '{column}', 'unique', (SELECT count(*) FROM (SELECT {key} FROM {source} "
+                    f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))::BIGINT")
+
+    def nulls(source: str, expr: str) -> str:
+        return f"SELECT count(*) FROM {source} WHERE ({expr}) IS NULL"
+
+    def null_group(source: str, expr: str) -> str:
+        return f"SELECT count(*) > 0 FROM {source} WHERE ({expr}) IS NULL"
+
+    uq("bronze_personal_client", "client_id", "personal_client_data", "id")
+    for col, src in [("client_id", "id"), ("age", "age"), ("gender", "gender"), ("region", "region")]:
+        nn("bronze_personal_client", col, nulls("personal_client_data", src))
+    for col in ("_loaded_at", "_source_system"):
+        nn("bronze_personal_client", col, "0")
+    for col in ("client_id", "benefit_type", "start_date", "benefit_amount"):
+        nn("bronze_benefit_data", col, nulls("benefit_data", col))
+    for col in ("_loaded_at", "_source_system"):
+        nn("bronze_benefit_data", col, "0")
+    uq("silver_demographics_benefit", "client_id", "client_benefits", "client_id")
+    for col, expr in [("client_id", "client_id"), ("age", "age"), ("education_level_standardized", "'x'"),
+                      ("region", "region"), ("benefit_type", "benefit_type"), ("age_group", "'x'"),
+                      ("experience_level", "'x'")]:
+        nn("silver_demographics_benefit", col, nulls("client_benefits", expr))
+    nn("gold_benefit_analysis", "dimension_1",
+       f"({null_group('client_benefits', 'region')})::INT + ({null_group('client_benefits', 'benefit_type')})::INT")
+    for col in ("analysis_type", "total_recipients", "successful_transitions", "_calculated_at"):
+        nn("gold_benefit_analysis", col, "0")
+    uq("bronze_ww_claims", "claim_id", "ww_claims", "claim_id")
+    for col, src in [("claim_id", "claim_id"), ("citizen_service_number", "bsn"), ("age", "age"),
+                     ("gender", "gender"), ("education_level", "education_level"), ("municipality", "municipality"),
+                     ("province", "province"), ("claim_start_date", "claim_start_date"),
+                     ("benefit_duration_weeks", "benefit_duration_weeks"),
+                     ("benefit_amount_weekly", "benefit_amount_weekly")]:
+        nn("bronze_ww_claims", col, nulls("ww_claims", src))
+    for col in ("_loaded_at", "_source_system"):
+        nn("bronze_ww_claims", col, "0")
+    uq("bronze_employer_data", "employer_id", "employer_data", "employer_id")
+    for col in ("employer_id", "employer_name", "kvk_number", "industry_sector", "province", "employee_count",
+                "annual_layoffs_2024"):
+        nn("bronze_employer_data", col, nulls("employer_data", col))
+    nn("bronze_employer_data", "_loaded_at", "0")
+    uq("silver_claims_analysis", "claim_id", "claim_rows", "claim_id")
+    for col, expr in [("claim_id", "claim_id"), ("citizen_service_number", "bsn"), ("age", "age"),
+                      ("education_level_standardized", "education_level_standardized"), ("province", "province"),
+                      ("job_found", "job_found"), ("age_group", "age_group"), ("salary_bracket", "'x'"),
+                      ("total_benefit_amount", "total")]:
+        nn("silver_claims_analysis", col, nulls("claim_rows", expr))
+    nn("gold_analytics", "dimension_1",
+       " + ".join(f"({null_group('claim_rows', e)})::INT" for e in ("province", "industry_sector", "claim_reason")))
+    for col in ("analysis_type", "total_count", "successful_reintegrations", "success_rate_pct", "_calculated_at"):
+        nn("gold_analytics", col, "0")
+    client_benefits = f"""client_benefits AS (
+  SELECT b.client_id, c.age, {_norm('c.region')} AS region, b.benefit_type
+  FROM personal_client_data c JOIN benefit_data b ON c.id = b.client_id
+)"""
+    body = "\nUNION ALL\n".join(rows)
+    return (f"WITH {_CLAIM_ROWS.strip()},\n{client_benefits},\nchecks(table_name, column_name, \"check\", failures) AS (\n{body}\n)\n"
+            f"SELECT table_name, column_name, \"check\", failures, failures = 0 AS passed FROM checks")
+
+
+DATA_QUALITY_REPORT = _data_quality_sql()
