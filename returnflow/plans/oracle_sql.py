@@ -831,6 +831,8 @@ def oracle_queries() -> dict[str, str]:
         "benefit_analysis_build": BENEFIT_ANALYSIS_BUILD,
         "claims_gold_after_changes": CLAIMS_GOLD_AFTER_CHANGES,
         "data_quality_report": DATA_QUALITY_REPORT,
+        "layer_refresh": LAYER_REFRESH,
+        "full_refresh_run": FULL_REFRESH_RUN,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
         "client_profile_history_stream": CLIENT_PROFILE_HISTORY,
@@ -991,3 +993,29 @@ def _data_quality_sql() -> str:
 
 
 DATA_QUALITY_REPORT = _data_quality_sql()
+
+
+_TABLE_COUNTS = f"""
+counts AS (
+  SELECT 'bronze_personal_client' AS table_name, (SELECT count(*) FROM personal_client_data) AS row_count
+  UNION ALL SELECT 'bronze_benefit_data', (SELECT count(*) FROM benefit_data)
+  UNION ALL SELECT 'bronze_ww_claims', (SELECT count(*) FROM ww_claims)
+  UNION ALL SELECT 'bronze_employer_data', (SELECT count(*) FROM employer_data)
+  UNION ALL SELECT 'silver_demographics_benefit',
+    (SELECT count(*) FROM personal_client_data c JOIN benefit_data b ON c.id = b.client_id)
+  UNION ALL SELECT 'silver_claims_analysis',
+    (SELECT count(*) FROM ww_claims c LEFT JOIN employer_data p ON c.employer_before = p.employer_name
+     LEFT JOIN employer_data n ON c.employer_after = n.employer_name)
+  UNION ALL SELECT 'gold_benefit_analysis', (SELECT count(*) FROM ({BENEFIT_ANALYSIS_BUILD}))
+  UNION ALL SELECT 'gold_analytics', (SELECT count(*) FROM ({CLAIMS_ANALYTICS_BUILD}))
+)"""
+
+LAYER_REFRESH = f"WITH {_TABLE_COUNTS.strip()}\nSELECT table_name, row_count::BIGINT AS row_count FROM counts"
+
+FULL_REFRESH_RUN = f"""
+WITH {_TABLE_COUNTS.strip()},
+q AS ({DATA_QUALITY_REPORT}),
+f AS (SELECT table_name, count(*) FILTER (WHERE failures > 0) AS failed FROM q GROUP BY table_name)
+SELECT counts.table_name, counts.row_count::BIGINT AS row_count, coalesce(f.failed, 0)::BIGINT AS failed_checks
+FROM counts LEFT JOIN f ON counts.table_name = f.table_name
+"""
