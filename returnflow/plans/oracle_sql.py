@@ -832,6 +832,10 @@ def oracle_queries() -> dict[str, str]:
         "claims_gold_after_changes": CLAIMS_GOLD_AFTER_CHANGES,
         "data_quality_report": DATA_QUALITY_REPORT,
         "layer_refresh": LAYER_REFRESH,
+        "silver_claims_analysis": SILVER_CLAIMS_ANALYSIS,
+        "silver_demographics_benefit": SILVER_DEMOGRAPHICS_BENEFIT,
+        "top_benefit_claims": TOP_BENEFIT_CLAIMS,
+        "top_layoff_employers": TOP_LAYOFF_EMPLOYERS,
         "full_refresh_run": FULL_REFRESH_RUN,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
@@ -1019,3 +1023,79 @@ f AS (SELECT table_name, count(*) FILTER (WHERE failures > 0) AS failed FROM q G
 SELECT counts.table_name, counts.row_count::BIGINT AS row_count, coalesce(f.failed, 0)::BIGINT AS failed_checks
 FROM counts LEFT JOIN f ON counts.table_name = f.table_name
 """
+
+
+# ---------------------------------------------------------------- silver tables and top-k reports
+
+_AS_OF = "TIMESTAMP '2026-01-01 00:00:00'"
+
+SILVER_CLAIMS_ANALYSIS = f"""
+SELECT c.claim_id, c.bsn AS citizen_service_number, c.age, {_norm('c.gender')} AS gender,
+    {_edu_code('c.education_level')} AS education_level_standardized, {_norm('c.municipality')} AS municipality,
+    {_norm('c.province')} AS province, {_norm('c.industry_sector')} AS industry_sector, c.job_title,
+    c.salary_before_unemployment, c.employer_before, c.employer_after, c.claim_start_date, c.claim_end_date,
+    c.benefit_duration_weeks, c.benefit_amount_weekly,
+    (c.benefit_duration_weeks * c.benefit_amount_weekly)::DECIMAL(19,2) AS total_benefit_amount,
+    {_norm('c.claim_reason')} AS claim_reason, {_flag('c.reintegration_program', True)} AS reintegration_program,
+    c.job_found_date, CASE WHEN c.job_found_date IS NOT NULL THEN 1 ELSE 0 END AS job_found,
+    CASE WHEN c.job_found_date <= c.claim_end_date THEN 1 WHEN c.job_found_date > c.claim_end_date THEN 0 END
+      AS reintegration_success,
+    {_weeks('c')} AS actual_claim_duration_weeks,
+    p.kvk_number AS employer_kvk, p.industry_sector AS employer_industry, p.province AS employer_province,
+    p.employee_count AS employer_size, p.annual_layoffs_2024,
+    {_flag('p.reintegration_partnerships', True)} AS employer_has_reintegration,
+    n.industry_sector AS new_employer_industry, n.province AS new_employer_province,
+    n.employee_count AS new_employer_size, {_age_group('c.age')} AS age_group,
+    {_salary_bracket('c.salary_before_unemployment')} AS salary_bracket,
+    {_size_category('p.employee_count')} AS employer_size_category,
+    CASE WHEN c.municipality <> p.municipality THEN 1 ELSE 0 END AS municipality_mismatch,
+    CASE WHEN c.industry_sector <> p.industry_sector THEN 1 ELSE 0 END AS industry_mismatch,
+    CASE WHEN c.benefit_amount_weekly > 0 THEN 0 ELSE 1 END AS invalid_benefit_amount,
+    CASE WHEN c.age < 18 OR c.age > 67 THEN 1 ELSE 0 END AS questionable_age,
+    CASE WHEN p.employer_name IS NOT NULL THEN {_AS_OF} END AS _last_updated,
+    {_AS_OF} AS _processed_at
+FROM ww_claims c
+LEFT JOIN employer_data p ON c.employer_before = p.employer_name
+LEFT JOIN employer_data n ON c.employer_after = n.employer_name
+"""
+
+SILVER_DEMOGRAPHICS_BENEFIT = f"""
+SELECT b.client_id, c.age, {_norm('c.gender')} AS gender,
+    {_edu_keyword('c.education_level')} AS education_level_standardized, {_norm('c.region')} AS region,
+    {_norm('c.industry')} AS industry, c.years_experience, c.last_employer, b.benefit_type, b.start_date, b.end_date,
+    (CASE WHEN b.end_date IS NOT NULL THEN {_months('b.start_date', 'b.end_date')} ELSE b.duration_months END)::INTEGER
+      AS actual_duration_months,
+    b.duration_months AS reported_duration_months, {_flag('b.transition_to_work', False)} AS transition_to_work,
+    b.benefit_amount, CASE WHEN c.region <> b.region THEN 1 ELSE 0 END AS region_mismatch,
+    CASE WHEN b.benefit_amount > 0 THEN 0 ELSE 1 END AS invalid_benefit_amount,
+    CASE WHEN c.age < 18 OR c.age > 100 THEN 1 ELSE 0 END AS questionable_age,
+    {_age_group('c.age')} AS age_group, {_experience('c.years_experience')} AS experience_level,
+    {_AS_OF} AS _last_updated, {_AS_OF} AS _processed_at
+FROM personal_client_data c JOIN benefit_data b ON c.id = b.client_id
+"""
+
+# Ties at the cut go to the lowest claim id, as in the job.
+TOP_BENEFIT_CLAIMS = f"""
+WITH s AS ({SILVER_CLAIMS_ANALYSIS.strip()}),
+t AS (SELECT * FROM s ORDER BY total_benefit_amount DESC NULLS LAST, claim_id LIMIT 20)
+SELECT claim_id, age, gender, education_level_standardized, province, industry_sector, salary_before_unemployment,
+    {_round_from6('total_benefit_amount', 0)} AS total_benefit_euros,
+    {_round_from6('actual_claim_duration_weeks', 1)} AS actual_weeks_on_benefit,
+    CASE WHEN job_found = 1 THEN 'Yes' ELSE 'No' END AS found_new_job,
+    CASE WHEN reintegration_success = 1 THEN 'Yes' ELSE 'No' END AS successful_reintegration,
+    employer_size_category, CASE WHEN employer_has_reintegration = 1 THEN 'Yes' ELSE 'No' END AS employer_partnership
+FROM t
+"""
+
+# Ties at the cut go to the smallest employer name, as in the job.
+TOP_LAYOFF_EMPLOYERS = f"""
+WITH {_CLAIMS_ONCE},
+g AS (SELECT employer_before, count(*) AS claims, count(job_found_date) AS successful FROM claims_once
+      WHERE employer_before IS NOT NULL GROUP BY employer_before ORDER BY claims DESC, employer_before LIMIT 20),
+r AS (SELECT employer_name, count(*) AS n, min(kvk_number) AS kvk, min(employee_count) AS size FROM employer_data
+      WHERE employer_name IS NOT NULL GROUP BY employer_name)
+SELECT g.employer_before, g.claims::BIGINT AS claims, g.successful::BIGINT AS successful,
+    {_rate('g.successful', 'g.claims')} AS success_rate_pct, coalesce(r.n, 0)::BIGINT AS matched_employers,
+    CASE WHEN r.n = 1 THEN r.kvk END AS kvk_number, CASE WHEN r.n = 1 THEN r.size END AS employee_count
+FROM g LEFT JOIN r ON g.employer_before = r.employer_name
+"""
