@@ -836,6 +836,7 @@ def oracle_queries() -> dict[str, str]:
         "silver_demographics_benefit": SILVER_DEMOGRAPHICS_BENEFIT,
         "top_benefit_claims": TOP_BENEFIT_CLAIMS,
         "top_layoff_employers": TOP_LAYOFF_EMPLOYERS,
+        "employer_mobility_clusters": EMPLOYER_MOBILITY_CLUSTERS,
         "full_refresh_run": FULL_REFRESH_RUN,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
@@ -1099,3 +1100,25 @@ SELECT g.employer_before, g.claims::BIGINT AS claims, g.successful::BIGINT AS su
     CASE WHEN r.n = 1 THEN r.kvk END AS kvk_number, CASE WHEN r.n = 1 THEN r.size END AS employee_count
 FROM g LEFT JOIN r ON g.employer_before = r.employer_name
 """
+
+# Reachability by a recursive union (every node with every node it reaches),
+# fine for test-sized data; the job itself propagates labels instead.
+EMPLOYER_MOBILITY_CLUSTERS = """
+WITH RECURSIVE moves AS (
+  SELECT employer_before AS a, employer_after AS b FROM ww_claims
+  WHERE employer_before IS NOT NULL AND employer_after IS NOT NULL AND employer_before <> employer_after
+),
+edges AS (SELECT DISTINCT a AS src, b AS dst FROM moves UNION SELECT DISTINCT b, a FROM moves),
+reach(node, other) AS (
+  SELECT DISTINCT src, src FROM edges
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node),
+sizes AS (SELECT cluster, count(*) AS cluster_size FROM comp GROUP BY cluster),
+per_name AS (SELECT name, count(*) AS moves FROM (SELECT a AS name FROM moves UNION ALL SELECT b FROM moves)
+             GROUP BY name)
+SELECT comp.node AS employer_name, comp.cluster, sizes.cluster_size::BIGINT AS cluster_size,
+    per_name.moves::BIGINT AS moves
+FROM comp JOIN sizes USING (cluster) JOIN per_name ON per_name.name = comp.node
+"""
