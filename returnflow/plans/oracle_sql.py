@@ -837,11 +837,13 @@ def oracle_queries() -> dict[str, str]:
         "top_benefit_claims": TOP_BENEFIT_CLAIMS,
         "top_layoff_employers": TOP_LAYOFF_EMPLOYERS,
         "employer_mobility_clusters": EMPLOYER_MOBILITY_CLUSTERS,
+        "claims_csv_ingest": CLAIMS_CSV_INGEST,
         "full_refresh_run": FULL_REFRESH_RUN,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
         "client_profile_history_stream": CLIENT_PROFILE_HISTORY,
         "claim_events_daily_stream": CLAIM_EVENTS_DAILY,
+        "claims_csv_stream_ingest": CLAIMS_CSV_INGEST,
     }
 
 
@@ -1122,3 +1124,49 @@ SELECT comp.node AS employer_name, comp.cluster, sizes.cluster_size::BIGINT AS c
     per_name.moves::BIGINT AS moves
 FROM comp JOIN sizes USING (cluster) JOIN per_name ON per_name.name = comp.node
 """
+
+
+def _csv_ingest_sql() -> str:
+    """Valid claim records from raw file lines, parsed by field extraction
+    (a quoted field or a run without commas after each comma)."""
+    def ok_int(x: str) -> str:
+        return f"({x} IS NULL OR (regexp_full_match({x}, '-?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL))"
+
+    def ok_dec(x: str, t: str) -> str:
+        return (f"({x} IS NULL OR (regexp_full_match({x}, '-?[0-9]+([.][0-9]{{1,2}})?') "
+                f"AND TRY_CAST({x} AS {t}) IS NOT NULL))")
+
+    def ok_date(x: str) -> str:
+        return (f"({x} IS NULL OR (regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"AND TRY_CAST({x} AS DATE) IS NOT NULL))")
+
+    valid = " AND ".join([
+        "len(v) = 19", ok_int("v[3]"), ok_int("v[13]"), ok_dec("v[10]", "DECIMAL(10,2)"),
+        ok_dec("v[14]", "DECIMAL(8,2)"), ok_date("v[11]"), ok_date("v[12]"), ok_date("v[16]"),
+    ])
+    return f"""
+WITH l AS (
+  SELECT file_name, line_number,
+    regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS t
+  FROM ww_claims_csv WHERE line_number <> 1
+),
+f AS (
+  SELECT file_name, line_number,
+    list_transform(regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+      lambda x: CASE WHEN x = '' THEN NULL
+                     WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS v
+  FROM l WHERE t <> ''
+)
+SELECT v[1] AS claim_id, v[2] AS bsn, CAST(v[3] AS INTEGER) AS age, v[4] AS gender, v[5] AS education_level,
+    v[6] AS municipality, v[7] AS province, v[8] AS industry_sector, v[9] AS job_title,
+    CAST(v[10] AS DECIMAL(10,2)) AS salary_before_unemployment, CAST(v[11] AS DATE) AS claim_start_date,
+    CAST(v[12] AS DATE) AS claim_end_date, CAST(v[13] AS INTEGER) AS benefit_duration_weeks,
+    CAST(v[14] AS DECIMAL(8,2)) AS benefit_amount_weekly, v[15] AS reintegration_program,
+    CAST(v[16] AS DATE) AS job_found_date, v[17] AS employer_before, v[18] AS employer_after,
+    v[19] AS claim_reason, file_name, line_number
+FROM f WHERE {valid}
+"""
+
+
+CLAIMS_CSV_INGEST = _csv_ingest_sql()
