@@ -838,6 +838,8 @@ def oracle_queries() -> dict[str, str]:
         "top_layoff_employers": TOP_LAYOFF_EMPLOYERS,
         "employer_mobility_clusters": EMPLOYER_MOBILITY_CLUSTERS,
         "claims_csv_ingest": CLAIMS_CSV_INGEST,
+        "pseudonymized_claims_extract": PSEUDONYMIZED_CLAIMS_EXTRACT,
+        "economic_indicator_correlation": ECONOMIC_INDICATOR_CORRELATION,
         "full_refresh_run": FULL_REFRESH_RUN,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
@@ -1170,3 +1172,44 @@ FROM f WHERE {valid}
 
 
 CLAIMS_CSV_INGEST = _csv_ingest_sql()
+
+
+# With the job's default pseudonym key.
+PSEUDONYMIZED_CLAIMS_EXTRACT = f"""
+WITH {_CLAIMS_ONCE},
+k AS (SELECT *, sha256('returnflow-default-pseudonym-key' || '|' || bsn) AS d FROM claims_once c)
+SELECT claim_id, CASE WHEN bsn IS NOT NULL THEN (CASE WHEN contains(d, bsn) THEN sha256(d || bsn) ELSE d END) END
+      AS claimant_key,
+    {_age_group('age')} AS age_group, {_norm('gender')} AS gender,
+    {_edu_code('education_level')} AS education_level_standardized, {_norm('province')} AS province,
+    {_norm('industry_sector')} AS industry_sector, date_trunc('month', claim_start_date)::DATE AS claim_start_month,
+    CASE WHEN job_found_date IS NOT NULL THEN 1 ELSE 0 END AS job_found,
+    {_weeks('k')}::DOUBLE AS actual_claim_duration_weeks,
+    (benefit_duration_weeks * benefit_amount_weekly)::DECIMAL(19,2) AS total_benefit_amount
+FROM k
+"""
+
+ECONOMIC_INDICATOR_CORRELATION = f"""
+WITH {_CLAIMS_ONCE},
+cells AS (
+  SELECT {_norm('province')} AS province, date_trunc('month', claim_start_date) AS month,
+    count(job_found_date) / count(*) AS success_rate, count(*)::DOUBLE AS claim_inflow,
+    avg(salary_before_unemployment)::DOUBLE AS avg_salary, avg(benefit_amount_weekly)::DOUBLE AS avg_weekly_benefit
+  FROM claims_once WHERE claim_start_date IS NOT NULL GROUP BY 1, 2
+),
+c AS (
+  SELECT *, success_rate - avg(success_rate) OVER (PARTITION BY province) AS sc,
+    claim_inflow - avg(claim_inflow) OVER (PARTITION BY province) AS claim_inflow_c,
+    avg_salary - avg(avg_salary) OVER (PARTITION BY province) AS avg_salary_c,
+    avg_weekly_benefit - avg(avg_weekly_benefit) OVER (PARTITION BY province) AS avg_weekly_benefit_c
+  FROM cells
+),
+s AS (
+  SELECT 'claim_inflow' AS indicator, claim_inflow AS x, claim_inflow_c AS xc, success_rate, sc FROM c
+  UNION ALL SELECT 'avg_salary', avg_salary, avg_salary_c, success_rate, sc FROM c
+  UNION ALL SELECT 'avg_weekly_benefit', avg_weekly_benefit, avg_weekly_benefit_c, success_rate, sc FROM c
+)
+SELECT indicator, count(x)::BIGINT AS province_months, corr(success_rate, x) AS correlation,
+    corr(sc, xc) AS within_province_correlation
+FROM s GROUP BY indicator
+"""
