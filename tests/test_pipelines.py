@@ -121,3 +121,16 @@ def test_hot_employer_join_is_split_when_not_broadcast(spark, sf001):
             else:
                 spark.conf.set(k, v)
     assert _rows(claims_gold.claims_by_employer(jobs.claims_silver(spark, sf001))) == expected
+
+
+def test_empty_claims_give_empty_gold_and_equal_rates_give_no_above_average(spark, sf0001):
+    from returnflow.plans import claims_gold, reports
+
+    silver = jobs.claims_silver(spark, sf0001)
+    assert claims_gold.gold_analytics(silver.limit(0)).count() == 0
+    # Two provinces with the same rate: none is strictly above the mean.
+    same = silver.where(F.col("province").isin("NOORDMARK", "ZUIDERHAVEN")).withColumn(
+        "job_found", F.lit(1))
+    by_province = claims_gold.claims_by_province(same)
+    assert by_province.count() == 2
+    assert reports.above_average_provinces(by_province).count() == 0
