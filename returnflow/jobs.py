@@ -366,8 +366,17 @@ def flag_value_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- change feed and history
 
-def _claims_once(spark: SparkSession, root: str) -> DataFrame:
-    return collapse_copies(read_source(spark, root, "ww_claims"), "claim_id")
+def _claims_once(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Claims with repeated rows collapsed, keeping those that satisfy ``where``.
+
+    Repeated rows of a claim are identical, so filtering before collapsing
+    gives the same rows; done in this order the filter reaches the Parquet
+    scan and fewer rows are shuffled to collapse.
+    """
+    claims = read_source(spark, root, "ww_claims")
+    if where is not None:
+        claims = claims.where(where)
+    return collapse_copies(claims, "claim_id")
 
 
 def claim_change_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -426,23 +435,24 @@ def duration_by_salary_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claims_started_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.claims_started_by_month(_claims_once(spark, root))
+    return analyses.claims_started_by_month(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def monthly_caseload(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.monthly_caseload(_claims_once(spark, root))
+    return analyses.monthly_caseload(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def seasonal_claim_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.seasonal_claim_pattern(_claims_once(spark, root))
+    return analyses.seasonal_claim_pattern(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def time_to_reemployment(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.time_to_reemployment(_claims_once(spark, root))
+    return analyses.time_to_reemployment(
+        _claims_once(spark, root, F.col("job_found_date").isNotNull() & F.col("claim_start_date").isNotNull()))
 
 
 def repeat_claimants(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.repeat_claimants(_claims_once(spark, root))
+    return analyses.repeat_claimants(_claims_once(spark, root, F.col("bsn").isNotNull()))
 
 
 def approx_unique_claimants_by_province(spark: SparkSession, root: str) -> DataFrame:
@@ -466,11 +476,13 @@ def small_cell_suppression(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 
 def sector_flows(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.sector_flows(_claims_once(spark, root), read_source(spark, root, "employer_data"))
+    return analyses.sector_flows(_claims_once(spark, root, F.col("employer_after").isNotNull()),
+                                 read_source(spark, root, "employer_data"))
 
 
 def top_layoff_employers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return analyses.top_layoff_employers(_claims_once(spark, root), read_source(spark, root, "employer_data"), k)
+    return analyses.top_layoff_employers(_claims_once(spark, root, F.col("employer_before").isNotNull()),
+                                         read_source(spark, root, "employer_data"), k)
 
 
 def pseudonymized_claims_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
