@@ -173,21 +173,25 @@ def province_industry_cross(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provincial_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Provinces by success rate with claims and unrounded mean weeks."""
     s = claims_silver(spark, root)
     return decimals_as_double(reports.provincial_overview(claims_gold.claims_by_province(s)))
 
 
 def industry_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors by number of laid-off claimants, with rate and unrounded mean weeks."""
     s = claims_silver(spark, root)
     return decimals_as_double(reports.industry_overview(claims_gold.claims_by_industry(s)))
 
 
 def education_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Success by education, age group and gender for every group."""
     s = claims_silver(spark, root)
     return decimals_as_double(reports.education_overview(claims_gold.claims_by_demographics(s)))
 
 
 def employer_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Success by previous-employer size band and sector, with partnership claims."""
     s = claims_silver(spark, root)
     return decimals_as_double(reports.employer_overview(claims_gold.claims_by_employer(s)))
 
@@ -431,56 +435,69 @@ def benefit_duration_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duration_by_salary_bracket(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against entitled weeks per salary bracket, with the salary-weeks correlation."""
     return analyses.duration_by_salary_bracket(_claims_once(spark, root))
 
 
 def claims_started_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Claim inflow per calendar month of the start date."""
     return analyses.claims_started_by_month(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def monthly_caseload(spark: SparkSession, root: str) -> DataFrame:
+    """Claims active, started and ended in every month of the claim calendar."""
     return analyses.monthly_caseload(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def seasonal_claim_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, job finding and days to a job per month of the year."""
     return analyses.seasonal_claim_pattern(_claims_once(spark, root, F.col("claim_start_date").isNotNull()))
 
 
 def time_to_reemployment(spark: SparkSession, root: str) -> DataFrame:
+    """Days from claim start to a new job per province: mean, lower median, share within 90 days."""
     return analyses.time_to_reemployment(
         _claims_once(spark, root, F.col("job_found_date").isNotNull() & F.col("claim_start_date").isNotNull()))
 
 
 def repeat_claimants(spark: SparkSession, root: str) -> DataFrame:
+    """Citizens with two or more claims: span, sectors, outcomes and cost."""
     return analyses.repeat_claimants(_claims_once(spark, root, F.col("bsn").isNotNull()))
 
 
 def approx_unique_claimants_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Claim rows and an estimate of distinct claimants per province."""
     return analyses.approx_unique_claimants_by_province(read_source(spark, root, "ww_claims"))
 
 
 def weeks_quantiles_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of weeks on benefit per province."""
     return analyses.weeks_quantiles_by_province(_claims_once(spark, root))
 
 
 def municipality_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, success and participation per municipality, province subtotal and total."""
     return analyses.municipality_rollup(_claims_once(spark, root))
 
 
 def regional_success_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Spread, variance and weighted rate of the provincial success rates."""
     return analyses.regional_success_variance(claims_gold.claims_by_province(claims_silver(spark, root)))
 
 
 def small_cell_suppression(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Counts and rates by province, age group and gender; cells under k claims suppressed."""
     return analyses.small_cell_suppression(_claims_once(spark, root), k)
 
 
 def sector_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Moves from the lost job's sector to the new employer's sector."""
     return analyses.sector_flows(_claims_once(spark, root, F.col("employer_after").isNotNull()),
                                  read_source(spark, root, "employer_data"))
 
 
 def top_layoff_employers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k previous employers with most claims, with their register match."""
     return analyses.top_layoff_employers(_claims_once(spark, root, F.col("employer_before").isNotNull()),
                                          read_source(spark, root, "employer_data"), k)
 

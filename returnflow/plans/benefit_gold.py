@@ -18,6 +18,7 @@ from returnflow.operators.stacking import Analysis, stack_analyses
 
 
 def benefit_aggregates() -> dict[str, Column]:
+    """Every per-group benefit measure, as exact decimals or counts."""
     total = F.count(F.lit(1))
     successes = F.count_if(F.col("transition_to_work") == 1)
     return {
@@ -45,6 +46,7 @@ def _summarize(silver: DataFrame, keys: list[str], measures: list[str], extra: d
 
 
 def benefits_by_region(silver: DataFrame) -> DataFrame:
+    """Per client region: recipients, clients, transitions by outcome, rate, months and amounts."""
     out = _summarize(
         silver,
         ["region"],
@@ -60,14 +62,17 @@ def benefits_by_region(silver: DataFrame) -> DataFrame:
 
 
 def benefits_by_type(silver: DataFrame) -> DataFrame:
+    """Per raw benefit type: recipients, transitions, rate, months and mean amount."""
     return _summarize(silver, ["benefit_type"], BASE + ["avg_benefit_amount"])
 
 
 def benefits_by_demographics(silver: DataFrame) -> DataFrame:
+    """Per age group, gender and education label: recipients, transitions, rate and months."""
     return _summarize(silver, ["age_group", "gender", "education_level_standardized"], BASE)
 
 
 def benefits_by_experience(silver: DataFrame) -> DataFrame:
+    """Per experience level and industry: recipients, transitions, rate and months."""
     return _summarize(silver, ["experience_level", "industry"], BASE)
 
 

@@ -62,6 +62,7 @@ BASE = ["total_count", "successful_reintegrations", "success_rate_pct", "avg_cla
 
 
 def claims_by_province(silver: DataFrame) -> DataFrame:
+    """Per province: claims, distinct claimants, successes, timely and program claims, weeks, cost and salary."""
     out = _summarize(
         silver,
         ["province"],
@@ -77,10 +78,12 @@ def claims_by_province(silver: DataFrame) -> DataFrame:
 
 
 def claims_by_industry(silver: DataFrame) -> DataFrame:
+    """Per sector: claims, successes, rate, weeks, mean total benefit and salary."""
     return _summarize(silver, ["industry_sector"], BASE + ["avg_total_benefit", "avg_salary"])
 
 
 def claims_by_demographics(silver: DataFrame) -> DataFrame:
+    """Per age group, gender and education label: claims, successes, rate, weeks and salary."""
     return _summarize(silver, ["age_group", "gender", "education_level_standardized"], BASE + ["avg_salary"])
 
 
@@ -99,10 +102,12 @@ def claims_by_employer(silver: DataFrame) -> DataFrame:
 
 
 def claims_by_reason(silver: DataFrame) -> DataFrame:
+    """Per claim reason: claims, successes, rate, weeks and mean total benefit."""
     return _summarize(silver, ["claim_reason"], BASE + ["avg_total_benefit"])
 
 
 def claims_by_program(silver: DataFrame) -> DataFrame:
+    """Per program participation label (claims with an unreadable flag left out)."""
     labelled = with_program_label(silver).where(F.col("program_participation").isNotNull())
     return _summarize(labelled, ["program_participation"], BASE)
 

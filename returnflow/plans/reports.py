@@ -17,6 +17,7 @@ from returnflow.operators.aggregates import min_group_size, overall_mean, top_k
 
 
 def provincial_success(by_province: DataFrame) -> DataFrame:
+    """Provinces by success rate: claims, successes, weeks (1 place), mean total benefit (0 places)."""
     return by_province.select(
         "province",
         F.col("total_count").alias("total_ww_claims"),
@@ -28,6 +29,7 @@ def provincial_success(by_province: DataFrame) -> DataFrame:
 
 
 def industry_recovery(by_industry: DataFrame) -> DataFrame:
+    """Sectors by claims, then success rate: weeks (1 place) and previous salary (0 places)."""
     return by_industry.select(
         "industry_sector",
         F.col("total_count").alias("total_layoffs"),
@@ -39,6 +41,7 @@ def industry_recovery(by_industry: DataFrame) -> DataFrame:
 
 
 def education_impact(by_demographics: DataFrame, min_count: int = 2) -> DataFrame:
+    """Success by education within age group and gender, for groups of at least ``min_count``."""
     return min_group_size(by_demographics, "total_count", min_count).select(
         F.col("education_level_standardized").alias("education_level"),
         "age_group",
@@ -51,6 +54,7 @@ def education_impact(by_demographics: DataFrame, min_count: int = 2) -> DataFram
 
 
 def employer_impact(by_employer: DataFrame) -> DataFrame:
+    """Success by previous-employer size band and sector, with weeks and partnership claims."""
     return by_employer.select(
         F.col("employer_size_category").alias("company_size_category"),
         F.col("industry_sector").alias("industry"),
@@ -63,6 +67,7 @@ def employer_impact(by_employer: DataFrame) -> DataFrame:
 
 
 def claim_reason_impact(by_reason: DataFrame) -> DataFrame:
+    """Claim reasons by success rate, with weeks and mean total benefit."""
     return by_reason.select(
         F.col("claim_reason").alias("unemployment_reason"),
         F.col("total_count").alias("total_claims"),
@@ -74,6 +79,7 @@ def claim_reason_impact(by_reason: DataFrame) -> DataFrame:
 
 
 def program_effectiveness(by_program: DataFrame) -> DataFrame:
+    """Program participants against non-participants, by success rate."""
     return by_program.select(
         "program_participation",
         F.col("total_count").alias("total_claimants"),
@@ -141,6 +147,7 @@ def province_industry_cross(silver: DataFrame, min_count: int = 2) -> DataFrame:
 
 
 def provincial_overview(by_province: DataFrame) -> DataFrame:
+    """Provinces by success rate with unrounded mean weeks."""
     return by_province.select(
         "province",
         F.col("total_count").alias("total_claims"),
@@ -151,6 +158,7 @@ def provincial_overview(by_province: DataFrame) -> DataFrame:
 
 
 def industry_overview(by_industry: DataFrame) -> DataFrame:
+    """Sectors by number of claims, with rate and unrounded mean weeks."""
     return by_industry.select(
         F.col("industry_sector").alias("industry"),
         F.col("total_count").alias("layoffs"),
@@ -160,6 +168,7 @@ def industry_overview(by_industry: DataFrame) -> DataFrame:
 
 
 def education_overview(by_demographics: DataFrame) -> DataFrame:
+    """Success by education, age group and gender for every group, by rate."""
     return by_demographics.select(
         F.col("education_level_standardized").alias("education_level"),
         "age_group",
@@ -171,6 +180,7 @@ def education_overview(by_demographics: DataFrame) -> DataFrame:
 
 
 def employer_overview(by_employer: DataFrame) -> DataFrame:
+    """Size band and sector by success rate, with partnership claims."""
     return by_employer.select(
         F.col("employer_size_category").alias("company_size"),
         F.col("industry_sector").alias("industry"),

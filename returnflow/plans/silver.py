@@ -171,6 +171,7 @@ def silver_claims_analysis(
 # ---------------------------------------------------------------- clients and benefits
 
 def client_category_columns() -> dict:
+    """Standardized demographic columns of a client row."""
     return {
         "gender": norm(F.col("gender")),
         "region": norm(F.col("region")),
