@@ -118,8 +118,13 @@ def spread(df: DataFrame, key: list[str]) -> DataFrame:
     a small or unsplittable file (one row group) would otherwise run every
     step before the first shuffle in a single task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions that cannot report scan partitions keep the scan as it is.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism, *key)
 
