@@ -63,136 +63,136 @@ def benefit_silver(spark: SparkSession, root: str, month_mode: str = "boundary",
 
 # ---------------------------------------------------------------- claim analyses
 
-def claims_by_province(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_province(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claims, success, timeliness, participation, weeks, cost and salary per province."""
-    out = claims_gold.claims_by_province(claims_silver(spark, root))
+    out = claims_gold.claims_by_province(claims_silver(spark, root, month_mode))
     return decimals_as_double(out, keep=("total_benefit", "min_total_benefit", "max_total_benefit"))
 
 
-def claims_by_industry(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_industry(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claims, success, weeks, mean total benefit and salary per sector."""
-    return decimals_as_double(claims_gold.claims_by_industry(claims_silver(spark, root)))
+    return decimals_as_double(claims_gold.claims_by_industry(claims_silver(spark, root, month_mode)))
 
 
-def claims_by_demographics(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_demographics(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claims, success, weeks and salary per age group, gender and education."""
-    return decimals_as_double(claims_gold.claims_by_demographics(claims_silver(spark, root)))
+    return decimals_as_double(claims_gold.claims_by_demographics(claims_silver(spark, root, month_mode)))
 
 
-def claims_by_employer(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_employer(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claims, success, weeks, partnership claims and layoffs per employer size band and sector."""
-    return decimals_as_double(claims_gold.claims_by_employer(claims_silver(spark, root)))
+    return decimals_as_double(claims_gold.claims_by_employer(claims_silver(spark, root, month_mode)))
 
 
-def claims_by_reason(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_reason(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claims, success, weeks and mean total benefit per claim reason."""
-    return decimals_as_double(claims_gold.claims_by_reason(claims_silver(spark, root)))
+    return decimals_as_double(claims_gold.claims_by_reason(claims_silver(spark, root, month_mode)))
 
 
-def claims_by_program(spark: SparkSession, root: str) -> DataFrame:
+def claims_by_program(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Success and weeks for program participants against non-participants."""
-    return decimals_as_double(claims_gold.claims_by_program(claims_silver(spark, root)))
+    return decimals_as_double(claims_gold.claims_by_program(claims_silver(spark, root, month_mode)))
 
 
 # ---------------------------------------------------------------- benefit analyses
 
-def benefits_by_region(spark: SparkSession, root: str) -> DataFrame:
+def benefits_by_region(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Recipients, transitions, duration and amounts per client region."""
-    out = benefit_gold.benefits_by_region(benefit_silver(spark, root))
+    out = benefit_gold.benefits_by_region(benefit_silver(spark, root, month_mode))
     return decimals_as_double(out, keep=("total_benefit_amount", "min_benefit_amount", "max_benefit_amount"))
 
 
-def benefits_by_type(spark: SparkSession, root: str) -> DataFrame:
+def benefits_by_type(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Recipients, transitions, duration and mean amount per benefit type."""
-    return decimals_as_double(benefit_gold.benefits_by_type(benefit_silver(spark, root)))
+    return decimals_as_double(benefit_gold.benefits_by_type(benefit_silver(spark, root, month_mode)))
 
 
-def benefits_by_demographics(spark: SparkSession, root: str) -> DataFrame:
+def benefits_by_demographics(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Transitions and duration per client age group, gender and education."""
-    return decimals_as_double(benefit_gold.benefits_by_demographics(benefit_silver(spark, root)))
+    return decimals_as_double(benefit_gold.benefits_by_demographics(benefit_silver(spark, root, month_mode)))
 
 
-def benefits_by_experience(spark: SparkSession, root: str) -> DataFrame:
+def benefits_by_experience(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Transitions and duration per experience level and industry."""
-    return decimals_as_double(benefit_gold.benefits_by_experience(benefit_silver(spark, root)))
+    return decimals_as_double(benefit_gold.benefits_by_experience(benefit_silver(spark, root, month_mode)))
 
 
 # ---------------------------------------------------------------- reports
 
-def provincial_success(spark: SparkSession, root: str) -> DataFrame:
+def provincial_success(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Provinces ranked by reintegration success rate."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.provincial_success(claims_gold.claims_by_province(s)))
 
 
-def industry_recovery(spark: SparkSession, root: str) -> DataFrame:
+def industry_recovery(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Sectors ranked by laid-off volume, then success rate."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.industry_recovery(claims_gold.claims_by_industry(s)))
 
 
-def education_impact(spark: SparkSession, root: str) -> DataFrame:
+def education_impact(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Success by education within age group and gender, groups of two or more."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.education_impact(claims_gold.claims_by_demographics(s)))
 
 
-def employer_impact(spark: SparkSession, root: str) -> DataFrame:
+def employer_impact(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Success by previous-employer size band and sector."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.employer_impact(claims_gold.claims_by_employer(s)))
 
 
-def claim_reason_impact(spark: SparkSession, root: str) -> DataFrame:
+def claim_reason_impact(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Claim reasons ranked by success rate."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.claim_reason_impact(claims_gold.claims_by_reason(s)))
 
 
-def program_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+def program_effectiveness(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Program participants against non-participants."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.program_effectiveness(claims_gold.claims_by_program(s)))
 
 
-def top_benefit_claims(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_benefit_claims(spark: SparkSession, root: str, k: int = 20, month_mode: str = "boundary") -> DataFrame:
     """The k claim rows with the largest total benefit."""
-    return decimals_as_double(reports.top_benefit_claims(claims_silver(spark, root), k),
+    return decimals_as_double(reports.top_benefit_claims(claims_silver(spark, root, month_mode), k),
                               keep=("salary_before_unemployment",))
 
 
-def above_average_provinces(spark: SparkSession, root: str) -> DataFrame:
+def above_average_provinces(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Provinces above the unweighted mean provincial success rate."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.above_average_provinces(claims_gold.claims_by_province(s)))
 
 
-def province_industry_cross(spark: SparkSession, root: str) -> DataFrame:
+def province_industry_cross(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Province x sector success, weeks and salary for groups of two or more."""
-    return decimals_as_double(reports.province_industry_cross(claims_silver(spark, root)))
+    return decimals_as_double(reports.province_industry_cross(claims_silver(spark, root, month_mode)))
 
 
-def provincial_overview(spark: SparkSession, root: str) -> DataFrame:
+def provincial_overview(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Provinces by success rate with claims and unrounded mean weeks."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.provincial_overview(claims_gold.claims_by_province(s)))
 
 
-def industry_overview(spark: SparkSession, root: str) -> DataFrame:
+def industry_overview(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Sectors by number of laid-off claimants, with rate and unrounded mean weeks."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.industry_overview(claims_gold.claims_by_industry(s)))
 
 
-def education_overview(spark: SparkSession, root: str) -> DataFrame:
+def education_overview(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Success by education, age group and gender for every group."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.education_overview(claims_gold.claims_by_demographics(s)))
 
 
-def employer_overview(spark: SparkSession, root: str) -> DataFrame:
+def employer_overview(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Success by previous-employer size band and sector, with partnership claims."""
-    s = claims_silver(spark, root)
+    s = claims_silver(spark, root, month_mode)
     return decimals_as_double(reports.employer_overview(claims_gold.claims_by_employer(s)))
 
 
@@ -237,14 +237,16 @@ def client_benefit_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def silver_claims_analysis(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_claims_analysis(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                           month_mode: str = "boundary") -> DataFrame:
     """The 41-column claim-level silver table."""
-    return claims_silver(spark, root, as_of=as_of)
+    return claims_silver(spark, root, month_mode, as_of)
 
 
-def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                                month_mode: str = "boundary") -> DataFrame:
     """The 22-column benefit-level silver table."""
-    return benefit_silver(spark, root, as_of=as_of)
+    return benefit_silver(spark, root, month_mode, as_of)
 
 
 # ---------------------------------------------------------------- layer builds
@@ -288,19 +290,19 @@ def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None =
 
 
 def claims_analytics_build(spark: SparkSession, root: str, out_root: str | None = None,
-                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                           as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build bronze, silver and gold for claims; return the stored stacked metrics."""
-    return pipelines.claims_pipeline(spark, root, _out(spark, out_root, "claims_analytics_build"), as_of)
+    return pipelines.claims_pipeline(spark, root, _out(spark, out_root, "claims_analytics_build"), as_of, month_mode)
 
 
 def benefit_analysis_build(spark: SparkSession, root: str, out_root: str | None = None,
-                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                           as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build bronze, silver and gold for benefits; return the stored stacked metrics."""
-    return pipelines.benefit_pipeline(spark, root, _out(spark, out_root, "benefit_analysis_build"), as_of)
+    return pipelines.benefit_pipeline(spark, root, _out(spark, out_root, "benefit_analysis_build"), as_of, month_mode)
 
 
 def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_root: str | None = None,
-                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Rebuild one layer (bronze, silver or gold) from the stored layer before it.
 
     Without a ``layer`` all three are rebuilt in turn, each from the stored
@@ -308,26 +310,26 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
     """
     out = _out(spark, out_root, "layer_refresh")
     if layer is not None:
-        return pipelines.refresh_layer(spark, root, out, layer, as_of)
+        return pipelines.refresh_layer(spark, root, out, layer, as_of, month_mode)
     for name in ("bronze", "silver", "gold"):
-        pipelines.refresh_layer(spark, root, out, name, as_of)
+        pipelines.refresh_layer(spark, root, out, name, as_of, month_mode)
     return pipelines.row_counts(spark, out, pipelines.ALL_TABLES)
 
 
 def data_quality_report(spark: SparkSession, root: str, out_root: str | None = None,
-                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build every layer, then run all declared checks over the stored tables."""
     out = _out(spark, out_root, "data_quality_report")
     pipelines.build_bronze(spark, root, out, as_of)
-    pipelines.build_silver(spark, out, as_of)
+    pipelines.build_silver(spark, out, as_of, month_mode)
     pipelines.build_gold(spark, out, as_of)
     return pipelines.stored_quality_report(spark, out)
 
 
 def full_refresh_run(spark: SparkSession, root: str, out_root: str | None = None,
-                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                     as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """One scheduled run: rebuild all layers, then check them."""
-    return pipelines.full_refresh(spark, root, _out(spark, out_root, "full_refresh_run"), as_of)
+    return pipelines.full_refresh(spark, root, _out(spark, out_root, "full_refresh_run"), as_of, month_mode)
 
 
 # ---------------------------------------------------------------- source audits
@@ -480,9 +482,9 @@ def municipality_rollup(spark: SparkSession, root: str) -> DataFrame:
     return analyses.municipality_rollup(_claims_once(spark, root))
 
 
-def regional_success_variance(spark: SparkSession, root: str) -> DataFrame:
+def regional_success_variance(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Spread, variance and weighted rate of the provincial success rates."""
-    return analyses.regional_success_variance(claims_gold.claims_by_province(claims_silver(spark, root)))
+    return analyses.regional_success_variance(claims_gold.claims_by_province(claims_silver(spark, root, month_mode)))
 
 
 def small_cell_suppression(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -556,11 +558,11 @@ def economic_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
     return analyses.economic_indicator_correlation(_claims_once(spark, root))
 
 
-def quality_flags_by_province(spark: SparkSession, root: str) -> DataFrame:
+def quality_flags_by_province(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Per province: silver claim rows carrying each quality flag."""
-    return claims_gold.quality_flags_by_province(claims_silver(spark, root))
+    return claims_gold.quality_flags_by_province(claims_silver(spark, root, month_mode))
 
 
-def program_effect_by_sector(spark: SparkSession, root: str) -> DataFrame:
+def program_effect_by_sector(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Per sector: participants against non-participants on success, weeks and cost."""
-    return claims_gold.program_effect_by_sector(claims_silver(spark, root))
+    return claims_gold.program_effect_by_sector(claims_silver(spark, root, month_mode))

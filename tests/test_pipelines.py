@@ -134,3 +134,13 @@ def test_empty_claims_give_empty_gold_and_equal_rates_give_no_above_average(spar
     by_province = claims_gold.claims_by_province(same)
     assert by_province.count() == 2
     assert reports.above_average_provinces(by_province).count() == 0
+
+
+def test_month_meaning_is_a_parameter(spark, sf0001):
+    weeks = {}
+    for mode in ("boundary", "elapsed", "days30", "days30_44"):
+        row = jobs.claims_by_program(spark, sf0001, month_mode=mode).agg(F.sum("avg_claim_duration_weeks")).first()
+        weeks[mode] = row[0]
+    # Whole elapsed months never exceed calendar-boundary months, so mean weeks cannot grow.
+    assert weeks["elapsed"] <= weeks["boundary"] and weeks["days30_44"] <= weeks["days30"]
+    assert len(set(weeks.values())) > 1
