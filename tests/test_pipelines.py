@@ -144,3 +144,23 @@ def test_month_meaning_is_a_parameter(spark, sf0001):
     # Whole elapsed months never exceed calendar-boundary months, so mean weeks cannot grow.
     assert weeks["elapsed"] <= weeks["boundary"] and weeks["days30_44"] <= weeks["days30"]
     assert len(set(weeks.values())) > 1
+
+
+def test_layer_tables_answer_sql(spark, sf0001):
+    """A dashboard query in plain Spark SQL over the stored gold table gives the report's rows."""
+    from returnflow.sources.views import register_views
+
+    out = _fresh_out()
+    jobs.full_refresh_run(spark, sf0001, out_root=out).collect()
+    names = register_views(spark, sf0001, out)
+    assert "gold_analytics" in names and "ww_claims" in names
+    sql = spark.sql("""
+        SELECT dimension_1 AS province, total_count AS total_ww_claims, successful_reintegrations,
+               success_rate_pct AS reintegration_success_rate
+        FROM gold_analytics WHERE analysis_type = 'provincial'
+    """)
+    report = jobs.provincial_success(spark, sf0001).select(
+        "province", "total_ww_claims", "successful_reintegrations", "reintegration_success_rate")
+    assert _rows(sql) == _rows(report)
+    assert spark.sql("SELECT count(*) FROM ww_claims").first()[0] == spark.read.parquet(
+        f"{sf0001}/ww_claims.parquet").count()
