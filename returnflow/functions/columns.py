@@ -281,18 +281,20 @@ def rate_pct(successes: Column, total: Column, digits: int = 2) -> Column:
     group.  Returns a decimal.
     """
     scale = 10 ** digits
-    numerator = successes.cast(T.LongType()) * (200 * scale) + total.cast(T.LongType())
-    q = _int_div(numerator, total.cast(T.LongType()) * 2)
-    value = q.cast(T.DecimalType(38, 0)) / F.lit(Decimal(scale))
+    whole = T.DecimalType(38, 0)
+    numerator = successes.cast(whole) * F.lit(Decimal(200 * scale)) + total.cast(whole)
+    q = _int_div(numerator, total.cast(whole) * F.lit(Decimal(2)))
+    value = q / F.lit(Decimal(scale))
     return F.when(total == 0, F.lit(Decimal(0))).otherwise(value).cast(T.DecimalType(20, digits))
 
 
 def _int_div(a: Column, b: Column) -> Column:
-    """Floor of a / b for non-negative longs, exactly: a - a % b is a multiple
-    of b, so the decimal quotient has no fraction to round.  NULL when b is 0."""
+    """Floor of a / b for non-negative whole decimals, exactly: a - a % b is a
+    multiple of b, so the quotient has no fraction to round.  NULL when b is 0.
+    Whole 38-digit decimals cannot overflow for any count Spark can hold."""
+    whole = T.DecimalType(38, 0)
     b_safe = F.when(b != 0, b)
-    exact = (a - a % b_safe).cast(T.DecimalType(38, 0)) / b_safe.cast(T.DecimalType(38, 0))
-    return exact.cast(T.LongType())
+    return ((a - a % b_safe) / b_safe).cast(whole)
 
 
 def mean2(c: Column) -> Column:
