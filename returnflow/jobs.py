@@ -38,6 +38,13 @@ from returnflow.sources.tables import read_source, read_table, write_table
 DEFAULT_AS_OF = datetime(2026, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
+def _instant(value: datetime | str) -> datetime:
+    """``as_of`` as a datetime; ISO text is accepted and read as UTC when it has no offset."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    return value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
+
+
 def default_out_root(spark: SparkSession) -> str:
     """Where jobs store their tables when no ``out_root`` is given."""
     return f"{shared_dir(spark)}/returnflow-tables"
@@ -48,6 +55,7 @@ def default_out_root(spark: SparkSession) -> str:
 def claims_silver(spark: SparkSession, root: str, month_mode: str = "boundary",
                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The claim-level silver table computed from the raw sources (not stored)."""
+    as_of = _instant(as_of)
     claims = bronze.bronze_ww_claims(read_source(spark, root, "ww_claims"), as_of)
     employers = bronze.bronze_employer_data(read_source(spark, root, "employer_data"), as_of)
     return silver.silver_claims_analysis(claims, employers, month_mode, as_of)
@@ -56,6 +64,7 @@ def claims_silver(spark: SparkSession, root: str, month_mode: str = "boundary",
 def benefit_silver(spark: SparkSession, root: str, month_mode: str = "boundary",
                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The benefit-level silver table computed from the raw sources (not stored)."""
+    as_of = _instant(as_of)
     clients = bronze.bronze_personal_client(read_source(spark, root, "personal_client_data"), as_of)
     benefits = bronze.bronze_benefit_data(read_source(spark, root, "benefit_data"), as_of)
     return silver.silver_demographics_benefit(clients, benefits, month_mode, as_of)
@@ -240,12 +249,14 @@ def client_benefit_join(spark: SparkSession, root: str) -> DataFrame:
 def silver_claims_analysis(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                            month_mode: str = "boundary") -> DataFrame:
     """The 41-column claim-level silver table."""
+    as_of = _instant(as_of)
     return claims_silver(spark, root, month_mode, as_of)
 
 
 def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                                 month_mode: str = "boundary") -> DataFrame:
     """The 22-column benefit-level silver table."""
+    as_of = _instant(as_of)
     return benefit_silver(spark, root, month_mode, as_of)
 
 
@@ -260,6 +271,7 @@ def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
 def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = None,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the client file as ``bronze_personal_client`` and return the stored table."""
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "bronze_client_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_personal_client"])
     return read_table(spark, out, "bronze_personal_client")
@@ -268,6 +280,7 @@ def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = No
 def bronze_benefit_load(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the benefit period file as ``bronze_benefit_data`` and return the stored table."""
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "bronze_benefit_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_benefit_data"])
     return read_table(spark, out, "bronze_benefit_data")
@@ -276,6 +289,7 @@ def bronze_benefit_load(spark: SparkSession, root: str, out_root: str | None = N
 def bronze_claims_load(spark: SparkSession, root: str, out_root: str | None = None,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the claims file as ``bronze_ww_claims`` and return the stored table."""
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "bronze_claims_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_ww_claims"])
     return read_table(spark, out, "bronze_ww_claims")
@@ -284,6 +298,7 @@ def bronze_claims_load(spark: SparkSession, root: str, out_root: str | None = No
 def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None = None,
                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the employer file as ``bronze_employer_data`` and return the stored table."""
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "bronze_employer_load")
     pipelines.build_bronze(spark, root, out, as_of, ["bronze_employer_data"])
     return read_table(spark, out, "bronze_employer_data")
@@ -292,12 +307,14 @@ def bronze_employer_load(spark: SparkSession, root: str, out_root: str | None =
 def claims_analytics_build(spark: SparkSession, root: str, out_root: str | None = None,
                            as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build bronze, silver and gold for claims; return the stored stacked metrics."""
+    as_of = _instant(as_of)
     return pipelines.claims_pipeline(spark, root, _out(spark, out_root, "claims_analytics_build"), as_of, month_mode)
 
 
 def benefit_analysis_build(spark: SparkSession, root: str, out_root: str | None = None,
                            as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build bronze, silver and gold for benefits; return the stored stacked metrics."""
+    as_of = _instant(as_of)
     return pipelines.benefit_pipeline(spark, root, _out(spark, out_root, "benefit_analysis_build"), as_of, month_mode)
 
 
@@ -308,6 +325,7 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
     Without a ``layer`` all three are rebuilt in turn, each from the stored
     tables of the one before; the result lists every rebuilt table.
     """
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "layer_refresh")
     if layer is not None:
         return pipelines.refresh_layer(spark, root, out, layer, as_of, month_mode)
@@ -319,6 +337,7 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
 def data_quality_report(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Build every layer, then run all declared checks over the stored tables."""
+    as_of = _instant(as_of)
     out = _out(spark, out_root, "data_quality_report")
     pipelines.build_bronze(spark, root, out, as_of)
     pipelines.build_silver(spark, out, as_of, month_mode)
@@ -329,6 +348,7 @@ def data_quality_report(spark: SparkSession, root: str, out_root: str | None = N
 def full_refresh_run(spark: SparkSession, root: str, out_root: str | None = None,
                      as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """One scheduled run: rebuild all layers, then check them."""
+    as_of = _instant(as_of)
     return pipelines.full_refresh(spark, root, _out(spark, out_root, "full_refresh_run"), as_of, month_mode)
 
 
@@ -397,6 +417,7 @@ def claim_change_merge(spark: SparkSession, root: str, out_root: str | None = No
 def claims_gold_after_changes(spark: SparkSession, root: str, out_root: str | None = None,
                               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The stacked claim metrics recomputed over the claims with the change feed applied."""
+    as_of = _instant(as_of)
     current = claim_change_merge(spark, root, out_root)
     out = f"{_out(spark, out_root, 'claims_gold_after_changes')}/current"
     employers = bronze.bronze_employer_data(read_source(spark, root, "employer_data"), as_of)
@@ -405,8 +426,11 @@ def claims_gold_after_changes(spark: SparkSession, root: str, out_root: str | No
     return read_table(spark, out, "gold_analytics")
 
 
-def late_change_audit(spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=1)) -> DataFrame:
-    """Per day of change: changes arriving later than ``allowed_delay`` and the longest delay."""
+def late_change_audit(spark: SparkSession, root: str, allowed_delay: timedelta | int = timedelta(days=1)) -> DataFrame:
+    """Per day of change: changes arriving later than ``allowed_delay`` (a duration, or seconds)
+    and the longest delay."""
+    if not isinstance(allowed_delay, timedelta):
+        allowed_delay = timedelta(seconds=allowed_delay)
     return changes.late_change_audit(read_source(spark, root, "ww_claim_changes"), allowed_delay)
 
 
