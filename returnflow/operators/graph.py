@@ -1,12 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label.  Pointer jumping halves path
-lengths, so long chains converge in about log(diameter) rounds rather than
-diameter rounds.  Each round is two joins and one aggregation on the node
-key, and its result is checkpointed to the shared checkpoint folder, which
-cuts the lineage (a lost executor recomputes one round, not all of them).
+Edge contraction: each round every node joins the neighbour with the smallest
+random rank (or stays, if its own is smaller), edges are renamed to the nodes
+their ends joined, and edges that became loops or copies go.  The graph shrinks
+by a constant factor a round, whatever its shape, and finished components drop
+out at once, so all rounds together cost little more than the first.  Each
+round is written to the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,36 +15,48 @@ from pyspark.sql import functions as F
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct edges in both directions, without self-loops or NULL ends."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    """Distinct edges, smaller end first, without self-loops or NULL ends."""
+    a, b = F.col(src), F.col(dst)
+    return (
+        edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+        .select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
+        .distinct()
     )
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component``: the smallest node of each node's component.
 
-    ``edges`` has ``src`` and ``dst``; it is treated as undirected.
+    ``edges`` has ``src`` and ``dst``; it is treated as undirected.  Nodes
+    without an edge to another node are not returned; an empty graph gives an
+    empty result.
     """
-    both = undirected_edges(edges).checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+    left = undirected_edges(edges).checkpoint()
+    joined: list[DataFrame] = []
+    while not left.isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(len(joined))).alias("rank"), F.col(c).alias("node"))
+        ends = left.select(F.col("src").alias("node"), rank("dst").alias("other")).unionByName(
+            left.select(F.col("dst").alias("node"), rank("src").alias("other"))
         )
-        smallest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parents = smallest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = smallest.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        into = (
+            ends.groupBy("node").agg(F.min("other").alias("other"))
+            .select("node", F.least(F.col("other"), rank("node"))["node"].alias("into"))
+            .checkpoint()
+        )
+        joined.append(into)
+        left = undirected_edges(
+            left.join(into.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(into.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst"),
+            "a", "b",
+        ).checkpoint()
+    if not joined:
+        return left.select(F.col("src").alias("node"), F.col("src").alias("component"))
+    # Rounds shrink, so following them from the last to the first touches each
+    # node about once.
+    roots = joined[-1]
+    for into in reversed(joined[:-1]):
+        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        roots = into.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+    roots = roots.checkpoint()
+    smallest = roots.groupBy("into").agg(F.min("node").alias("component"))
+    return roots.join(smallest, "into").select("node", "component")
