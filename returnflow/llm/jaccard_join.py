@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,62 +71,74 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, set digest, prefixes under the orders, first tokens."""
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(token_counts(docs, size))
+def prefix_length(n: int, percent: int) -> int:
+    """How many first tokens two linked sets of at least n tokens must share one of."""
+    return n + (-percent * n // 100) + 1
+
+
+def _often(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts[(found >> np.uint64(64 - CELLS_LOG2)).astype(np.int64)].astype(np.uint64)
+
+
+def _signatures(docs: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
+    """Per document: set size, set digest, rare-first prefix, first random tokens."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.uint64(64 - CELLS_LOG2)
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 rows = []
                 for found in shingle_sets(texts, size):
                     n = len(found)
                     if not n:
-                        rows.append((0, 0, 0, 0, [], [], []))
+                        rows.append((0, 0, 0, 0, [], []))
                         continue
-                    often = counts.value[(found >> shift).astype(np.int64)].astype(np.uint64)
-                    keep = n + (-percent * n // 100) + 1
+                    often = _often(found, counts.value)
                     rare = (np.minimum(often, np.uint64(2**32 - 1)) << np.uint64(32)) | (found & np.uint64(2**32 - 1))
-                    order = np.argsort(rare, kind="stable")[:keep]
+                    order = np.argsort(rare, kind="stable")[: prefix_length(n, percent)]
                     scrambled = mixed(found)
-                    classed = (np.log2(often + 1.0).astype(np.uint64) << np.uint64(58)) | (scrambled >> np.uint64(6))
-                    second = np.argpartition(classed, keep - 1)[:keep] if keep < n else slice(None)
                     rows.append((
                         n, int(found.sum(dtype=np.uint64).view(np.int64)), int(scrambled.sum(dtype=np.uint64).view(np.int64)),
-                        int(often.min()), found[order].view(np.int64), found[second].view(np.int64),
+                        int(often.min()), found[order].view(np.int64),
                         [int((mixed(found, k + 1) if k else scrambled).min().view(np.int64)) for k in range(ORDERS)],
                     ))
                 columns = list(zip(*rows))
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), *(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, longs) for c in columns[4:])],
-                    ["doc_id", "n", "sum_a", "sum_b", "rarest", "rare_first", "class_first", "firsts"],
+                    ["doc_id", "n", "sum_a", "sum_b", "rarest", "rare_first", "firsts"],
                 )
 
-    kind = ("doc_id long, n long, sum_a long, sum_b long, rarest long, rare_first array<long>, "
-            "class_first array<long>, firsts array<long>")
+    kind = "doc_id long, n long, sum_a long, sum_b long, rarest long, rare_first array<long>, firsts array<long>"
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kind), "shingle-signatures")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets overlap enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that pass the second order and overlap enough as sets."""
+
+    def second_prefix(found: np.ndarray) -> np.ndarray:
+        classed = (np.log2(_often(found, counts.value) + 1.0).astype(np.uint64) << np.uint64(58)) | (mixed(found) >> np.uint64(6))
+        keep = prefix_length(len(found), percent)
+        return found[np.argpartition(classed, keep - 1)[:keep]] if keep < len(found) else found
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
             for at, texts in slices(batch.column(1)):
-                found = pa.array([s.view(np.int64) for s in shingle_sets(texts, size)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), found], ["doc_id", "tokens"])
+                found = list(shingle_sets(texts, size))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(texts)), pa.array([second_prefix(s).view(np.int64) for s in found], longs),
+                     pa.array([s.view(np.int64) for s in found], longs)],
+                    ["doc_id", "first", "tokens"],
+                )
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     tokens = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, tokens array<long>"
+        sets, "doc_id long, first array<long>, tokens array<long>"
     )
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        pairs.join(tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-        .join(tokens.select(F.col("doc_id").alias("b"), F.col("tokens").alias("tokens_b")), "b")
+        pairs.join(tokens.toDF("a", "first_a", "tokens_a"), "a").join(tokens.toDF("b", "first_b", "tokens_b"), "b")
+        .where(F.arrays_overlap("first_a", "first_b"))
         .where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
@@ -141,17 +154,17 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     texts.  A null ``doc_id`` links with nothing and has a null component.
     Other columns are not read, and an empty table gives an empty result.
     """
-    signed = _signatures(docs, size, percent)
+    counts = docs.sparkSession.sparkContext.broadcast(token_counts(docs, size))
+    signed = _signatures(docs, counts, size, percent)
     digest = ["n", "sum_a", "sum_b"]
-    classes = signed.where("n > 0").groupBy(digest).agg(F.min("doc_id").alias("head"))
-    heads = stored(
-        signed.join(classes.select(F.col("head").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi").dropDuplicates(["doc_id", *digest]),
-        "shingle-classes",
-    )
+    classes = stored(signed.where("n > 0").groupBy(digest).agg(F.min("doc_id").alias("head")), "shingle-classes")
+    heads = classes.select(F.col("head").alias("doc_id"), *digest)
 
     # Bucket leaders: the class with the fewest rare tokens is the likeliest
     # original of a group of edited copies.
-    near = heads.select("doc_id", "n", "rarest", F.posexplode("firsts").alias("order", "token"))
+    near = signed.select("doc_id", *digest, "rarest", "firsts").join(heads, ["doc_id", *digest], "left_semi").select(
+        "doc_id", "n", "rarest", F.posexplode("firsts").alias("order", "token")
+    )
     leaders = near.groupBy("order", "token").agg(
         F.max(F.struct("rarest", (-F.col("doc_id")).alias("minus"), "n")).alias("top"), F.count("*").alias("members")
     ).where("members > 1").select("order", "token", (-F.col("top.minus")).alias("leader"), F.col("top.n").alias("leader_n"))
@@ -161,26 +174,27 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                & (100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")))
         .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
-    links = stored(_verified(stored(led, "leader-pairs"), docs, size, percent), "leader-links")
-    found = connected_components(links)
-
-    # Prefix join over the classes that are still apart.
-    spread = heads.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n", F.coalesce("component", "doc_id").alias("part"), F.posexplode("rare_first").alias("at", "token")
+    links = stored(_verified(stored(led, "leader-pairs"), docs, counts, size, percent), "leader-links")
+
+    # Prefix join over the classes that are still apart: first the tokens that
+    # occur in several components, then the rows that hold them.
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    parts = stored(heads.join(found, "doc_id", "left").select("doc_id", *digest, F.coalesce("component", "doc_id").alias("part")), "shingle-parts")
+    rare = signed.select("doc_id", *digest, "rare_first").join(parts, ["doc_id", *digest])
+    shared = rare.select("part", F.explode("rare_first").alias("token")).groupBy("token").agg(
+        F.min("part").alias("low"), F.max("part").alias("high")
+    ).where("low < high").select("token")
+    open_rows = stored(
+        rare.select("doc_id", "part", "n", F.posexplode("rare_first").alias("at", "token")).join(shared, "token", "left_semi"),
+        "open-prefixes",
     )
-    mixed_tokens = spread.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_rows = stored(spread.join(mixed_tokens.select("token"), "token", "left_semi"), "open-prefixes")
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    reach = 1 + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) - 1
-    first = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                   & (F.col("x.part") != F.col("y.part")) & (reach * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))))
-    pairs = first.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    second = heads.select("doc_id", "class_first")
-    pairs = (
-        pairs.join(second.toDF("a", "first_a"), "a").join(second.toDF("b", "first_b"), "b")
-        .where(F.arrays_overlap("first_a", "first_b")).select("a", "b").distinct()
-    )
-    links = links.unionByName(_verified(stored(pairs, "prefix-pairs"), docs, size, percent))
+    # If this is the pair's first common token, no more tokens than these follow.
+    most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+                   & (F.col("x.part") != F.col("y.part")) & (most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))))
+    pairs = stored(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "prefix-pairs")
+    links = links.unionByName(_verified(pairs, docs, counts, size, percent))
     final = connected_components(links).withColumnRenamed("node", "head")
     named = classes.join(final, "head", "left").select(*digest, F.coalesce("component", "head").alias("component"))
     return signed.select("doc_id", *digest).join(named, digest, "left").select(
