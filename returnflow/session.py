@@ -10,11 +10,10 @@ a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the library's plans: adaptive execution re-plans joins
 # from runtime sizes (broadcasting a side only when its measured size is under
@@ -99,11 +98,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique path under the shared folder for one run of a job."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared folder and return its scan.
+
+    Later steps read the table instead of repeating the work behind it, prune
+    its columns, and survive the loss of the executors that computed it.  Its
+    size estimate is that of its files; ``checkpoint()`` keeps the estimate of
+    the plan, which in a loop of joins grows without bound.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
