@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|br|>"
 
 
@@ -82,17 +84,22 @@ def ranked_branches(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = ["conv_id", "message_id"]
     nodes = messages.select(*key, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")).dropDuplicates(key)
     there = nodes.select("conv_id", F.col("message_id").alias("parent_id"))
-    above = nodes.join(there, ["conv_id", "parent_id"]).select(*key, F.col("parent_id").alias("to")).checkpoint()
+    above = stored(nodes.join(there, ["conv_id", "parent_id"]).select(*key, F.col("parent_id").alias("to")), "replies")
     parents = above.select("conv_id", F.col("to").alias("message_id")).distinct()
-    paths = nodes.join(parents, key, "left_anti").select("conv_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("up")).checkpoint()
+    paths = stored(
+        nodes.join(parents, key, "left_anti").select("conv_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("up")), "paths"
+    )
+    longest = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     reach = 1
-    while not above.isEmpty():
-        paths = paths.unionByName(
+    while reach < longest and not above.isEmpty():
+        paths = stored(paths.unionByName(
             paths.join(above, key).select("conv_id", "leaf", F.col("to").alias("message_id"), (F.col("up") + reach).alias("up"))
-        ).checkpoint()
+        ), "paths")
         further = above.select("conv_id", F.col("message_id").alias("to"), F.col("to").alias("next"))
-        above = above.join(further, ["conv_id", "to"]).select(*key, F.col("next").alias("to")).checkpoint()
+        above = stored(above.join(further, ["conv_id", "to"]).select(*key, F.col("next").alias("to")), "replies")
         reach *= 2
+    # Who still has an ancestor that far up replies into a circle.
+    paths = paths.join(above.select("conv_id", F.col("message_id").alias("leaf")), ["conv_id", "leaf"], "left_anti")
     sums = paths.join(nodes.select(*key, "score"), key).groupBy("conv_id", "leaf").agg(F.sum("score").alias("score"))
     best = Window.partitionBy("conv_id").orderBy(F.col("score").desc(), "leaf")
     return paths, sums.select("conv_id", "leaf", F.row_number().over(best).alias("rank"))

@@ -185,7 +185,7 @@ def fitted(docs: DataFrame, sample: int = SAMPLE) -> tuple[Trees, float]:
 
     drawn = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(propose, "place long, x array<double>, y double")
     rows = drawn.orderBy("place", "x").limit(sample).collect()
-    return calibrated(np.array([r["x"] for r in rows]).reshape(len(rows), -1), np.array([r["y"] for r in rows]))
+    return calibrated(np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows]))
 
 
 def personal_spans(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:

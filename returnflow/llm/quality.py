@@ -107,6 +107,8 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(r[3].as_py(), r[0].values.to_numpy(), r[1].values.to_numpy(), r[2].as_py()) for b in batches for r in zip(*b.columns)]
         rows.sort(key=lambda r: r[0])
+        if not rows:
+            return
         weights, bias = train([(b, s) for _, b, s, _ in rows], [r[3] for r in rows])
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
@@ -114,6 +116,8 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
         count, "buckets array<int>, shares array<float>, label int, place long"
     )
     model = counted.coalesce(1).mapInArrow(learn, "weights binary, bias double").first()
+    if model is None:
+        return np.zeros(1 << BUCKETS_LOG2, np.float32), 0.0
     return np.frombuffer(model["weights"], np.float32), model["bias"]
 
 

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
-from .tables import stored
+from ..session import stored, work_dir
 
 MAGIC = "WARC/1.1\r\n"
 GAP = "\r\n\r\n"
@@ -35,11 +34,12 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", "html", F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("bytes"))
-    groups = (
+    groups = stored(
         pages.select("page_id", F.sha2(body, 256).alias("same"), F.octet_length(body).alias("bytes"))
         .where((F.col("bytes") >= least_bytes) & F.col("page_id").isNotNull())
-        .groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1")
-    )
+        .groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1"),
+        "repeated-payloads",
+    ).select("same", "first")
     again = F.col("first").isNotNull() & (F.col("page_id") != F.col("first"))
     url = F.coalesce("url", F.lit(""))
     for sign in [chr(c) for c in range(33)]:
@@ -93,37 +93,41 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         body_at.alias("body_at"), _field("Content-Length").try_cast("long").alias("size"),
     ).join(parts, ["file", "part"]).select(
         "file", "place", (F.col("before") + F.col("within") - len(MAGIC)).alias("offset"), "length", "body_at", "size",
-    ).withColumn("next", F.col("offset") + F.col("body_at") + F.col("size") + len(GAP)).checkpoint()
+    ).withColumn("next", F.col("offset") + F.col("body_at") + F.col("size") + len(GAP))
+    links = stored(links, "warc-links")
 
     hops = links.where("size is not null and offset >= 0").select("file", "offset", "next")
-    reached = hops.where("offset = 0").select("file", "offset").checkpoint()
-    hops = hops.join(hops.select("file", F.col("offset").alias("next")), ["file", "next"], "left_semi").checkpoint()
+    reached = stored(hops.where("offset = 0").select("file", "offset"), "warc-reached")
+    hops = stored(hops.join(hops.select("file", F.col("offset").alias("next")), ["file", "next"], "left_semi"), "warc-hops")
     while not hops.isEmpty():
-        reached = reached.unionByName(reached.join(hops, ["file", "offset"]).select("file", F.col("next").alias("offset"))).checkpoint()
-        hops = hops.join(
-            hops.select("file", F.col("offset").alias("next"), F.col("next").alias("further")), ["file", "next"]
-        ).select("file", "offset", F.col("further").alias("next")).checkpoint()
+        reached = stored(
+            reached.unionByName(reached.join(hops, ["file", "offset"]).select("file", F.col("next").alias("offset"))), "warc-reached"
+        )
+        further = hops.select("file", F.col("offset").alias("next"), F.col("next").alias("further"))
+        hops = stored(hops.join(further, ["file", "next"]).select("file", "offset", F.col("further").alias("next")), "warc-hops")
 
     # Pieces between one record and the next belong to the former's payload.
     starts = reached.withColumn("record", F.lit(True))
     owner = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    owned = links.where("offset >= 0").join(starts, ["file", "offset"], "left").select(
-        "file", "place", "offset", F.last(F.when(F.col("record"), F.struct("offset", "body_at", "size")), ignorenulls=True).over(owner).alias("of")
-    )
-    whole = owned.join(pieces, ["file", "place"]).groupBy("file", F.col("of.offset").alias("offset")).agg(
-        F.first("of").alias("of"), F.min_by("header", owned["offset"]).alias("header"),
-        F.array_sort(F.collect_list(F.struct(owned["offset"].alias("at"), "value"))).alias("pieces"),
+    owned = stored(
+        links.where("offset >= 0").join(starts, ["file", "offset"], "left").select(
+            "file", "place", "offset", F.last(F.when(F.col("record"), F.struct("offset", "body_at", "size")), ignorenulls=True).over(owner).alias("of")
+        ).select("file", "place", F.col("offset").alias("at"), "of", F.count("*").over(Window.partitionBy("file", "of.offset")).alias("pieces")),
+        "warc-records",
     )
     magic = F.lit(MAGIC).cast("binary")
-    joined = F.when(F.size("pieces") == 1, F.concat(magic, F.col("pieces")[0]["value"])).otherwise(
-        F.aggregate("pieces", F.lit(b"").cast("binary"), lambda sofar, p: F.concat(sofar, magic, p["value"]))
+    found = owned.join(pieces, ["file", "place"])
+    simple = found.where("pieces = 1").select("file", "of", "header", F.concat(magic, "value").alias("bytes"))
+    parts = F.array_sort(F.collect_list(F.struct("at", "value")))
+    split = found.where("pieces > 1").groupBy("file", "of").agg(F.min_by("header", "at").alias("header"), parts.alias("parts")).select(
+        "file", "of", "header", F.aggregate("parts", F.lit(b"").cast("binary"), lambda sofar, p: F.concat(sofar, magic, p["value"])).alias("bytes")
     )
     known = lambda name: F.nullif(_field(name), F.lit(""))
-    return whole.where("offset is not null").select(
-        "file", "offset", known("WARC-Type").alias("type"), known("WARC-Record-ID").alias("record_id"),
+    return simple.unionByName(split).where("of is not null").select(
+        "file", F.col("of.offset").alias("offset"), known("WARC-Type").alias("type"), known("WARC-Record-ID").alias("record_id"),
         known("WARC-Refers-To").alias("refers_to"), known("WARC-Target-URI").alias("target_uri"),
         known("WARC-Payload-Digest").alias("digest"),
-        F.substring(joined, F.col("of.body_at") + 1, F.col("of.size")).alias("block"),
+        F.substring(F.col("bytes"), F.col("of.body_at") + 1, F.col("of.size")).alias("block"),
     )
 
 
