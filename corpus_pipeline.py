@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnflow.llm import exact_dedup, jaccard_join, mixing, packing, quality, queries
-from returnflow.llm.tables import stored
+from returnflow.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
