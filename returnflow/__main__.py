@@ -19,7 +19,7 @@ import sys
 from returnflow import jobs
 from returnflow.session import build_session
 
-HELPERS = {"claims_silver", "benefit_silver", "default_out_root"}
+HELPERS = {"claims_silver", "benefit_silver"}
 
 
 def available_jobs() -> dict:

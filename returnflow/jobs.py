@@ -31,7 +31,7 @@ from returnflow.plans import (
     reports,
     silver,
 )
-from returnflow.session import shared_dir
+from returnflow.session import work_dir
 from returnflow.sources import csv_lines
 from returnflow.sources.tables import read_source, read_table, write_table
 
@@ -45,11 +45,6 @@ def _instant(value: datetime | str) -> datetime:
     return value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
 
 
-def default_out_root(spark: SparkSession) -> str:
-    """Where jobs store their tables when no ``out_root`` is given."""
-    return f"{shared_dir(spark)}/returnflow-tables"
-
-
 # ---------------------------------------------------------------- shared inputs
 
 def claims_silver(spark: SparkSession, root: str, month_mode: str = "boundary",
@@ -263,9 +258,9 @@ def silver_demographics_benefit(spark: SparkSession, root: str, as_of: datetime
 # ---------------------------------------------------------------- layer builds
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
-    """``out_root`` when given, else the job's own folder under the default root,
-    so jobs run side by side never replace each other's tables."""
-    return out_root or f"{default_out_root(spark)}/{job}"
+    """``out_root`` when given, else a new folder for this run, so no run ever
+    replaces the tables that another one returned."""
+    return out_root or work_dir(spark, job)
 
 
 def bronze_client_load(spark: SparkSession, root: str, out_root: str | None = None,
@@ -326,6 +321,8 @@ def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_
     tables of the one before; the result lists every rebuilt table.
     """
     as_of = _instant(as_of)
+    if layer is not None and out_root is None:
+        raise ValueError("out_root must name the stored tables that the layer is rebuilt from")
     out = _out(spark, out_root, "layer_refresh")
     if layer is not None:
         return pipelines.refresh_layer(spark, root, out, layer, as_of, month_mode)
@@ -444,8 +441,8 @@ def client_profile_history(spark: SparkSession, root: str, out_root: str | None
 
 def benefit_profile_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each benefit period with the client profile valid on its start date."""
-    history = profiles.client_profile_history(read_source(spark, root, "client_profile_updates"))
-    return profiles.benefit_profile_as_of(read_source(spark, root, "benefit_data"), history)
+    versions = profiles.profile_versions(read_source(spark, root, "client_profile_updates"))
+    return profiles.benefit_profile_as_of(read_source(spark, root, "benefit_data"), versions)
 
 
 # ---------------------------------------------------------------- further analyses
@@ -530,8 +527,12 @@ def top_layoff_employers(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 def pseudonymized_claims_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Claims without direct identifiers.  The pseudonym key comes from
-    ``secret`` or the session setting ``returnflow.pseudonym.secret``."""
-    key = secret or spark.conf.get("returnflow.pseudonym.secret", "returnflow-default-pseudonym-key")
+    ``secret`` or the session setting ``returnflow.pseudonym.secret``; whoever
+    knows it can tell a citizen's number from its pseudonym, so there is no
+    default."""
+    key = secret or spark.conf.get("returnflow.pseudonym.secret", "")
+    if not key:
+        raise ValueError("a secret is needed to pseudonymize claims")
     return analyses.pseudonymized_claims_extract(_claims_once(spark, root), key)
 
 

@@ -33,7 +33,7 @@ def employer_mobility_clusters(claims: DataFrame) -> DataFrame:
 
 
 def employer_recommendations(history: DataFrame, open_claims: DataFrame, employers: DataFrame, k: int = 5,
-                             prior_weight: float = 2000.0) -> DataFrame:
+                             prior_weight: float = 200.0) -> DataFrame:
     """Suggest ``k`` employers for each open claim from past claimant moves.
 
     ``history`` holds claims whose claimant was hired (previous employer ->
@@ -41,7 +41,11 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     as the share of moves out of ``p`` that went to ``e``, smoothed toward
     ``e``'s share of all hires::
 
-        score(e | p) = (moves(p -> e) + prior_weight * share(e)) / (moves(p) + prior_weight)
+        score(e | p) = (moves(p -> e) + w * share(e)) / (moves(p) + w)
+
+    where ``w`` is ``prior_weight`` times the mean number of moves out of an
+    employer, so it means the same for any number of claims.  Nobody is
+    suggested the employer they left.
 
     so an employer with few recorded moves gets suggestions close to the
     overall most hiring employers, and one with many gets its own pattern.
@@ -50,11 +54,11 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     a strong pull toward overall popularity predicts best.
 
     The top ``k`` is exact without scoring every employer for every ``p``:
-    an employer never hired into from ``p`` scores ``prior_weight * share(e)
-    / (...)``, so only the ``k`` most hiring employers overall can compete
+    an employer never hired into from ``p`` scores ``w * share(e)
+    / (...)``, so only the ``k + 1`` most hiring employers overall can compete
     with the employers ``p``'s claimants actually moved to.  Candidates per
-    ``p`` are therefore its own moves plus that global top ``k`` (a bounded,
-    ``k``-element list attached as a scalar subquery, not a join).  Each
+    ``p`` are therefore its own moves plus that global top (a bounded
+    list attached as a scalar subquery, not a join).  Each
     claim then joins the ``k`` rows of its previous employer.
     """
     # Every input below derives from the per-pair move counts, computed once
@@ -65,22 +69,22 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     ).checkpoint(eager=True)
     hires = pair.groupBy("employer_name").agg(F.sum("moves").alias("hires"))
     total_hires = hires.select(F.sum("hires")).scalar()
-    popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k)
+    popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k + 1)
     popular_list = popular.select(
         F.collect_list(F.struct("employer_name", "hires")).alias("popular")
     ).scalar()
     per_prev = pair.groupBy("employer_before").agg(F.sum("moves").alias("moves_out"))
+    weight = F.lit(prior_weight) * per_prev.select(F.avg("moves_out")).scalar()
     own = pair.join(hires, "employer_name").select("employer_before", "employer_name", "moves", "hires")
     prior = per_prev.select(
         "employer_before", F.explode(popular_list).alias("p")
     ).select("employer_before", F.col("p.employer_name").alias("employer_name"), F.lit(0).cast("long").alias("moves"),
-             F.col("p.hires").alias("hires"))
+             F.col("p.hires").alias("hires")).where(F.col("employer_name") != F.col("employer_before"))
     cands = own.unionByName(prior).groupBy("employer_before", "employer_name").agg(
         F.max("moves").alias("moves"), F.max("hires").alias("hires"))
     scored = cands.join(per_prev, "employer_before").withColumn(
         "score",
-        (F.col("moves") + F.lit(prior_weight) * F.col("hires") / total_hires)
-        / (F.col("moves_out") + F.lit(prior_weight)),
+        (F.col("moves") + weight * F.col("hires") / total_hires) / (F.col("moves_out") + weight),
     )
     w = Window.partitionBy("employer_before").orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
     by_prev = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -90,8 +94,9 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     claims = claims.join(known, "employer_before", "left")
     from_prev = claims.where(F.col("_known")).join(by_prev, "employer_before").select(
         "claim_id", "rank", "employer_name", "score", "moves", F.lit("previous_employer").alias("basis"))
-    fallback = claims.where(F.col("_known").isNull()).select(
-        "claim_id", F.posexplode(popular_list).alias("pos", "p")
+    others = F.filter("popular", lambda e: ~e["employer_name"].eqNullSafe(F.col("employer_before")))
+    fallback = claims.where(F.col("_known").isNull()).withColumn("popular", popular_list).select(
+        "claim_id", F.posexplode(F.slice(others, 1, k)).alias("pos", "p")
     ).select(
         "claim_id", (F.col("pos") + 1).alias("rank"), F.col("p.employer_name").alias("employer_name"),
         (F.col("p.hires") / total_hires).alias("score"), F.col("p.hires").alias("moves"),

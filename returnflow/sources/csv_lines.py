@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 
 from returnflow.sources.tables import CLAIM_COLUMNS
 
-# Commas followed by an even number of quotes up to the end of the line
-# are outside quoted fields.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER = r"^-?[0-9]+$"
 DECIMAL_2 = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -37,6 +34,19 @@ def _clean(line: Column) -> Column:
     return F.regexp_replace(no_bom, "\r$", "")
 
 
+def _fields(text: Column) -> Column:
+    """The raw fields: ``text`` split at commas outside double quotes.
+
+    Between quote signs, every second stretch is inside a field.  Commas in the
+    others become line breaks, which a line cannot hold, and the line is split
+    at those, so the work is linear in its length.
+    """
+    stretches = F.transform(
+        F.split(text, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit("\n"))).otherwise(s)
+    )
+    return F.split(F.array_join(stretches, '"'), "\n", -1)
+
+
 def parse_claim_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse raw lines (``file_name``, ``line_number``, ``line``).
 
@@ -48,8 +58,7 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select(
         "file_name", "line_number", "line", text.alias("_text")
     ).where((F.col("line_number") != 1) & (F.col("_text") != ""))
-    raw_fields = F.split(F.col("_text"), FIELD_SPLIT, -1)
-    staged = staged.withColumn("_raw", raw_fields)
+    staged = staged.withColumn("_raw", _fields(F.col("_text")))
     fields = F.transform(
         F.col("_raw"),
         lambda f: F.when(f == "", F.lit(None))
@@ -59,12 +68,14 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("_f", fields)
 
+    quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
     problems = [
+        F.when(quotes % 2 == 1, F.lit("unclosed_quote")),
         F.when(F.size("_raw") != len(CLAIM_COLUMNS), F.concat(F.lit("field_count:"), F.size("_raw").cast("string"))),
     ]
     typed: list[Column] = []
     for i, (name, dtype) in enumerate(CLAIM_COLUMNS):
-        value = F.col("_f")[i]
+        value = F.get("_f", F.lit(i))
         if isinstance(dtype, T.IntegerType):
             ok = value.rlike(INTEGER) & value.try_cast(T.IntegerType()).isNotNull()
             parsed = value.try_cast(T.IntegerType())

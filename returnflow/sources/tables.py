@@ -97,38 +97,6 @@ def source_schema(name: str) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in SOURCE_COLUMNS[name]])
 
 
-# The column each source is spread on when its files give too few scan tasks:
-# its row key, so a later de-duplication or grouping on that key reuses the
-# partitioning instead of shuffling again.
-SPREAD_KEYS = {
-    "ww_claims": ["claim_id"],
-    "ww_claim_changes": ["claim_id"],
-    "benefit_data": ["client_id"],
-    "client_profile_updates": ["client_id"],
-    "personal_client_data": ["id"],
-    "ww_claims_csv": ["file_name", "line_number"],
-}
-
-
-def spread(df: DataFrame, key: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the
-    cluster runs tasks at once; otherwise leave it as it is.
-
-    A large delivery already scans as many tasks and needs no extra shuffle;
-    a small or unsplittable file (one row group) would otherwise run every
-    step before the first shuffle in a single task.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions that cannot report scan partitions keep the scan as it is.
-        return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism, *key)
-
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a source table with its declared column order and types.
 
@@ -138,10 +106,8 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     actual = {f.name: f.dataType for f in df.schema.fields}
     if all(actual.get(n) == t for n, t in SOURCE_COLUMNS[name]):
-        df = df.select([n for n, _ in SOURCE_COLUMNS[name]])
-    else:
-        df = df.select([df[n].cast(t).alias(n) for n, t in SOURCE_COLUMNS[name]])
-    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
+        return df.select([n for n, _ in SOURCE_COLUMNS[name]])
+    return df.select([df[n].cast(t).alias(n) for n, t in SOURCE_COLUMNS[name]])
 
 
 def table_path(out_root: str, name: str) -> str:

@@ -16,14 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from returnflow.functions.columns import utc_date
 from returnflow.operators.changes import DELETE, OTHER, op_kind
-from returnflow.operators.history import type2_versions
+from returnflow.operators.history import latest_per, type2_versions
 from returnflow.operators.shape import collapse_copies
 from returnflow.plans.profiles import HISTORY_COLUMNS, PROFILE_COLUMNS
 from returnflow.sources import csv_lines
 from returnflow.sources.tables import CLAIM_COLUMNS, source_schema
-from returnflow.streaming.upsert import BUCKET, upsert_latest
+from returnflow.streaming.batches import BASE, latest_rows, write_batch
 
 CLAIM_NAMES = [n for n, _ in CLAIM_COLUMNS]
+CHANGE_ORDER = ["changed_at", "change_id"]
+CHANGE_PAYLOAD = ["kind"] + [c for c in CLAIM_NAMES if c != "claim_id"]
+VERSION_KEY = ["client_id", "effective_date"]
+VERSION_ORDER = ["recorded_at", "update_id"]
 
 
 def _reader(spark: SparkSession, landing: str, schema_name: str, max_files: int):
@@ -48,7 +52,6 @@ def claim_change_stream(
     base_claims: DataFrame,
     table_path: str,
     checkpoint: str,
-    buckets: int = 64,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -58,19 +61,16 @@ def claim_change_stream(
     time, then change id) or the base row; a delete stays as a tombstone so
     that an older upsert arriving later cannot revive the claim.
     """
-    order = ["changed_at", "change_id"]
-    payload = ["kind"] + [c for c in CLAIM_NAMES if c != "claim_id"]
     base = collapse_copies(base_claims.select(CLAIM_NAMES), "claim_id").select(
         "claim_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
         F.lit("upsert").alias("kind"), *[c for c in CLAIM_NAMES if c != "claim_id"],
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            write_batch(base, table_path, BASE)
         changes = batch.withColumn("kind", op_kind(F.col("op"))).where(F.col("kind") != OTHER)
-        changes = changes.persist()
-        upsert_latest(spark, changes, table_path, ["claim_id"], "claim_id", order, payload, buckets,
-                      seed=base if batch_id == 0 else None)
-        changes.unpersist()
+        write_batch(latest_per(changes, ["claim_id"], CHANGE_ORDER, CHANGE_PAYLOAD), table_path, batch_id)
 
     stream = _reader(spark, landing, "ww_claim_changes", max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
@@ -78,7 +78,8 @@ def claim_change_stream(
 
 def current_claims_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current claims (deleted claims left out) from the table the stream maintains."""
-    return spark.read.parquet(table_path).where(F.col("kind") != DELETE).select(CLAIM_NAMES)
+    latest = latest_rows(spark, table_path, ["claim_id"], CHANGE_ORDER, CHANGE_PAYLOAD)
+    return latest.where(F.col("kind") != DELETE).select(CLAIM_NAMES)
 
 
 # ---------------------------------------------------------------- profile history
@@ -88,28 +89,19 @@ def client_profile_history_stream(
     landing: str,
     table_path: str,
     checkpoint: str,
-    buckets: int = 64,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain the type-2 client profile history from update files.
 
-    Versions are kept per client and effective date (the update recorded
-    last wins); after each batch the validity ranges of every client in a
-    touched bucket are recomputed, so an update recorded late splits the
-    version it falls into.
+    The table keeps each batch's updates, one per client and effective date
+    (the update recorded last wins).  Validity ranges follow from the versions
+    when the table is read, so an update recorded late splits the version it
+    falls into without rewriting it.
     """
-    order = ["recorded_at", "update_id"]
-    keys = ["client_id", "effective_date"]
-
-    def finalize(versions: DataFrame) -> DataFrame:
-        renamed = versions.withColumnRenamed("effective_date", "valid_from")
-        history = type2_versions(renamed, "client_id", "valid_from")
-        return history.withColumnRenamed("valid_from", "effective_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table_path, keys, "client_id", order, PROFILE_COLUMNS, buckets,
-                      finalize=finalize)
+        write_batch(latest_per(batch, VERSION_KEY, VERSION_ORDER, PROFILE_COLUMNS), table_path, batch_id)
 
     stream = _reader(spark, landing, "client_profile_updates", max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
@@ -117,7 +109,8 @@ def client_profile_history_stream(
 
 def profile_history_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The history rows of the table the profile stream maintains."""
-    return spark.read.parquet(table_path).withColumnRenamed("effective_date", "valid_from").select(HISTORY_COLUMNS)
+    versions = latest_rows(spark, table_path, VERSION_KEY, VERSION_ORDER, PROFILE_COLUMNS)
+    return type2_versions(versions.withColumnRenamed("effective_date", "valid_from"), "client_id", "valid_from").select(HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily change counts
@@ -195,7 +188,6 @@ def ingested_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 __all__ = [
-    "BUCKET",
     "claim_change_stream",
     "claim_events_daily_stream",
     "claims_csv_stream_ingest",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 import os
 
@@ -30,7 +32,7 @@ def test_approx_claimants_within_five_percent(spark, sf001):
 
 def test_weeks_quantiles_within_rank_error(spark, sf001):
     got = {r.province: r for r in jobs.weeks_quantiles_by_province(spark, sf001).collect()}
-    pdf = jobs.pseudonymized_claims_extract(spark, sf001).select(
+    pdf = jobs.pseudonymized_claims_extract(spark, sf001, "made-up secret").select(
         "province", "actual_claim_duration_weeks").toPandas().dropna(subset=["actual_claim_duration_weeks"])
     for province, group in pdf.groupby("province", dropna=False):
         values = sorted(group["actual_claim_duration_weeks"])
@@ -94,7 +96,7 @@ def test_recommendations_beat_popularity_on_held_out_moves(spark, sf001):
 
 
 def test_pseudonyms_are_stable_distinct_and_hide_the_number(spark, sf0001):
-    df = jobs.pseudonymized_claims_extract(spark, sf0001)
+    df = jobs.pseudonymized_claims_extract(spark, sf0001, "made-up secret")
     claims = collapse_copies(read_source(spark, sf0001, "ww_claims"), "claim_id").select("claim_id", "bsn")
     pairs = pd.DataFrame(df.join(claims, "claim_id").select("bsn", "claimant_key").collect(),
                          columns=["bsn", "claimant_key"])
@@ -124,3 +126,23 @@ def test_success_model_rerun_gives_the_same_probabilities(spark, sf0001):
     a = {r.claim_id: r.probability for r in first.collect()}
     b = {r.claim_id: r.probability for r in second.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_pseudonyms_need_a_secret(spark, sf0001):
+    with pytest.raises(ValueError):
+        jobs.pseudonymized_claims_extract(spark, sf0001)
+
+
+def test_nobody_is_suggested_the_employer_they_left(spark, sf0001):
+    claims = spark.read.parquet(f"{sf0001}/ww_claims.parquet").select("claim_id", "employer_before").distinct()
+    suggested = jobs.employer_recommendation(spark, sf0001).select("claim_id", "employer_name", "rank").collect()
+    left = {r.claim_id: r.employer_before for r in claims.collect()}
+    assert suggested and all(left[r.claim_id] != r.employer_name for r in suggested)
+    assert {r["rank"] for r in suggested} == {1, 2, 3, 4, 5}
+
+
+def test_a_second_run_keeps_the_first_result(spark, sf0001):
+    first = jobs.claim_change_merge(spark, sf0001)
+    rows = first.count()
+    jobs.claims_gold_after_changes(spark, sf0001)
+    assert first.count() == rows

@@ -51,6 +51,13 @@ def test_malformed_records_are_quarantined_with_reasons(spark):
     assert all(r.claim_id is None for r in out)
 
 
+def test_long_quoted_and_unclosed_fields(spark):
+    long = GOOD.replace('""head""', '""' * 50_000 + "," * 50_000)
+    out = _parse(spark, [HEADER, long, '"' + GOOD, GOOD.replace('"Acme BV"', '"Acme BV')])
+    assert [r.status for r in out] == ["valid", "quarantined", "quarantined"]
+    assert out[0].job_title == "Chef, " + '"' * 50_000 + "," * 50_000 and "unclosed_quote" in out[1].reason
+
+
 def test_every_line_is_accounted_for(spark, sf0001):
     from pyspark.sql import functions as F
 

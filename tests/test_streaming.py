@@ -1,34 +1,11 @@
-"""The keyed upsert behind the streaming jobs: latest wins, replays change nothing."""
+"""Streaming tables: latest row wins, and an interrupted batch changes nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
 import tempfile
 
-from returnflow.streaming.upsert import upsert_latest
-
-
-def _table(spark, path):
-    return sorted((r.k, r.t, r.v) for r in spark.read.parquet(path).collect())
-
-
-def test_upsert_is_latest_wins_and_idempotent(spark):
-    path = tempfile.mkdtemp(prefix="returnflow-upsert-") + "/table"
-    t = dt.datetime
-    seed = spark.createDataFrame([("a", None, "base-a"), ("b", None, "base-b")], "k string, t timestamp, v string")
-    first = spark.createDataFrame([("a", t(2024, 1, 2), "a2"), ("c", t(2024, 1, 1), "c1")], "k string, t timestamp, v string")
-    late = spark.createDataFrame([("a", t(2024, 1, 1), "a1-late"), ("b", t(2024, 3, 1), "b3")],
-                                 "k string, t timestamp, v string")
-    upsert_latest(spark, first, path, ["k"], "k", ["t"], ["v"], buckets=4, seed=seed)
-    after_first = _table(spark, path)
-    assert after_first == [("a", t(2024, 1, 2), "a2"), ("b", None, "base-b"), ("c", t(2024, 1, 1), "c1")]
-    upsert_latest(spark, first, path, ["k"], "k", ["t"], ["v"], buckets=4, seed=seed)  # the first batch replayed
-    assert _table(spark, path) == after_first
-    upsert_latest(spark, late, path, ["k"], "k", ["t"], ["v"], buckets=4)
-    expected = [("a", t(2024, 1, 2), "a2"), ("b", t(2024, 3, 1), "b3"), ("c", t(2024, 1, 1), "c1")]
-    assert _table(spark, path) == expected
-    upsert_latest(spark, late, path, ["k"], "k", ["t"], ["v"], buckets=4)  # a later batch replayed
-    assert _table(spark, path) == expected
+import pytest
 
 
 def _claim_row(claim_id, weeks, changed=None):
@@ -44,8 +21,9 @@ def _claim_row(claim_id, weeks, changed=None):
     }
 
 
-def test_change_stream_survives_a_crash_after_a_write(spark, monkeypatch):
-    """The sink fails right after writing a batch, before the batch is committed;
+@pytest.mark.parametrize("written", [0.5, 1.0])
+def test_change_stream_survives_a_crash_in_or_after_a_write(spark, monkeypatch, written):
+    """The sink fails with part or all of a batch written, before it is committed;
     the restarted job replays it and ends in the same table as the batch merge.
     All claims and changes are made up for the test."""
     import os
@@ -91,25 +69,24 @@ def test_change_stream_survives_a_crash_after_a_write(spark, monkeypatch):
         pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
-    real = streams.upsert_latest
-    calls = {"n": 0}
+    real = streams.write_batch
 
-    def crash_after_second_write(*args, **kwargs):
-        real(*args, **kwargs)
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("simulated crash after the write, before the commit")
+    def crash_in_second_batch(rows, table_path, batch_id):
+        if batch_id != 1:
+            return real(rows, table_path, batch_id)
+        real(rows.limit(int(rows.count() * written)), table_path, batch_id)
+        raise RuntimeError("simulated crash before the commit")
 
-    monkeypatch.setattr(streams, "upsert_latest", crash_after_second_write)
-    query = streams.claim_change_stream(spark, landing, base, table, ckpt, buckets=4, max_files_per_trigger=1)
+    monkeypatch.setattr(streams, "write_batch", crash_in_second_batch)
+    query = streams.claim_change_stream(spark, landing, base, table, ckpt, max_files_per_trigger=1)
     try:
         query.awaitTermination()
         crashed = False
     except StreamingQueryException:
         crashed = True
     assert crashed
-    monkeypatch.setattr(streams, "upsert_latest", real)
-    streams.claim_change_stream(spark, landing, base, table, ckpt, buckets=4, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.setattr(streams, "write_batch", real)
+    streams.claim_change_stream(spark, landing, base, table, ckpt, max_files_per_trigger=1).awaitTermination()
 
     changes = spark.createDataFrame(pa.Table.from_pylist(rows_all, schema=arrow_schema).to_pandas(),
                                     source_schema("ww_claim_changes"))
