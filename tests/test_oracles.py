@@ -17,12 +17,15 @@ from tests.compare import assert_same_rows, duckdb_rows
 # Streaming queries need delivered files and are checked beside their replays.
 NAMES = sorted(name for name in oracle_queries() if hasattr(jobs, name))
 
+# The made-up secret that the reference SQL hashes with.
+PARAMETERS = {"pseudonymized_claims_extract": {"secret": "returnflow-default-pseudonym-key"}}
+
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_dir, dataset, name):
     root = os.path.join(data_dir, dataset)
-    df = getattr(jobs, name)(spark, root)
+    df = getattr(jobs, name)(spark, root, **PARAMETERS.get(name, {}))
     rows = df.collect()
     cols, expected = duckdb_rows(root, oracle_queries()[name])
     assert_same_rows(df.columns, rows, cols, expected)
