@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from returnflow.operators.shape import collapse_copies, decimals_as_double
 from returnflow.plans import (
     analyses,
+    audit,
     benefit_gold,
     bronze,
     changes,
@@ -27,9 +28,11 @@ from returnflow.plans import (
     model,
     pipelines,
     profiles,
+    program_effect,
     quality,
     reports,
     silver,
+    spells,
 )
 from returnflow.session import work_dir
 from returnflow.sources import csv_lines
@@ -313,6 +316,14 @@ def benefit_analysis_build(spark: SparkSession, root: str, out_root: str | None
     return pipelines.benefit_pipeline(spark, root, _out(spark, out_root, "benefit_analysis_build"), as_of, month_mode)
 
 
+def gold_report_pack(spark: SparkSession, root: str, out_root: str | None = None, as_of: datetime = DEFAULT_AS_OF,
+                     database: str = "default") -> DataFrame:
+    """Build the stored claim metrics, then publish seven reports from them as named tables in ``database``."""
+    out = _out(spark, out_root, "gold_report_pack")
+    gold = pipelines.claims_pipeline(spark, root, out, _instant(as_of))
+    return reports.published_reports(gold, f"{out}/reports", database)
+
+
 def layer_refresh(spark: SparkSession, root: str, layer: str | None = None, out_root: str | None = None,
                   as_of: datetime = DEFAULT_AS_OF, month_mode: str = "boundary") -> DataFrame:
     """Rebuild one layer (bronze, silver or gold) from the stored layer before it.
@@ -423,6 +434,11 @@ def claims_gold_after_changes(spark: SparkSession, root: str, out_root: str | No
     return read_table(spark, out, "gold_analytics")
 
 
+def claim_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields each change altered, from which value to which."""
+    return audit.claim_audit_trail(read_source(spark, root, "ww_claims"), read_source(spark, root, "ww_claim_changes"))
+
+
 def late_change_audit(spark: SparkSession, root: str, allowed_delay: timedelta | int = timedelta(days=1)) -> DataFrame:
     """Per day of change: changes arriving later than ``allowed_delay`` (a duration, or seconds)
     and the longest delay."""
@@ -457,6 +473,16 @@ def benefit_duration_gap(spark: SparkSession, root: str) -> DataFrame:
     return analyses.benefit_duration_gap(read_source(spark, root, "benefit_data"))
 
 
+def client_benefit_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's continuous spells on benefit, with the gap before each return."""
+    return spells.client_benefit_spells(read_source(spark, root, "benefit_data"))
+
+
+def program_effect_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Program participants against comparable non-participants, with standard errors."""
+    return program_effect.program_effect_adjusted(_claims_once(spark, root))
+
+
 def duration_by_salary_bracket(spark: SparkSession, root: str) -> DataFrame:
     """Actual against entitled weeks per salary bracket, with the salary-weeks correlation."""
     return analyses.duration_by_salary_bracket(_claims_once(spark, root))
@@ -549,6 +575,18 @@ def claims_csv_ingest(spark: SparkSession, root: str, out_root: str | None = Non
     return read_table(spark, out, "claims_csv_claims")
 
 
+def claims_csv_to_gold(spark: SparkSession, root: str, out_root: str | None = None, as_of: datetime = DEFAULT_AS_OF,
+                       month_mode: str = "boundary") -> DataFrame:
+    """The claims build from delivered claim files: quarantine, bronze, silver and the stacked metrics."""
+    as_of = _instant(as_of)
+    out = _out(spark, out_root, "claims_csv_to_gold")
+    write_table(bronze.bronze_ww_claims(claims_csv_ingest(spark, root, out), as_of), out, "bronze_ww_claims")
+    pipelines.build_bronze(spark, root, out, as_of, ["bronze_employer_data"])
+    pipelines.build_silver(spark, out, as_of, month_mode, ["silver_claims_analysis"])
+    pipelines.build_gold(spark, out, as_of, ["gold_analytics"])
+    return read_table(spark, out, "gold_analytics")
+
+
 # ---------------------------------------------------------------- mobility, prediction, indicators
 
 def employer_mobility_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ report and a top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,16 +57,14 @@ def filter_known(df: DataFrame, column: str, unknown: str | None = UNKNOWN) -> D
     return df.where(c.isNotNull() & (c != unknown)) if unknown is not None else df.where(c.isNotNull())
 
 
-def overall_mean(df: DataFrame, metric: str) -> Column:
-    """The plain (unweighted) mean of ``metric`` over all rows, as a scalar
-    subquery usable in expressions over any DataFrame."""
-    return df.select(F.avg(metric)).scalar()
-
-
 def above_average(df: DataFrame, metric: str, gap: str = "gap") -> DataFrame:
-    """Rows whose ``metric`` is strictly above its plain mean, with the difference."""
-    mean = overall_mean(df, metric)
-    return df.where(F.col(metric) > mean).withColumn(gap, F.col(metric) - mean)
+    """Rows whose ``metric`` is strictly above its plain mean, with the difference.
+
+    For per-group results: the mean is a window over all of them, so what
+    computed them runs once.
+    """
+    mean = F.avg(metric).over(Window.partitionBy())
+    return df.withColumn(gap, F.col(metric) - mean).where(F.col(gap) > 0)
 
 
 def sort_report(df: DataFrame, *keys: Column) -> DataFrame:

@@ -9,6 +9,9 @@ decimal arithmetic digit for digit.
 
 from __future__ import annotations
 
+from returnflow.plans.audit import CLAIM_AUDIT_TRAIL
+from returnflow.plans.spells import CLIENT_BENEFIT_SPELLS
+
 # ---------------------------------------------------------------- SQL helpers
 
 
@@ -841,6 +844,11 @@ def oracle_queries() -> dict[str, str]:
         "pseudonymized_claims_extract": PSEUDONYMIZED_CLAIMS_EXTRACT,
         "economic_indicator_correlation": ECONOMIC_INDICATOR_CORRELATION,
         "full_refresh_run": FULL_REFRESH_RUN,
+        "client_benefit_spells": CLIENT_BENEFIT_SPELLS,
+        "claim_audit_trail": CLAIM_AUDIT_TRAIL,
+        "program_effect_adjusted": PROGRAM_EFFECT_ADJUSTED,
+        "claims_csv_to_gold": CLAIMS_CSV_TO_GOLD,
+        "gold_report_pack": GOLD_REPORT_PACK,
         # The streaming jobs end in the same tables as their batch jobs.
         "claim_change_stream": CLAIM_CHANGE_MERGE,
         "client_profile_history_stream": CLIENT_PROFILE_HISTORY,
@@ -1213,3 +1221,65 @@ SELECT indicator, count(x)::BIGINT AS province_months, corr(success_rate, x) AS
     corr(sc, xc) AS within_province_correlation
 FROM s GROUP BY indicator
 """
+
+CLAIMS_CSV_TO_GOLD = CLAIMS_ANALYTICS_BUILD.replace(
+    "WITH \nclaim_rows AS (",
+    "WITH delivered_claims AS (\n" + CLAIMS_CSV_INGEST.strip() + "\n),\nclaim_rows AS (",
+    1,
+).replace("FROM ww_claims c\n  LEFT JOIN employer_data p", "FROM delivered_claims c\n  LEFT JOIN employer_data p", 1)
+
+
+def _effect_sql() -> str:
+    values = {
+        "job_found": "CASE WHEN job_found_date IS NOT NULL THEN 1 ELSE 0 END",
+        "reintegration_success": "CASE WHEN job_found_date <= claim_end_date THEN 1 WHEN job_found_date > claim_end_date THEN 0 END",
+        "actual_claim_duration_weeks": _weeks("c"),
+        "total_benefit_amount": "c.benefit_duration_weeks * c.benefit_amount_weekly",
+    }
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS outcome, {_age_group('age')} AS a, {_norm('gender')} AS g, {_edu_code('education_level')} AS e, "
+        f"{_flag('reintegration_program', True)} AS f, ({value})::DOUBLE AS x FROM claims_once c"
+        for name, value in values.items()
+    )
+    return f"""
+WITH {_CLAIMS_ONCE},
+r AS (SELECT * FROM ({rows}) WHERE f IS NOT NULL),
+whole AS (
+  SELECT outcome, count(x) FILTER (WHERE f = 1) AS participants, count(x) FILTER (WHERE f = 0) AS non_participants,
+    avg(x) FILTER (WHERE f = 1) - avg(x) FILTER (WHERE f = 0) AS crude_difference
+  FROM r GROUP BY outcome
+),
+cells AS (
+  SELECT outcome, count(x) FILTER (WHERE f = 1) AS p, count(x) FILTER (WHERE f = 0) AS q,
+    avg(x) FILTER (WHERE f = 1) - avg(x) FILTER (WHERE f = 0) AS d,
+    var_samp(x) FILTER (WHERE f = 1) AS v, var_samp(x) FILTER (WHERE f = 0) AS w
+  FROM r GROUP BY outcome, a, g, e HAVING p >= 2 AND q >= 2
+),
+adjusted AS (
+  SELECT outcome, sum(p)::BIGINT AS compared, sum(p * d) / sum(p) AS adjusted_difference,
+    sqrt(sum(p * p * (v / p + w / q))) / sum(p) AS std_error
+  FROM cells GROUP BY outcome
+)
+SELECT outcome, participants, non_participants, crude_difference, compared, adjusted_difference, std_error
+FROM whole LEFT JOIN adjusted USING (outcome)
+"""
+
+
+PROGRAM_EFFECT_ADJUSTED = _effect_sql()
+
+
+def _pack_sql() -> str:
+    reports = {
+        "provincial_success": (PROVINCIAL_SUCCESS, "province, NULL, NULL, total_ww_claims, reintegration_success_rate, avg_weeks_on_benefits"),
+        "industry_recovery": (INDUSTRY_RECOVERY, "industry_sector, NULL, NULL, total_layoffs, reintegration_rate, avg_benefit_weeks"),
+        "education_impact": (EDUCATION_IMPACT, "age_group, gender, education_level, total_claimants, employment_success_rate, avg_benefit_weeks"),
+        "employer_impact": (EMPLOYER_IMPACT, "company_size_category, industry, NULL, total_layoffs, reintegration_success_rate, avg_benefit_weeks"),
+        "claim_reason_impact": (CLAIM_REASON_IMPACT, "unemployment_reason, NULL, NULL, total_claims, reintegration_success_rate, avg_benefit_weeks"),
+        "program_effectiveness": (PROGRAM_EFFECTIVENESS, "program_participation, NULL, NULL, total_claimants, employment_success_rate, avg_claim_duration_weeks"),
+        "above_average_provinces": (ABOVE_AVERAGE_PROVINCES, "province, NULL, NULL, total_claims, success_rate, avg_weeks_on_benefits"),
+    }
+    parts = " UNION ALL ".join(f"SELECT '{name}', {columns} FROM ({sql})" for name, (sql, columns) in reports.items())
+    return f"SELECT * FROM ({parts}) AS t(report, dimension_1, dimension_2, dimension_3, total_count, success_rate_pct, avg_weeks)"
+
+
+GOLD_REPORT_PACK = _pack_sql()

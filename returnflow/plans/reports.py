@@ -9,11 +9,17 @@ which is a top-k (each task keeps its k best rows before one merge).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from returnflow.functions.columns import flag_label, mean2, rate_pct, round_half_up
-from returnflow.operators.aggregates import min_group_size, overall_mean, top_k
+from returnflow.operators.aggregates import above_average, min_group_size, top_k
+from returnflow.operators.shape import decimals_as_double
+from returnflow.plans.claims_gold import GOLD_ANALYTICS_TYPES, claim_analyses
+from returnflow.sources.tables import table_path
 
 
 def provincial_success(by_province: DataFrame) -> DataFrame:
@@ -115,17 +121,12 @@ def top_benefit_claims(silver: DataFrame, k: int = 20) -> DataFrame:
 
 def above_average_provinces(by_province: DataFrame) -> DataFrame:
     """Provinces whose rounded rate is strictly above the plain mean of all
-    provincial rates (each province weighs the same).
-
-    The mean is a scalar subquery over the per-province rows, so no join of
-    any kind is needed.
-    """
-    mean_rate = overall_mean(by_province, "success_rate_pct")
-    return by_province.where(F.col("success_rate_pct") > mean_rate).select(
+    provincial rates (each province weighs the same)."""
+    return above_average(by_province, "success_rate_pct").select(
         "province",
         F.col("total_count").alias("total_claims"),
         F.col("success_rate_pct").alias("success_rate"),
-        round_half_up(F.col("success_rate_pct") - mean_rate, 1).alias("performance_vs_average"),
+        round_half_up(F.col("gap"), 1).alias("performance_vs_average"),
         round_half_up(F.col("avg_claim_duration_weeks"), 1).alias("avg_weeks_on_benefits"),
     ).orderBy(F.desc("performance_vs_average"), F.asc_nulls_last("province"))
 
@@ -190,10 +191,59 @@ def employer_overview(by_employer: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("success_rate_pct"), F.asc_nulls_last("company_size"), F.asc_nulls_last("industry"))
 
 
-def select_analysis(gold: DataFrame, analysis_type: str, min_count: int | None = None) -> DataFrame:
-    """One analysis of a stacked gold table, optionally with a minimum group size."""
-    out = gold.where(F.col("analysis_type") == analysis_type)
-    if min_count is not None:
-        count_col = "total_count" if "total_count" in gold.columns else "total_recipients"
-        out = out.where(F.col(count_col) >= min_count)
-    return out
+def select_analysis(gold: DataFrame, analysis_type: str) -> DataFrame:
+    """One analysis of the stored stacked claims table, as its report takes it.
+
+    Dimensions and metrics get their own names back.  Stored rates and means
+    have at most six decimal places, so a decimal holds them exactly again.
+    """
+    analysis = next(a for a in claim_analyses() if a.name == analysis_type)
+    dimensions = [F.col(f"dimension_{i + 1}").alias(key) for i, key in enumerate(analysis.keys)]
+    metrics = [
+        (F.col(stored).cast("decimal(30,6)") if GOLD_ANALYTICS_TYPES[stored] == T.DoubleType() else F.col(stored)).alias(name)
+        for stored, name in analysis.metrics.items()
+    ]
+    return gold.where(F.col("analysis_type") == analysis_type).select(*dimensions, *metrics)
+
+
+# Per report: its analysis, how it is made, and which of its columns hold the
+# three dimensions, the count, the rate and the weeks.
+PACK = {
+    "provincial_success": ("provincial", provincial_success, [
+        "province", None, None, "total_ww_claims", "reintegration_success_rate", "avg_weeks_on_benefits"]),
+    "industry_recovery": ("industry", industry_recovery, [
+        "industry_sector", None, None, "total_layoffs", "reintegration_rate", "avg_benefit_weeks"]),
+    "education_impact": ("demographics", education_impact, [
+        "age_group", "gender", "education_level", "total_claimants", "employment_success_rate", "avg_benefit_weeks"]),
+    "employer_impact": ("employer_characteristics", employer_impact, [
+        "company_size_category", "industry", None, "total_layoffs", "reintegration_success_rate", "avg_benefit_weeks"]),
+    "claim_reason_impact": ("claim_reasons", claim_reason_impact, [
+        "unemployment_reason", None, None, "total_claims", "reintegration_success_rate", "avg_benefit_weeks"]),
+    "program_effectiveness": ("reintegration_programs", program_effectiveness, [
+        "program_participation", None, None, "total_claimants", "employment_success_rate", "avg_claim_duration_weeks"]),
+    "above_average_provinces": ("provincial", above_average_provinces, [
+        "province", None, None, "total_claims", "success_rate", "avg_weeks_on_benefits"]),
+}
+PACK_COLUMNS = ["dimension_1", "dimension_2", "dimension_3", "total_count", "success_rate_pct", "avg_weeks"]
+
+
+def published_reports(gold: DataFrame, out_root: str, database: str = "default") -> DataFrame:
+    """Store each report of PACK as a named table and return all their rows.
+
+    Reports read ``gold`` alone.  Each table lies under ``out_root`` and takes
+    the place of an earlier one of its name in ``database``.
+    """
+    spark = gold.sparkSession
+    parts = []
+    for name, (analysis_type, report, columns) in PACK.items():
+        analysis = select_analysis(gold, analysis_type)
+        if report is employer_impact:
+            analysis = analysis.withColumnRenamed("total_count", "total_layoffs")
+        table = f"{database}.{name}"
+        decimals_as_double(report(analysis)).write.mode("overwrite").format("parquet").option(
+            "path", table_path(out_root, name)).saveAsTable(table)
+        parts.append(spark.table(table).select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c else F.lit(None).cast("string")).alias(to) for c, to in zip(columns, PACK_COLUMNS)],
+        ))
+    return reduce(DataFrame.unionByName, parts)
