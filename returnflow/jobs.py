@@ -617,8 +617,8 @@ def reintegration_success_model(spark: SparkSession, root: str, out_root: str |
 
 
 def economic_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Provincial success against claim-derived economic indicators."""
-    return analyses.economic_indicator_correlation(_claims_once(spark, root))
+    """Provincial job finding against output, inflation and vacancies."""
+    return analyses.economic_indicator_correlation(_claims_once(spark, root), read_source(spark, root, "economic_indicators"))
 
 
 def quality_flags_by_province(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:

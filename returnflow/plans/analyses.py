@@ -23,6 +23,7 @@ from returnflow.functions.columns import (
     salary_bracket,
     total_benefit_amount,
 )
+from returnflow.operators.shape import collapse_copies
 
 
 def _weeks() -> Column:
@@ -373,43 +374,39 @@ def pseudonymized_claims_extract(claims: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def economic_indicator_correlation(claims: DataFrame) -> DataFrame:
-    """Correlate provincial reintegration success with regional economic signals.
+def economic_indicator_correlation(claims: DataFrame, figures: DataFrame) -> DataFrame:
+    """Correlate provincial job finding with the province's economy that month.
 
-    The sources carry no external indicators, so the signals are derived from
-    the claims themselves per province and calendar month of claim start:
-    the claim inflow (a layoff indicator), the mean previous salary (a wage
-    level indicator, standing in for output) and the mean weekly benefit.
-    One row per indicator: the number of province-months and the Pearson
-    correlation of the month's success rate with the indicator, overall and
-    within provinces (each province's values centred on its own mean, so
-    differences between provinces do not drive the result).
+    Claims count in the month they start.  A province's output and vacancies
+    are the sums over its districts, its inflation their mean.  One row per
+    indicator: the province-months that have both, and the Pearson correlation
+    of the share of claims that led to a job with the indicator, overall and
+    within provinces (each centred on its own mean, so that differences
+    between provinces do not drive the result).
     """
-    cells = claims.where(F.col("claim_start_date").isNotNull()).groupBy(
+    outcomes = claims.where(F.col("claim_start_date").isNotNull()).groupBy(
         norm(F.col("province")).alias("province"), F.trunc("claim_start_date", "month").alias("month")
+    ).agg((F.count("job_found_date") / F.count(F.lit(1))).alias("success_rate"))
+    economy = collapse_copies(figures, "figure_id").groupBy(
+        norm(F.col("province")).alias("province"), F.trunc("period", "month").alias("month")
     ).agg(
-        F.count(F.lit(1)).alias("claims"),
-        (F.count_if(F.col("job_found_date").isNotNull()) / F.count(F.lit(1))).alias("success_rate"),
-        _dbl(F.avg("salary_before_unemployment")).alias("avg_salary"),
-        _dbl(F.avg("benefit_amount_weekly")).alias("avg_weekly_benefit"),
-    ).withColumn("claim_inflow", _dbl(F.col("claims")))
-    indicators = ["claim_inflow", "avg_salary", "avg_weekly_benefit"]
-    per_province = Window.partitionBy("province")
-    centred = cells.select(
-        "province",
-        (F.col("success_rate") - F.avg("success_rate").over(per_province)).alias("success_rate_c"),
-        "success_rate",
-        *indicators,
-        *[(F.col(i) - F.avg(i).over(per_province)).alias(f"{i}_c") for i in indicators],
-    )
-    stacked = centred.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("indicator"), F.col(i).alias("x"), F.col(f"{i}_c").alias("x_c"))
-            for i in indicators
-        ])).alias("s"), "success_rate", "success_rate_c",
-    )
-    return stacked.groupBy(F.col("s.indicator").alias("indicator")).agg(
-        F.count(F.col("s.x")).cast(T.LongType()).alias("province_months"),
-        F.corr("success_rate", "s.x").alias("correlation"),
-        F.corr("success_rate_c", "s.x_c").alias("within_province_correlation"),
+        _dbl(F.sum("regional_output")).alias("regional_output"),
+        _dbl(F.avg("inflation_pct")).alias("inflation_pct"),
+        _dbl(F.sum("job_vacancies")).alias("job_vacancies"),
+    )
+    cells = outcomes.join(economy, ["province", "month"]).select(
+        "province", "success_rate",
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("indicator"), F.col(i).alias("value"))
+            for i in ("regional_output", "inflation_pct", "job_vacancies")
+        ])),
+    ).where("value is not null")
+    own = Window.partitionBy("indicator", "province")
+    centred = cells.withColumns({
+        f"{c}_c": F.col(c) - F.avg(c).over(own) for c in ("success_rate", "value")
+    })
+    return centred.groupBy("indicator").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("province_months"),
+        F.corr("success_rate", "value").alias("correlation"),
+        F.corr("success_rate_c", "value_c").alias("within_province_correlation"),
     )

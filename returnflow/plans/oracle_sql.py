@@ -1199,27 +1199,29 @@ FROM k
 
 ECONOMIC_INDICATOR_CORRELATION = f"""
 WITH {_CLAIMS_ONCE},
-cells AS (
-  SELECT {_norm('province')} AS province, date_trunc('month', claim_start_date) AS month,
-    count(job_found_date) / count(*) AS success_rate, count(*)::DOUBLE AS claim_inflow,
-    avg(salary_before_unemployment)::DOUBLE AS avg_salary, avg(benefit_amount_weekly)::DOUBLE AS avg_weekly_benefit
+o AS (
+  SELECT {_norm('province')} AS province, date_trunc('month', claim_start_date)::DATE AS month,
+    count(job_found_date) / count(*) AS success_rate
   FROM claims_once WHERE claim_start_date IS NOT NULL GROUP BY 1, 2
 ),
-c AS (
-  SELECT *, success_rate - avg(success_rate) OVER (PARTITION BY province) AS sc,
-    claim_inflow - avg(claim_inflow) OVER (PARTITION BY province) AS claim_inflow_c,
-    avg_salary - avg(avg_salary) OVER (PARTITION BY province) AS avg_salary_c,
-    avg_weekly_benefit - avg(avg_weekly_benefit) OVER (PARTITION BY province) AS avg_weekly_benefit_c
-  FROM cells
+e AS (
+  SELECT {_norm('province')} AS province, date_trunc('month', period)::DATE AS month,
+    sum(regional_output)::DOUBLE AS regional_output, avg(inflation_pct)::DOUBLE AS inflation_pct,
+    sum(job_vacancies)::DOUBLE AS job_vacancies
+  FROM (SELECT DISTINCT * FROM economic_indicators) GROUP BY 1, 2
 ),
 s AS (
-  SELECT 'claim_inflow' AS indicator, claim_inflow AS x, claim_inflow_c AS xc, success_rate, sc FROM c
-  UNION ALL SELECT 'avg_salary', avg_salary, avg_salary_c, success_rate, sc FROM c
-  UNION ALL SELECT 'avg_weekly_benefit', avg_weekly_benefit, avg_weekly_benefit_c, success_rate, sc FROM c
+  SELECT province, success_rate, unnest(['regional_output', 'inflation_pct', 'job_vacancies']) AS indicator,
+    unnest([regional_output, inflation_pct, job_vacancies]) AS x
+  FROM o JOIN e USING (province, month)
+),
+c AS (
+  SELECT *, success_rate - avg(success_rate) OVER w AS sc, x - avg(x) OVER w AS xc FROM s WHERE x IS NOT NULL
+  WINDOW w AS (PARTITION BY indicator, province)
 )
-SELECT indicator, count(x)::BIGINT AS province_months, corr(success_rate, x) AS correlation,
+SELECT indicator, count(*)::BIGINT AS province_months, corr(success_rate, x) AS correlation,
     corr(sc, xc) AS within_province_correlation
-FROM s GROUP BY indicator
+FROM c GROUP BY indicator
 """
 
 CLAIMS_CSV_TO_GOLD = CLAIMS_ANALYTICS_BUILD.replace(

@@ -84,6 +84,15 @@ SOURCE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
         ("years_experience", T.IntegerType()),
         ("last_employer", T.StringType()),
     ],
+    "economic_indicators": [
+        ("figure_id", T.LongType()),
+        ("province", T.StringType()),
+        ("municipality", T.StringType()),
+        ("period", T.DateType()),
+        ("regional_output", T.DecimalType(12, 2)),
+        ("inflation_pct", T.DecimalType(5, 2)),
+        ("job_vacancies", T.IntegerType()),
+    ],
     "ww_claims_csv": [
         ("file_name", T.StringType()),
         ("line_number", T.LongType()),
