@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut the documents into token pieces and pack them."""
-    return queries.packed_pieces(packing.token_pieces(docs))
+    """Cut the documents into token pieces and pack them, token ids included."""
+    return packing.packed_tokens(packing.token_pieces(docs))
 
 
 STAGES = [

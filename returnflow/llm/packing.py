@@ -160,3 +160,14 @@ def packed(pieces: DataFrame, size: int = SEQUENCE, nearly_full: float = 0.99) -
     return sequences.withColumn("sequence_id", F.monotonically_increasing_id()).select(
         "sequence_id", F.explode("items").alias("item")
     ).select("item.piece", "sequence_id", "item.offset")
+
+
+def packed_tokens(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
+    """The rows of ``pieces``, all columns unchanged, with their place as ``packed`` gives it.
+
+    Only lengths go through the packing, so tasks hold no ids.  A key of its own
+    leads each piece back to its ids, also where documents repeat.
+    """
+    keyed = stored(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "token-pieces")
+    places = packed(keyed.select("piece_key", "length"), size).select("piece.piece_key", "sequence_id", "offset")
+    return keyed.join(places, "piece_key").drop("piece_key")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact_dedup, jaccard_join, mixing, neighbours, packing, personal_data, quality, warc
-from ..session import stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,15 +69,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as token pieces, packed into sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, root, "documents"))
-    return packed_pieces(pieces)
+    """All documents as token pieces, packed into sequences of 2048 tokens.
 
-
-def packed_pieces(pieces: DataFrame) -> DataFrame:
-    """Where each piece lies, with a checksum of its ids in place of them."""
-    summed = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces")
-    return packing.packed(summed).select("piece.*", "sequence_id", "offset")
+    Shows where each piece lies, with a checksum of its ids in place of them.
+    """
+    pieces = packing.packed_tokens(packing.token_pieces(_table(spark, root, "documents")))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

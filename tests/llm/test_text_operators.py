@@ -154,6 +154,21 @@ def test_packing_places_every_token_once(spark, docs):
     assert sum(n for s in sequences.values() for _, n in s) == total and len(sequences) <= -(-total // 64) + 2
 
 
+def test_packed_sequences_hold_the_token_ids(spark, docs):
+    import corpus_pipeline
+
+    twice = docs.unionByName(docs)
+    pieces = packing.token_pieces(docs).collect()
+    got = corpus_pipeline.pack_sequences(spark, twice, "").collect()
+    assert sorted((r.doc_id, r.piece, bytes(r.ids)) for r in got) == sorted((r.doc_id, r.piece, bytes(r.ids)) for r in pieces * 2)
+    sequences = defaultdict(list)
+    for r in got:
+        assert len(r.ids) == 4 * r.length
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in map(sorted, sequences.values()):
+        assert [p[0] for p in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+
+
 def test_personal_data_patterns_and_context():
     text = "a@b.co, 10.0.0.256 10.0.0.25, 4111 1111 1111 1112, +1 (234) 555-6789 x@y"
     spans = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.pattern_spans(text)]
