@@ -128,5 +128,6 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, all columns unchanged."""
-    gone = exact_copies(docs, table_bytes).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["copy_id"]), "left_anti")
+    gone = exact_copies(docs, table_bytes).where("not kept").select(F.col("doc_id").alias("copy_id"), "text_sha256").distinct()
+    text_sha256 = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["copy_id"]) & (text_sha256 == gone["text_sha256"]), "left_anti")

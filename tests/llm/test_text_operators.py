@@ -84,6 +84,12 @@ def test_exact_copies_with_spilling(spark, docs, empty):
     assert exact_dedup.exact_copies(empty).count() == 0
 
 
+def test_exact_copies_take_no_other_text_along(spark):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, "c"), (2, "d"), (3, "d"), (2, "e")]
+    kept = exact_dedup.without_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", None), ("d", 3), ("e", 2)]
+
+
 def test_mix_reaches_targets_and_repeats(spark, empty):
     frame = spark.createDataFrame([(i, "w " * (i % 7), "en", (None, "a", "b", "c")[i % 4], 0) for i in range(2_000)], DOCS)
     weights = mixing.cycled_weights(frame)
