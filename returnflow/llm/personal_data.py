@@ -3,9 +3,10 @@
 Four patterns find e-mail addresses, IPv4 addresses, payment card numbers and
 phone numbers in their usual form; these spans are always kept.  High-recall
 generators also propose spans that only resemble them, which may overlap.
-Gradient-boosted trees judge those by format and context, having learned from
-the candidates of a bounded sample which of them the patterns confirm, and a
-threshold calibrated on held-out candidates selects the redactions to add.
+Gradient-boosted trees judge those by format and context, and a threshold
+calibrated on held-out candidates selects the redactions to add.  They learn
+from a bounded sample of candidates: those that the patterns confirm, the same
+data rewritten in looser forms where they stand, and all that is neither.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
         (m.start(), kind, m.end())
         for kind, (name, loose) in enumerate(LOOSE)
         if digits or name == "email"
-        if name != "email" or "@" in text or "at" in text and "dot" in text
+        if name != "email" or "@" in text or "at]" in text or "at)" in text
         for m in loose.finditer(text)
     ]
 
@@ -101,6 +102,66 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     )]
 
 
+def loosened(kind: int, own: str, pick: int) -> str:
+    """A pattern's match in a form that no pattern fits, one of several by ``pick``.
+
+    Empty if only a bare run of digits would be left, which any number could be.
+    """
+    if KINDS[kind] == "email":
+        at, dot = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."))[pick % 4]
+        local, domain = own.split("@")
+        return local + at + domain.replace(".", dot)
+    if KINDS[kind] == "ip":
+        return own.replace(".", (" . ", ". ")[pick % 2])
+    groups = re.findall(r"[0-9]+", own)
+    if KINDS[kind] == "card":
+        digits = "".join(groups)
+        return "._/"[pick % 3].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if len(groups) < 3:
+        return ""
+    if pick % 3 == 0 or len("".join(groups[1:])) < 8:
+        return ("", "00")[pick % 2] + own[1:]
+    area, *rest = groups[1:]
+    return (f"({area}) " + "-".join(rest), "-".join(groups[1:]), " ".join(groups[1:]), ".".join(groups[1:]))[pick // 3 % 4]
+
+
+def form(text: str, span: tuple[int, int, int]) -> str:
+    """How a candidate is written, whatever its letters and digits.
+
+    Empty for one cut out of a longer word or number.
+    """
+    start, kind, end = span
+    if text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum():
+        return ""
+    own = text[start:end]
+    return f"{kind} " + (re.sub(r"[A-Za-z0-9._%+-]+", "a", own)[:6] if KINDS[kind] == "email" else re.sub(r"[0-9]", "0", own))
+
+
+def examples(text: str, doc: int) -> list[tuple[int, list[float], float, str]]:
+    """(place in a random order, description, 1 if personal data, form) to learn from.
+
+    Only what is not confirmed as it stands has a form.
+    """
+    known = pattern_spans(text)
+    confirmed = set(known)
+    rows = [
+        (hash((doc, *span)), describe(text, span), float(span in confirmed), "" if span in confirmed else form(text, span))
+        for span in candidates(text)
+    ]
+    for start, kind, end in known:
+        place = hash((doc, start, kind, end, 1))
+        own = loosened(kind, text[start:end], place)
+        before, after = text[max(start - 40, 0) : start], text[end : end + 40]
+        near, span = before + own + after, (len(before), kind, len(before) + len(own))
+        found = candidates(near) if own else []
+        if span in found:
+            rows += [
+                (hash((place, *c)), describe(near, c), float(c == span), form(near, c) if c == span else "")
+                for c in found if c[0] < span[2] and span[0] < c[2]
+            ]
+    return rows
+
+
 class Trees:
     """Gradient-boosted regression trees on the logistic loss, in numpy."""
 
@@ -170,21 +231,25 @@ def calibrated(x: np.ndarray, y: np.ndarray) -> tuple[Trees, float]:
 
 
 def fitted(docs: DataFrame, sample: int = SAMPLE) -> tuple[Trees, float]:
-    """Learn from the candidates of a bounded sample of at most ``sample``."""
+    """Learn from a bounded sample of at most ``sample`` examples.
+
+    Candidates that no pattern confirms but that are written like rewritten
+    personal data may be just that, so they do not count as negative examples.
+    """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                known = set(pattern_spans(text))
-                rows += [(hash((doc, *span)), describe(text, span), float(span in known)) for span in candidates(text)]
+                rows += examples(text.as_py() or "", doc)
             if rows:
                 rows = sorted(rows)[:sample]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["place", "x", "y"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["place", "x", "y", "form"])
 
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(propose, "place long, x array<double>, y double")
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(propose, "place long, x array<double>, y double, form string")
     rows = drawn.orderBy("place", "x").limit(sample).collect()
+    loose = {r["form"] for r in rows if r["y"] and r["form"]}
+    rows = [r for r in rows if r["y"] or r["form"] not in loose]
     return calibrated(np.array([r["x"] for r in rows]), np.array([r["y"] for r in rows]))
 
 

@@ -181,6 +181,19 @@ def test_personal_data_patterns_and_context():
     assert spans == [("email", "a@b.co"), ("ip", "10.0.0.25"), ("phone", "+1 (234) 555-6789")]
 
 
+def test_personal_data_in_loose_forms_is_found(spark):
+    rng = np.random.default_rng(8)
+    number = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    rows = [(i, f"write to user{i}@mail{i % 7}.example.org or call +1 ({number(3)}) 555-{number(4)} about {number(16)} of 2024-05-{number(2)}") for i in range(400)]
+    loose = ["(212) 555-0187", "212-555-0143", "jane.roe [at] mail [dot] example [dot] org", "j.roe(at)example.org"]
+    rows += [(1_000 + i, f"please ask {own} about order {number(16)} today") for i, own in enumerate(loose * 5)]
+    texts = dict(rows)
+    added = defaultdict(list)
+    for r in personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        added[r.doc_id] += [texts[r.doc_id][s.start : s.end] for s in r.spans if not s.base]
+    assert {i: found for i, found in added.items() if found} == {1_000 + i: [own] for i, own in enumerate(loose * 5)}
+
+
 def test_personal_data_covers_null_and_empty(spark, docs, empty):
     assert {r.doc_id: r.spans for r in personal_data.personal_spans(docs).collect()} == {r[0]: [] for r in ROWS}
     assert personal_data.personal_spans(empty).count() == 0
