@@ -16,13 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import numbered, stored
 
 TABLE_BYTES = 64 << 20
-_KIND = "text string, keep_id long, copies long, spilled boolean"
+_KIND = "text string, keep_id long, keep_row long, copies long, spilled boolean"
 
 
 def _tables(table_bytes: int, spill: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -33,16 +33,16 @@ def _tables(table_bytes: int, spill: bool) -> Callable[[Iterator[pa.RecordBatch]
     """
 
     def rows(found: list[tuple], spilled: bool) -> pa.RecordBatch:
-        texts, ids, copies = zip(*found)
+        texts, ids, places, copies = zip(*found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(texts, pa.string()), pa.array(ids, pa.int64()), pa.array(copies, pa.int64()), pa.array([spilled] * len(found))],
-            ["text", "keep_id", "copies", "spilled"],
+            [pa.array(texts, pa.string()), *(pa.array(c, pa.int64()) for c in (ids, places, copies)), pa.array([spilled] * len(found))],
+            ["text", "keep_id", "keep_row", "copies", "spilled"],
         )
 
     def emit(table: dict) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
-        for text, (keep, copies) in table.items():
-            block.append((text, keep, copies))
+        for text, (keep, row, copies) in table.items():
+            block.append((text, keep, row, copies))
             size += len(text)
             if size > 4 << 20 or len(block) == 10_000:
                 yield rows(block, False)
@@ -51,19 +51,22 @@ def _tables(table_bytes: int, spill: bool) -> Callable[[Iterator[pa.RecordBatch]
             yield rows(block, False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: dict[str, tuple[int | None, int]] = {}
+        table: dict[str, tuple[int | None, int, int]] = {}
         held = 0
         for batch in batches:
             late = []
-            for text, keep, copies in zip(*(c.to_pylist() for c in batch.columns)):
+            for text, keep, row, copies in zip(*(c.to_pylist() for c in batch.columns)):
                 seen = table.get(text)
                 if seen:
-                    best = keep if seen[0] is None else seen[0] if keep is None else max(keep, seen[0])
-                    table[text] = (best, seen[1] + copies)
+                    if keep == seen[0]:
+                        row = min(row, seen[1])
+                    elif keep is None or seen[0] is not None and seen[0] > keep:
+                        keep, row = seen[:2]
+                    table[text] = (keep, row, seen[2] + copies)
                 elif spill and table and held + len(text) > table_bytes:
-                    late.append((text, keep, copies))
+                    late.append((text, keep, row, copies))
                 else:
-                    table[text] = (keep, copies)
+                    table[text] = (keep, row, copies)
                     held += len(text) + 100
             if late:
                 yield rows(late, True)
@@ -75,13 +78,17 @@ def _tables(table_bytes: int, spill: bool) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """``text_sha256``, ``keep_id``, ``group_size``: one row per distinct text.
+def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES, row: Column | None = None) -> DataFrame:
+    """``text_sha256``, ``keep_id``, ``keep_row``, ``group_size``: one row per distinct text.
 
     Null texts count as empty.  ``keep_id`` is the largest ``doc_id`` of the
-    text's rows, null if none has one.
+    text's rows, null if none has one.  ``keep_row`` is the smallest ``row``, a
+    number of each row, among those that have this ``doc_id``.
     """
-    records = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
+    records = docs.select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("keep_id"),
+        (F.lit(0) if row is None else row).cast("long").alias("keep_row"), F.lit(1).cast("long").alias("copies"),
+    )
     records = records.mapInArrow(_tables(table_bytes // 8, spill=False), _KIND).drop("spilled")
     done: list[DataFrame] = []
     level = 0
@@ -89,13 +96,13 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
         dealt = records.repartition(F.xxhash64("text", F.lit(level))).mapInArrow(_tables(table_bytes, spill=True), _KIND)
         level_rows = stored(
             dealt.select(
-                F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"), "keep_id", F.col("copies").alias("group_size"),
+                F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"), "keep_id", "keep_row", F.col("copies").alias("group_size"),
                 "spilled", F.when(F.col("spilled"), F.col("text")).alias("text"),
             ),
             "copy-groups",
         )
-        done.append(level_rows.where("not spilled").select("text_sha256", "keep_id", "group_size"))
-        records = level_rows.where("spilled").select("text", "keep_id", F.col("group_size").alias("copies"))
+        done.append(level_rows.where("not spilled").select("text_sha256", "keep_id", "keep_row", "group_size"))
+        records = level_rows.where("spilled").select("text", "keep_id", "keep_row", F.col("group_size").alias("copies"))
         if records.isEmpty():
             break
         level += 1
@@ -127,7 +134,11 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The rows of ``docs`` that ``exact_copies`` keeps, all columns unchanged."""
-    gone = exact_copies(docs, table_bytes).where("not kept").select(F.col("doc_id").alias("copy_id"), "text_sha256").distinct()
-    text_sha256 = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["copy_id"]) & (text_sha256 == gone["text_sha256"]), "left_anti")
+    """One row of ``docs`` for each distinct text, all columns unchanged.
+
+    The row with the largest ``doc_id`` stays, one without only if none has any;
+    of rows that repeat it, the first.  Null texts count as empty.
+    """
+    rows = numbered(docs)
+    kept = copy_groups(rows.select("place", "row.doc_id", "row.text"), table_bytes, F.col("place")).select(F.col("keep_row").alias("place"))
+    return rows.join(kept, "place", "left_semi").select("row.*")

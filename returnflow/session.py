@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit the library's plans: adaptive execution re-plans joins
 # from runtime sizes (broadcasting a side only when its measured size is under
@@ -113,3 +114,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``row``, a struct of all columns, and ``place``, a number that no other row has.
+
+    The rows are stored with their numbers, so every step sees the same ones.
+    """
+    return stored(df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.monotonically_increasing_id().alias("place")), "numbered-rows")

@@ -90,6 +90,14 @@ def test_exact_copies_take_no_other_text_along(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", None), ("d", 3), ("e", 2)]
 
 
+def test_one_row_stays_of_each_text(spark):
+    rows = [(1, "a", "x"), (2, "b", "x"), (3, "b", "y"), (None, "c", "x"), (None, "b", "z"), (4, None, "x"), (4, "", "x")]
+    frame = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").repartition(3)
+    for table_bytes in (exact_dedup.TABLE_BYTES, 100):
+        kept = exact_dedup.without_exact_copies(frame, table_bytes).collect()
+        assert sorted((r.text or "", r.doc_id, r.source) for r in kept) == [("", 4, "x"), ("a", 1, "x"), ("b", 3, "y"), ("c", None, "x")]
+
+
 def test_mix_reaches_targets_and_repeats(spark, empty):
     frame = spark.createDataFrame([(i, "w " * (i % 7), "en", (None, "a", "b", "c")[i % 4], 0) for i in range(2_000)], DOCS)
     weights = mixing.cycled_weights(frame)
