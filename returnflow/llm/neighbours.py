@@ -6,7 +6,8 @@ neighbour at a typical distance the projections are normally distributed around
 the query's, so each bucket's chance to hold it is a product of interval
 probabilities.  A query visits buckets from the likeliest on, its own and
 perturbed ones, until the chances add up to the wanted success; the tables'
-candidates are merged and ranked by exact cosine.
+candidates are merged and ranked by exact cosine.  A query whose neighbours turn
+out to be farther away than is typical is searched again with its own distance.
 
 The number of directions follows the number of vectors, so buckets keep their
 size as data grow, and buckets that are larger anyway are searched in blocks.
@@ -109,39 +110,42 @@ def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _searched(vectors: DataFrame, queries: DataFrame, k: int, functions: int, near: float) -> DataFrame:
-    """``query_id``, ``vec_id``, ``score``: each visited block's k nearest."""
+def _dealt(rows: DataFrame, functions: int, is_query: bool) -> DataFrame:
+    """The buckets that each vector lies in, or that each query visits.
+
+    Queries have a third column, the cosine of the neighbours to look for.
+    """
     tables = TABLES if functions else 1
     each = 1 - (1 - SUCCESS) ** (1 / tables)
-    placed = "table int, bucket long, is_query boolean, id long, embedding array<double>"
-
-    def deal(is_query: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (part for b in batches for part in pa.Table.from_batches([b]).to_batches(500) if len(part)):
-                unit = _unit(batch.column(1))[1]
-                for table in range(tables):
-                    lines, shift = directions(unit.shape[1], functions, table)
-                    at = unit @ lines
-                    if is_query:
-                        visits = [probes(x, shift, near, each) for x in at]
-                        found = [bucket_number(np.array(v, np.int64).reshape(len(v), functions)) for v in visits]
-                        rows = np.repeat(np.arange(len(at)), [len(f) for f in found])
-                        buckets = np.concatenate(found)
-                    else:
-                        rows, buckets = np.arange(len(at)), bucket_number(np.floor((at + shift) / WIDTH))
-                    n, take = len(rows), pa.array(rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, table, np.int32)), pa.array(buckets), pa.array(np.full(n, is_query)), batch.column(0).take(take), batch.column(1).take(take)],
-                        ["table", "bucket", "is_query", "id", "embedding"],
-                    )
-
-        return run
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in pa.Table.from_batches([b]).to_batches(500) if len(part)):
+            unit = _unit(batch.column(1))[1]
+            for table in range(tables):
+                lines, shift = directions(unit.shape[1], functions, table)
+                at = unit @ lines
+                if is_query:
+                    visits = [probes(x, shift, near, each) for x, near in zip(at, batch.column(2).to_pylist())]
+                    found = [bucket_number(np.array(v, np.int64).reshape(len(v), functions)) for v in visits]
+                    places = np.repeat(np.arange(len(at)), [len(f) for f in found])
+                    buckets = np.concatenate(found)
+                else:
+                    places, buckets = np.arange(len(at)), bucket_number(np.floor((at + shift) / WIDTH))
+                n, take = len(places), pa.array(places)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, table, np.int32)), pa.array(buckets), pa.array(np.full(n, is_query)), batch.column(0).take(take), batch.column(1).take(take)],
+                    ["table", "bucket", "is_query", "id", "embedding"],
+                )
+
+    return rows.mapInArrow(run, "table int, bucket long, is_query boolean, id long, embedding array<double>")
+
+
+def _searched(dealt: DataFrame, queries: DataFrame, k: int, functions: int) -> DataFrame:
+    """``query_id``, ``vec_id``, ``score``: each visited block's k nearest."""
     key = ["table", "bucket"]
-    dealt = stored(vectors.mapInArrow(deal(False), placed), "hashed-vectors")
     blocks = dealt.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     there = dealt.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    asked = queries.mapInArrow(deal(True), placed).join(blocks, key).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = _dealt(queries, functions, True).join(blocks, key).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     key = [*key, "block"]
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,12 +202,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     asked = stored(usable(queries).dropDuplicates(["vec_id"]), "usable-queries")
     rows = vectors.count()
     functions = math.ceil(math.log(rows / BLOCK_ROWS, 3)) if rows > BLOCK_ROWS else 0
-    found = _searched(vectors, asked, k, functions, typical_cosine(vectors, k) if functions else 0.0)
+    near = typical_cosine(vectors, k) if functions else 0.0
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = lambda found: found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    dealt = stored(_dealt(vectors, functions, False), "hashed-vectors")
+    found = _searched(dealt, asked.withColumn("near", F.lit(near)), k, functions)
     if functions:
-        found = stored(found.distinct(), "neighbour-candidates")
-        full = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+        found = stored(ranked(found), "neighbour-candidates").drop("rank")
+        last = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("near"))
+        full = last.where(F.col("found") >= k)
+        # The true neighbours are at least as near as the ones found.
+        far = stored(asked.join(full.where(F.col("near") < near), "vec_id").select(*asked.columns, F.greatest("near", F.lit(0.0)).alias("near")), "far-queries")
         short = stored(asked.join(full, "vec_id", "left_anti"), "short-queries")
+        if not far.isEmpty():
+            found = found.unionByName(_searched(dealt, far, k, functions))
         if not short.isEmpty():
-            found = found.unionByName(_searched(vectors, short, k, 0, 0.0)).distinct()
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            found = found.unionByName(_searched(_dealt(vectors, 0, False), short.withColumn("near", F.lit(0.0)), k, 0))
+    return ranked(found).select("query_id", "rank", "vec_id", "score")

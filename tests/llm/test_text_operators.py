@@ -229,6 +229,23 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(few, few).count() == 6
 
 
+def test_isolated_vectors_among_copies_keep_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    vectors = np.concatenate([centres[np.arange(18_000) % 40] + 1e-3 * rng.normal(size=(18_000, 16)), rng.normal(size=(2_000, 16))])
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(frame, frame.where("vec_id >= 18000 and vec_id % 10 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    right = 0
+    for query, got in found.items():
+        cosines = unit @ unit[query]
+        cosines[query] = -2
+        right += len(got & set(np.argsort(-cosines)[:5].tolist()))
+    assert len(found) == 200 and right >= 0.95 * 5 * len(found), right
+
+
 def test_quality_scores_on_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
