@@ -83,7 +83,8 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     """Train on at most ``sample`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1; other labels and nulls are
-    left out.  One task trains, on whole texts; the model has a fixed size.
+    left out.  Many tasks count features, one trains on the drawn documents'
+    counts; the model has a fixed size.
     Without any labelled document every score is 0.5.
     """
     drawn = labels.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
@@ -115,7 +116,7 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     counted = docs.join(drawn, "doc_id").select("text", "label", F.xxhash64("doc_id", "text").alias("place")).mapInArrow(
         count, "buckets array<int>, shares array<float>, label int, place long"
     )
-    model = counted.coalesce(1).mapInArrow(learn, "weights binary, bias double").first()
+    model = counted.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
     if model is None:
         return np.zeros(1 << BUCKETS_LOG2, np.float32), 0.0
     return np.frombuffer(model["weights"], np.float32), model["bias"]

@@ -257,3 +257,17 @@ def test_quality_without_labels_or_texts(spark, docs, empty):
     labels = spark.createDataFrame([(1, None)], "doc_id long, label int")
     assert {r.score for r in quality.quality_scores(docs, labels).collect()} == {0.5}
     assert quality.good_documents(docs, labels).count() == len(ROWS) and quality.quality_scores(empty, labels).count() == 0
+
+
+def test_quality_training_reads_documents_in_parallel(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def noted(batches):
+        from pyspark import TaskContext
+
+        open(os.path.join(folder, str(TaskContext.get().taskAttemptId())), "w").close()
+        yield from batches
+
+    texts = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('text ', id) AS text").mapInArrow(noted, "doc_id long, text string")
+    quality.fitted(texts, spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS label"))
+    assert len(os.listdir(folder)) == 4
