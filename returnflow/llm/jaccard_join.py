@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .shingles import mixed, shingle_sets, slices, window_hashes, word_hashes
-from ..session import stored
+from ..session import numbered, stored
 
 CELLS_LOG2 = 20
 PARTS = 64
@@ -204,12 +204,14 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def one_per_component(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without the near copies of a kept document.
+    """One row of ``docs`` for each component, all columns unchanged.
 
-    Of each component the smallest ``doc_id`` stays.  Rows without a
-    ``doc_id`` stay, and all columns are returned unchanged.
+    The row with the smallest ``doc_id`` stays, one without only if none has
+    any; of rows that repeat it, the first.  Texts without words all stay.
     """
-    gone = linked_components(docs, size, percent).where("doc_id != component_id").select(
-        F.col("doc_id").alias("copy_id")
-    ).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["copy_id"], "left_anti")
+    rows = numbered(docs)
+    parts = linked_components(rows.select(F.col("place").alias("doc_id"), "row.text"), size, percent)
+    parts = parts.select(F.col("doc_id").alias("place"), F.col("component_id").alias("part"))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "place")
+    kept = parts.join(rows.select("place", "row.doc_id"), "place").groupBy("part").agg(F.min(order).alias("least")).select("least.place")
+    return rows.join(kept, "place", "left_semi").select("row.*")

@@ -122,6 +122,20 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     return np.frombuffer(model["weights"], np.float32), model["bias"]
 
 
+def _scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The probability of label 1 for each text."""
+    out = []
+    for _, some in slices(texts, 1 << 20):
+        total, n = np.zeros(len(some)), np.zeros(len(some))
+        for buckets, first, end in features(some):
+            upto = np.append(0, np.cumsum(weights[buckets], dtype=np.float64))
+            full = end > first
+            total[full] += upto[end[full]] - upto[first[full]]
+            n += end - first
+        out.append(1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + bias, -50, 50))))
+    return np.concatenate(out) if out else np.zeros(0)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row.
 
@@ -133,15 +147,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in slices(batch.column(1), 1 << 20):
-                total, n = np.zeros(len(texts)), np.zeros(len(texts))
-                for buckets, first, end in features(texts):
-                    upto = np.append(0, np.cumsum(model.value[buckets], dtype=np.float64))
-                    some = end > first
-                    total[some] += upto[end[some]] - upto[first[some]]
-                    n += end - first
-                scores = 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + bias, -50, 50)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), model.value, bias))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, docs.select("doc_id").schema.add("score", "double"))
 
@@ -149,8 +155,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """The rows of ``docs`` that score at least ``least``, all columns unchanged.
 
-    Of rows that repeat a ``doc_id``, all go if one scores below.  Rows without
-    a ``doc_id`` stay.
+    Each row is judged by its own text, whatever its ``doc_id``.
     """
-    poor = quality_scores(docs, labels, sample).where(F.col("score") < least).select(F.col("doc_id").alias("poor_id")).distinct()
-    return docs.join(poor, docs["doc_id"] == poor["poor_id"], "left_anti")
+    weights, bias = fitted(docs, labels, sample)
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), model.value, bias) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

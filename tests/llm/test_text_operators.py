@@ -271,3 +271,15 @@ def test_quality_training_reads_documents_in_parallel(spark, tmp_path):
     texts = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('text ', id) AS text").mapInArrow(noted, "doc_id long, text string")
     quality.fitted(texts, spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS label"))
     assert len(os.listdir(folder)) == 4
+
+
+def test_rows_without_or_with_equal_ids_are_judged_by_their_own_text(spark):
+    good, poor = "a calm and clear line about rivers", "buy buy buy cheap cheap pills"
+    rows = [(i, f"{poor if i % 2 else good} {i}") for i in range(60)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, label int")
+    odd = [(None, poor), (None, good), (100, poor), (100, good)]
+    kept = quality.good_documents(spark.createDataFrame(rows + odd, "doc_id long, text string"), labels).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([r for r in rows if r[0] % 2 == 0] + [(0, good), (100, good)])
+    near = [(None, BASE), (None, BASE + " more"), (7, BASE + " other"), (7, "x y z"), (None, "x y z"), (None, "alone")]
+    kept = jaccard_join.one_per_component(spark.createDataFrame(near, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone"), (7, BASE + " other"), (7, "x y z")]
