@@ -114,7 +114,10 @@ def formatted_conversations(messages: DataFrame, branches: int = 1) -> DataFrame
     and ``loss_mask``, whose (start, end) count code points of ``formatted``.
     Of messages that repeat an id one is used.  Messages that reply to each
     other in a circle belong to no branch.  Null roles and texts are empty.
+    Messages without a ``conv_id`` form one conversation.
     """
+    # Equal as a struct's field, nulls match in every join below.
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))
     paths, ranks = ranked_branches(messages)
     key = ["conv_id", "message_id"]
     chosen = paths.join(ranks.where(F.col("rank") <= branches), ["conv_id", "leaf"])
@@ -127,7 +130,7 @@ def formatted_conversations(messages: DataFrame, branches: int = 1) -> DataFrame
         rows = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in found]
         return pd.DataFrame({"formatted": [r[0] for r in rows], "loss_mask": [[{"start": a, "end": b} for a, b in r[1]] for r in rows]})
 
-    return turns.select("conv_id", "leaf", "rank", template(F.sort_array("turns")).alias("out")).select("conv_id", "leaf", "rank", "out.*")
+    return turns.select("conv_id", "leaf", "rank", template(F.sort_array("turns")).alias("out")).select("conv_id.conv_id", "leaf", "rank", "out.*")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -148,6 +151,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 rows.append((conv, len(turns), hashlib.sha256(told.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return formatted.select("conv_id", "formatted", "loss_mask").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
+    # As strings, since pandas turns whole numbers with nulls into rounded ones.
+    return formatted.select(F.col("conv_id").cast("string"), "formatted", "loss_mask").mapInPandas(
+        read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    ).withColumn("conv_id", F.col("conv_id").cast("long"))

@@ -138,6 +138,14 @@ def test_reply_trees_pick_the_best_branch_and_read_back(spark):
     assert conversations.read_turns(got[1, 2].formatted)[-1] == ("assistant", "low")
 
 
+def test_turns_without_a_conversation_id_form_one_conversation(spark):
+    big = 2**53 + 1
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (big, 0, "user", "x")], "conv_id long, turn int, role string, text string")
+    formatted = conversations.formatted_conversations(conversations.linear_replies(turns))
+    assert {r.conv_id: conversations.read_turns(r.formatted) for r in formatted.collect()} == {None: [("user", "hi"), ("assistant", "yes")], big: [("user", "x")]}
+    assert {r.conv_id: r.n_turns for r in conversations.conversation_digests(formatted).collect()} == {None: 2, big: 1}
+
+
 def test_archives_round_trip_payloads_that_hold_records(spark, tmp_path):
     inner = "x" * 90 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\nWARC/1.1\r\né"
     rows = [(1, "http://a b\r\n", inner), (2, None, inner), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "u", "WARC/1.1\r\n")]
