@@ -9,8 +9,6 @@ than a first-level task did, however the lengths are distributed.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,50 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .tokens import default_vocabulary, token_ids
 
 SEQUENCE = 2048
 FAN_IN = 8
 END_OF_TEXT = 0
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TASK_PIECES = 50_000
 
 
-_coders: dict[str, object] = {}
-
-
-def coder(ranks_file: str):
-    """The byte-level BPE tokenizer of a rank file, loaded once per process."""
-    if ranks_file not in _coders:
-        import tiktoken
-
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _coders[ranks_file] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _coders[ranks_file]
-
-
-def encoded(text: str, ranks_file: str) -> bytes:
-    """The token ids of a text as little-endian 32-bit numbers."""
-    return coder(ranks_file).encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-
-
 def cuts(tokens: int, longest: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces; only the first may be shorter."""
     first = tokens % longest or longest
     return [(0, min(first, tokens))] + [(at, longest) for at in range(first, tokens, longest)]
 
 
-def token_pieces(docs: DataFrame, ranks_file: str | None = None, longest: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str | None = None, longest: int = SEQUENCE) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece.
 
     A document is its text's token ids and one end-of-text id; null counts as
-    empty.  ``ids`` holds them as little-endian 32-bit numbers.  ``ranks_file``
-    is a byte-level BPE rank file that every executor can open; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
-    Strings that look like special tokens are ordinary text.
+    empty.  ``ids`` holds them as unsigned little-endian 32-bit numbers.
+    ``vocabulary`` is that of ``tokens.token_ids``; every executor must be able
+    to open it.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
+    vocabulary = vocabulary or default_vocabulary()
     names = ["doc_id", "piece", "start", "length", "ids"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
@@ -71,7 +48,7 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, longest: int =
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoded(text.as_py() or "", ranks_file) + end
+                ids = token_ids(text.as_py() or "", vocabulary).tobytes() + end
                 for piece, (start, length) in enumerate(cuts(len(ids) // 4, longest)):
                     rows.append((doc, piece, start, length, ids[4 * start : 4 * (start + length)]))
                 held += len(ids)

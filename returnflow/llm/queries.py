@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, jaccard_join, mixing, neighbours, packing, personal_data, quality, warc
+from . import exact_dedup, jaccard_join, mixing, neighbours, online_packing, packing, personal_data, quality, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,8 +73,17 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Shows where each piece lies, with a checksum of its ids in place of them.
     """
-    pieces = packing.packed_tokens(packing.token_pieces(_table(spark, root, "documents")))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(_table(spark, root, "documents"))
+    return packing.packed_tokens(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def streamed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens as they stream by.
+
+    Shows where each piece lies, with a checksum of its ids in place of them.
+    """
+    pieces = online_packing.packed_online(_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
