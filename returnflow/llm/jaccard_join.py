@@ -4,9 +4,15 @@ Two documents link when their sets of word shingles overlap by at least
 ``percent`` percent of the union.  Sorting every set by one global token order
 shows that linked sets share a token among the first few of each (the prefix).
 One order still lets many unrelated pairs through, so candidates must pass
-several orders: rare tokens first, rare classes first with random ranks inside
-them, and plain random ranks.  The orders' filters are intersected, and only
-pairs that pass them all are verified on their whole sets.
+several:
+
+* rare tokens first: pairs come from tokens that two prefixes share;
+* hashed ranks: how many tokens each document has in 64 sections of this order
+  bounds the overlap, and these counts are small enough to be joined to all pairs;
+* rare classes first, and plain random ranks: the prefixes under both must share
+  a token, too.
+
+Only pairs that pass every order are verified on their whole sets.
 
 No group of copies is expanded into pairs:
 
@@ -27,16 +33,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from .bloom import reduced
 from .shingles import mixed, shingle_sets, slices, window_hashes, word_hashes
 from ..session import numbered, stored
 
 CELLS_LOG2 = 20
 PARTS = 64
 ORDERS = 4
+SECTIONS_LOG2 = 6
 
 
 def token_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -81,7 +89,7 @@ def _often(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
-    """Per document: set size, set digest, rare-first prefix, first random tokens."""
+    """Per document: set size, set digest, tokens in each section, rare-first prefix, first random tokens."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +98,7 @@ def _signatures(docs: DataFrame, counts: Broadcast, size: int, percent: int) ->
                 for found in shingle_sets(texts, size):
                     n = len(found)
                     if not n:
-                        rows.append((0, 0, 0, 0, [], []))
+                        rows.append((0, 0, 0, 0, [], [], []))
                         continue
                     often = _often(found, counts.value)
                     rare = (np.minimum(often, np.uint64(2**32 - 1)) << np.uint64(32)) | (found & np.uint64(2**32 - 1))
@@ -98,50 +106,66 @@ def _signatures(docs: DataFrame, counts: Broadcast, size: int, percent: int) ->
                     scrambled = mixed(found)
                     rows.append((
                         n, int(found.sum(dtype=np.uint64).view(np.int64)), int(scrambled.sum(dtype=np.uint64).view(np.int64)),
-                        int(often.min()), found[order].view(np.int64),
+                        int(often.min()), np.bincount((scrambled >> np.uint64(64 - SECTIONS_LOG2)).astype(np.int64), minlength=1 << SECTIONS_LOG2),
+                        found[order].view(np.int64),
                         [int((mixed(found, k + 1) if k else scrambled).min().view(np.int64)) for k in range(ORDERS)],
                     ))
                 columns = list(zip(*rows))
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), *(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, longs) for c in columns[4:])],
-                    ["doc_id", "n", "sum_a", "sum_b", "rarest", "rare_first", "firsts"],
+                    ["doc_id", "n", "sum_a", "sum_b", "rarest", "sections", "rare_first", "firsts"],
                 )
 
-    kind = "doc_id long, n long, sum_a long, sum_b long, rarest long, rare_first array<long>, firsts array<long>"
+    kind = "doc_id long, n long, sum_a long, sum_b long, rarest long, sections array<long>, rare_first array<long>, firsts array<long>"
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kind), "shingle-signatures")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the second order and overlap enough as sets."""
+def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that pass the other orders and overlap enough as sets."""
 
-    def second_prefix(found: np.ndarray) -> np.ndarray:
-        classed = (np.log2(_often(found, counts.value) + 1.0).astype(np.uint64) << np.uint64(58)) | (mixed(found) >> np.uint64(6))
+    def prefixes(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ranks = mixed(found, ORDERS)
+        classed = (np.log2(_often(found, counts.value) + 1.0).astype(np.uint64) << np.uint64(58)) | (ranks >> np.uint64(6))
         keep = prefix_length(len(found), percent)
-        return found[np.argpartition(classed, keep - 1)[:keep]] if keep < len(found) else found
+        return tuple(found[np.argpartition(order, keep - 1)[:keep]] if keep < len(found) else found for order in (classed, ranks))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 found = list(shingle_sets(texts, size))
+                columns = [*zip(*map(prefixes, found)), found]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array([second_prefix(s).view(np.int64) for s in found], longs),
-                     pa.array([s.view(np.int64) for s in found], longs)],
-                    ["doc_id", "first", "tokens"],
+                    [batch.column(0).slice(at, len(texts)), *(pa.array([s.view(np.int64) for s in c], longs) for c in columns)],
+                    ["doc_id", "classed", "random", "tokens"],
                 )
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    tokens = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, first array<long>, tokens array<long>"
+    def sided(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        return tuple(rows.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in ("a", "b"))
+
+    def enough(both: Column, sizes: Column) -> Column:
+        return both * (100 + percent) >= percent * sizes
+
+    left, right = sided(signed, ["n", "sections"])
+    most = F.aggregate(F.zip_with("sections_a", "sections_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda sofar, n: sofar + n)
+    near = stored(
+        pairs.join(left, "a").join(right, "b").where(enough(most, F.col("n_a") + F.col("n_b"))).select("a", "b").distinct(), "near-pairs"
     )
-    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (
-        pairs.join(tokens.toDF("a", "first_a", "tokens_a"), "a").join(tokens.toDF("b", "first_b", "tokens_b"), "b")
-        .where(F.arrays_overlap("first_a", "first_b"))
-        .where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    asked = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked-documents")
+    tokens = stored(
+        reduced(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", asked)
+        .mapInArrow(sets, "doc_id long, classed array<long>, random array<long>, tokens array<long>"),
+        "candidate-sets",
     )
+    left, right = sided(tokens, ["classed", "random"])
+    near = near.join(left, "a").join(right, "b").where(
+        F.arrays_overlap("classed_a", "classed_b") & F.arrays_overlap("random_a", "random_b")
+    ).select("a", "b").distinct()
+    left, right = sided(tokens, ["tokens"])
+    return near.join(left, "a").join(right, "b").where(
+        enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.size("tokens_a") + F.size("tokens_b"))
+    ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,27 +198,27 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                & (100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")))
         .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
-    links = stored(_verified(stored(led, "leader-pairs"), docs, counts, size, percent), "leader-links")
+    links = stored(_verified(led, signed, docs, counts, size, percent), "leader-links")
 
     # Prefix join over the classes that are still apart: first the tokens that
     # occur in several components, then the rows that hold them.
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     parts = stored(heads.join(found, "doc_id", "left").select("doc_id", *digest, F.coalesce("component", "doc_id").alias("part")), "shingle-parts")
     rare = signed.select("doc_id", *digest, "rare_first").join(parts, ["doc_id", *digest])
-    shared = rare.select("part", F.explode("rare_first").alias("token")).groupBy("token").agg(
+    rare = stored(rare.select("doc_id", "part", "n", "rare_first"), "rare-prefixes")
+    shared = stored(rare.select("part", F.explode("rare_first").alias("token")).groupBy("token").agg(
         F.min("part").alias("low"), F.max("part").alias("high")
-    ).where("low < high").select("token")
+    ).where("low < high").select("token"), "shared-tokens")
     open_rows = stored(
-        rare.select("doc_id", "part", "n", F.posexplode("rare_first").alias("at", "token")).join(shared, "token", "left_semi"),
-        "open-prefixes",
+        reduced(rare.select("doc_id", "part", "n", F.posexplode("rare_first").alias("at", "token")), "token", shared), "open-prefixes"
     )
     x, y = open_rows.alias("x"), open_rows.alias("y")
     # If this is the pair's first common token, no more tokens than these follow.
     most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.part") != F.col("y.part")) & (most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))))
-    pairs = stored(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "prefix-pairs")
-    links = links.unionByName(_verified(pairs, docs, counts, size, percent))
+    pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    links = links.unionByName(_verified(pairs, signed, docs, counts, size, percent))
     final = connected_components(links).withColumnRenamed("node", "head")
     named = classes.join(final, "head", "left").select(*digest, F.coalesce("component", "head").alias("component"))
     return signed.select("doc_id", *digest).join(named, digest, "left").select(

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = 8
-PROBES = 4
+from .bloom import blocks_for, bloom_filter, may_hold
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -25,41 +24,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, upper, upper.lower()), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def _bits(key: Column) -> list[tuple[Column, Column]]:
-    """The (word, mask) of each probe inside the key's block."""
-    spread = F.xxhash64(key, F.lit(1))
-    at = [F.shiftright(spread, 9 * k).bitwiseAND(F.lit(511)).cast("int") for k in range(PROBES)]
-    return [((a / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), a % 64)) for a in at]
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row, ``filter``: 8 words for each of ``blocks`` blocks, end to end.
-
-    Its size is ``64 * blocks`` bytes however many keys there are; more keys
-    only let more false positives through.
-    """
-    key = F.col("key")
-    block = F.pmod(F.xxhash64(key), F.lit(blocks))
-    words = [
-        F.bit_or(F.lit(0).cast("long").bitwiseOR(_or([F.when(w == i, m).otherwise(F.lit(0).cast("long")) for w, m in _bits(key)])))
-        for i in range(WORDS)
-    ]
-    used = keys.groupBy(block.alias("block")).agg(F.array(*words).alias("words"))
-    empty = F.array_repeat(F.lit(0).cast("long"), WORDS)
-    every = keys.sparkSession.range(blocks).withColumnRenamed("id", "block").join(used, "block", "left")
-    return every.agg(
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("block", F.coalesce("words", empty).alias("words")))), lambda b: b["words"])).alias("filter")
-    )
-
-
-def _or(parts: list[Column]) -> Column:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.bitwiseOR(part)
-    return out
-
-
-def judged_urls(urls: DataFrame, rules: DataFrame, url: str = "url", unlisted: str = "allow", blocks: int = 4096) -> DataFrame:
+def judged_urls(urls: DataFrame, rules: DataFrame, url: str = "url", unlisted: str = "allow") -> DataFrame:
     """``urls`` with a struct ``judged``: host, path, rule and verdict.
 
     ``rules`` has ``host``, ``path`` and ``verdict``.  Of several fitting rules
@@ -76,7 +41,8 @@ def judged_urls(urls: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     depths, lengths = listed.agg(
         F.collect_set(F.size(F.split("key.host", r"\."))), F.collect_set(F.length("key.path"))
     ).first()
-    filter_words = bloom_filter(listed, blocks).scalar()
+    blocks = blocks_for(listed.count())
+    filter_words = bloom_filter(listed.select("key"), blocks).scalar()
 
     host, path = url_parts(F.col("url"))
     labels = F.split("host", r"\.")
@@ -92,17 +58,13 @@ def judged_urls(urls: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     candidates = urls.select(F.col(url).alias("url")).distinct().select("url", host.alias("host"), path.alias("path")).select(
         "url", F.explode(tried).alias("key")
     )
-    start = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int") * WORDS + 1
-    hit = F.lit(True)
-    for word, mask in _bits(F.col("key")):
-        hit = hit & (F.element_at(filter_words, start + word).bitwiseAND(mask) != 0)
     rule = F.concat("key.host", "key.path")
-    found = candidates.where(hit).join(listed, "key").groupBy("url").agg(
+    found = candidates.where(may_hold(F.col("key"), filter_words, blocks)).join(listed, "key").groupBy("url").agg(
         F.max(F.struct(F.length(rule).alias("length"), F.length("key.host").alias("host_length"), rule.alias("rule"), "verdict")).alias("best")
     ).select(F.col("url").alias("found_url"), "best")
     host, path = url_parts(urls[url])
+    best = found["best"]
     judged = F.struct(
-        host.alias("host"), path.alias("path"), F.col("best.rule").alias("rule"),
-        F.coalesce(F.col("best.verdict"), F.lit(unlisted)).alias("verdict"),
+        host.alias("host"), path.alias("path"), best["rule"].alias("rule"), F.coalesce(best["verdict"], F.lit(unlisted)).alias("verdict")
     )
     return urls.join(found, urls[url] == found["found_url"], "left").select(*(urls[c] for c in urls.columns), judged.alias("judged"))

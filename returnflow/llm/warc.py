@@ -8,15 +8,22 @@ jumping along these links from the start of the file keeps the records that can
 be reached, so a payload that itself holds the text of a WARC record stays part
 of its own record.
 
-Spark writes and splits the files, so they can lie in any store it reads.
+Spark writes and splits the files, so they can lie in any store it reads.  A
+record that takes up its whole piece is cut out where it is read; payloads are
+only shuffled for the few records that span several pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored, work_dir
+from .bloom import blocks_for, bloom_filter, may_hold
 
 MAGIC = "WARC/1.1\r\n"
 GAP = "\r\n\r\n"
@@ -34,12 +41,15 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", "html", F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("bytes"))
+    large = F.col("bytes") >= least_bytes
     groups = stored(
-        pages.select("page_id", F.sha2(body, 256).alias("same"), F.octet_length(body).alias("bytes"))
-        .where((F.col("bytes") >= least_bytes) & F.col("page_id").isNotNull())
-        .groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1"),
+        rows.where(large & F.col("page_id").isNotNull()).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
+        .where("pages > 1").select("digest", "first"),
         "repeated-payloads",
-    ).select("same", "first")
+    )
+    blocks = blocks_for(groups.count())
+    repeated = large & may_hold(F.col("digest"), bloom_filter(groups.select("digest"), blocks).scalar(), blocks)
+    rows = rows.where(~repeated).withColumn("first", F.lit(None).cast("long")).unionByName(rows.where(repeated).join(groups, "digest", "left"))
     again = F.col("first").isNotNull() & (F.col("page_id") != F.col("first"))
     url = F.coalesce("url", F.lit(""))
     for sign in [chr(c) for c in range(33)]:
@@ -55,44 +65,57 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(GAP),
     )
-    rows.join(groups, (F.col("digest") == F.col("same")) & (F.col("bytes") >= least_bytes), "left").select(
-        F.concat(header, block).alias("value")
-    ).write.option("lineSep", GAP).text(path)
+    rows.select(F.concat(header, block).alias("value")).write.option("lineSep", GAP).text(path)
+
+
+def _field(header: Column, name: str) -> Column:
+    return F.regexp_extract(header, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
+
+
+def _pieces(spark: SparkSession, path: str, columns: dict[str, Column]) -> DataFrame:
+    """The texts between the magic of all files, each with a ``key``.
+
+    The key is the file, the start of the block that Spark read the piece with,
+    and the bytes of that block's pieces before it.
+    """
+    rows = spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"), *(c.alias(name) for name, c in columns.items()),
+    )
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sofar = None, 0
+        for batch in batches:
+            within = np.empty(len(batch), np.int64)
+            for i, (file, part, length) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+                if (file, part) != block:
+                    block, sofar = (file, part), 0
+                within[i] = sofar
+                sofar += length
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(within)], [*batch.schema.names, "within"])
 
-def _field(name: str) -> Column:
-    return F.regexp_extract("header", rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
+    placed = rows.mapInArrow(place, rows.select("*", F.lit(0).cast("long").alias("within")).schema)
+    return placed.select(F.struct("file", "part", "within").alias("key"), "length", *columns)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under ``path``.
 
-    ``file``, ``offset``, ``type``, ``record_id``, ``refers_to`` and
-    ``target_uri`` (null where the header has none), ``digest`` as declared, and
-    ``block``, the record's whole content.  Anything that no chain of records
-    from the start of its file reaches is not a record.
+    ``file``, ``type``, ``record_id``, ``refers_to`` and ``target_uri`` (null
+    where the header has none), ``digest`` as declared, and ``block``, the
+    record's whole content.  Anything that no chain of records from the start of
+    its file reaches is not a record.
     """
-    pieces = stored(
-        spark.read.option("lineSep", MAGIC).text(path).select(
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-            F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("value"),
-            F.substring_index("value", GAP, 1).alias("header"),
-        ),
-        "warc-pieces",
-    )
-    # The pieces and the magic between them make up the file, so their lengths
-    # add up to offsets: over a file's parts first, then inside each part.
-    length = F.octet_length("value") + len(MAGIC)
-    parts = pieces.groupBy("file", "part").agg(F.sum(length).alias("length"))
+    header = F.substring_index("value", GAP, 1)
+    body_at = (len(MAGIC) + F.octet_length(header) + len(GAP)).cast("long")
+    size = _field(header, "Content-Length").try_cast("long")
+    pieces = stored(_pieces(spark, path, {"body_at": body_at, "size": size}), "warc-pieces")
+    # The pieces and the magic between them make up the file, so lengths add up to offsets.
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = pieces.groupBy("key.file", "key.part").agg(F.sum("length").alias("length"))
     parts = parts.select("file", "part", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("file", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    body_at = len(MAGIC) + F.octet_length("header") + len(GAP)
-    links = pieces.select(
-        "file", "part", "place", F.coalesce(F.sum(length).over(inside), F.lit(0)).alias("within"), length.alias("length"),
-        body_at.alias("body_at"), _field("Content-Length").try_cast("long").alias("size"),
-    ).join(parts, ["file", "part"]).select(
-        "file", "place", (F.col("before") + F.col("within") - len(MAGIC)).alias("offset"), "length", "body_at", "size",
+    links = pieces.select("key.file", "key.part", "key", "length", "body_at", "size").join(parts, ["file", "part"]).select(
+        "file", "key", (F.col("before") + F.col("key.within") - len(MAGIC)).alias("offset"), "length", "body_at", "size",
     ).withColumn("next", F.col("offset") + F.col("body_at") + F.col("size") + len(GAP))
     links = stored(links, "warc-links")
 
@@ -106,28 +129,33 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         further = hops.select("file", F.col("offset").alias("next"), F.col("next").alias("further"))
         hops = stored(hops.join(further, ["file", "next"]).select("file", "offset", F.col("further").alias("next")), "warc-hops")
 
-    # Pieces between one record and the next belong to the former's payload.
-    starts = reached.withColumn("record", F.lit(True))
+    # Pieces that are not a whole record: parts of the record before them, or no part of any.
     owner = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    owned = stored(
-        links.where("offset >= 0").join(starts, ["file", "offset"], "left").select(
-            "file", "place", "offset", F.last(F.when(F.col("record"), F.struct("offset", "body_at", "size")), ignorenulls=True).over(owner).alias("of")
-        ).select("file", "place", F.col("offset").alias("at"), "of", F.count("*").over(Window.partitionBy("file", "of.offset")).alias("pieces")),
-        "warc-records",
+    starts = reached.withColumn("record", F.lit(True))
+    others = stored(
+        links.join(starts, ["file", "offset"], "left").where("record is null or next != offset + length").select(
+            "key", F.col("offset").alias("at"), F.last(F.when(F.col("record"), F.struct("offset", "body_at", "size")), ignorenulls=True).over(owner).alias("of")
+        ),
+        "warc-parts",
+    )
+    blocks = blocks_for(others.count())
+    part = may_hold(F.col("key"), bloom_filter(others.select("key"), blocks).scalar(), blocks)
+    found = _pieces(spark, path, {"header": header, "value": F.col("value").cast("binary"), "body_at": body_at, "size": size})
+    checked = stored(found.where(part).join(others, "key", "left"), "warc-checked")
+    whole = found.where(~part).unionByName(checked.where("at is null").select(*found.columns)).select(
+        "key.file", "header", F.substring(F.col("value"), F.col("body_at") - len(MAGIC) + 1, F.col("size")).alias("block")
     )
     magic = F.lit(MAGIC).cast("binary")
-    found = owned.join(pieces, ["file", "place"])
-    simple = found.where("pieces = 1").select("file", "of", "header", F.concat(magic, "value").alias("bytes"))
-    parts = F.array_sort(F.collect_list(F.struct("at", "value")))
-    split = found.where("pieces > 1").groupBy("file", "of").agg(F.min_by("header", "at").alias("header"), parts.alias("parts")).select(
-        "file", "of", "header", F.aggregate("parts", F.lit(b"").cast("binary"), lambda sofar, p: F.concat(sofar, magic, p["value"])).alias("bytes")
+    joined = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("at", "value"))), F.lit(b"").cast("binary"), lambda sofar, p: F.concat(sofar, magic, p["value"])
     )
-    known = lambda name: F.nullif(_field(name), F.lit(""))
-    return simple.unionByName(split).where("of is not null").select(
-        "file", F.col("of.offset").alias("offset"), known("WARC-Type").alias("type"), known("WARC-Record-ID").alias("record_id"),
-        known("WARC-Refers-To").alias("refers_to"), known("WARC-Target-URI").alias("target_uri"),
-        known("WARC-Payload-Digest").alias("digest"),
-        F.substring(F.col("bytes"), F.col("of.body_at") + 1, F.col("of.size")).alias("block"),
+    split = checked.where("of is not null").groupBy("key.file", "of").agg(F.min_by("header", "at").alias("header"), joined.alias("bytes")).select(
+        "file", "header", F.substring(F.col("bytes"), F.col("of.body_at") + 1, F.col("of.size")).alias("block")
+    )
+    known = lambda name: F.nullif(_field(F.col("header"), name), F.lit(""))
+    return whole.unionByName(split).select(
+        "file", known("WARC-Type").alias("type"), known("WARC-Record-ID").alias("record_id"), known("WARC-Refers-To").alias("refers_to"),
+        known("WARC-Target-URI").alias("target_uri"), known("WARC-Payload-Digest").alias("digest"), "block",
     )
 
 
@@ -142,14 +170,18 @@ def archived_payloads(records: DataFrame) -> DataFrame:
     http = F.substring_index(F.col("block").cast("string"), GAP, 1)
     payload = F.substring(F.col("block"), F.octet_length(http) + len(GAP) + 1, F.octet_length("block"))
     own = stored(
-        records.select(page("record_id").alias("page_id"), page("refers_to").alias("refers_to"), F.col("type").alias("record_type"),
+        records.select(page("record_id").alias("page_id"), page("refers_to").alias("refers_to"), F.col("type").alias("record_type"), "digest",
                        F.octet_length(payload).cast("long").alias("bytes"), F.sha2(payload, 256).alias("sha")),
         "warc-payloads",
     )
-    first = own.where("record_type = 'response'").select(F.col("page_id").alias("first_id"), F.col("bytes").alias("first_bytes"), F.col("sha").alias("first_sha"))
-    return own.join(first, F.col("refers_to") == F.col("first_id"), "left").select(
-        "page_id", F.coalesce("first_bytes", "bytes").alias("payload_bytes"), F.coalesce("first_sha", "sha").alias("payload_digest"),
-        "record_type", "refers_to",
+    first = own.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "digest", F.col("bytes").alias("first_bytes"), F.col("sha").alias("first_sha")
+    ).distinct()
+    full = own.where("refers_to is not null").join(first, ["refers_to", "digest"], "left").select(
+        "page_id", F.coalesce("first_bytes", "bytes").alias("bytes"), F.coalesce("first_sha", "sha").alias("sha"), "record_type", "refers_to"
+    )
+    return own.where("refers_to is null").select(full.columns).unionByName(full).select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("sha").alias("payload_digest"), "record_type", "refers_to"
     )
 
 

@@ -158,6 +158,25 @@ def test_archives_round_trip_payloads_that_hold_records(spark, tmp_path):
         assert (got[page].record_type, got[page].refers_to) == (("revisit", 1) if page == 2 else ("response", None))
 
 
+def test_archives_give_back_one_record_per_page(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = ["p" * 120, "q" * 150 + "\r\n\r\nWARC/1.1\r\n", "r" * 99, "", None, "é" * 50, "WARC/1.1\r\n" * 30]
+    rows = [(1, "u", texts[0]), (1, "u", texts[0]), (2, "u", texts[0])] + [(int(i), "u", texts[k]) for i, k in zip(rng.permutation(300) + 10, rng.integers(0, 7, 300))]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5), f"{tmp_path}/a")
+    got = sorted(tuple(r) for r in warc.archived_payloads(warc.read_archive(spark, f"{tmp_path}/a")).collect())
+    first = {}
+    for page, _, html in rows:
+        first[html] = min(first.get(html, page), page)
+    expected = []
+    for page, _, html in rows:
+        payload = (html or "").encode()
+        again = len(payload) >= 100 and page != first[html]
+        expected.append((page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if again else "response", first[html] if again else None))
+    assert got == sorted(expected)
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/b")
+    assert warc.archived_payloads(warc.read_archive(spark, f"{tmp_path}/b")).count() == 0
+
+
 def test_packing_places_every_token_once(spark, docs):
     tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
