@@ -111,18 +111,17 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, share: float = 1.0, repeats
 def mixed_documents(docs: DataFrame, weights: DataFrame, share: float = 1.0, repeats: int = 1, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the plan takes it.
 
-    Rows are range-sorted by finish time, so any stretch of the output holds
+    Rows are range-sorted by each copy's own finish time, so any stretch of the output holds
     the sources near their target shares.  All columns are unchanged.
     """
     plan = mixing_plan(docs, weights, share, repeats, seed).where("copies > 0").select(
-        F.struct("doc_id", "source", "copies", "finish").alias("plan")
+        F.struct("doc_id", "source", "copies", "finish", (F.col("source_size") / F.col("target")).alias("lap")).alias("plan")
     )
-    same = docs["doc_id"].eqNullSafe(plan["plan.doc_id"]) & docs["source"].eqNullSafe(plan["plan.source"])
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"], docs["source"]).alias("d").join(
         plan, F.col("d.doc_id").eqNullSafe(F.col("plan.doc_id")) & F.col("d.source").eqNullSafe(F.col("plan.source"))
     )
-    laps = F.explode(F.sequence(F.lit(1), F.col("plan.copies").cast("int")))
-    return rows.select("row", "plan", laps.alias("lap")).orderBy(F.col("lap"), F.col("plan.finish")).select("row.*")
+    laps = F.explode(F.sequence(F.lit(0), F.col("plan.copies").cast("int") - 1))
+    return rows.select("row", "plan", laps.alias("copy")).orderBy(F.col("plan.finish") + F.col("copy") * F.col("plan.lap")).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, pattern: tuple[float, ...] = (5, 2, 1)) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashes
 from ..session import stored
 
 BLOCK_ROWS = 4096
@@ -95,7 +96,7 @@ def typical_cosine(vectors: DataFrame, k: int) -> float:
     Neighbours in a sample are farther away than among all vectors, which errs
     towards more probes.
     """
-    rows = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()
+    rows = lowest_hashes(vectors, F.col("vec_id"), 2 * SAMPLE).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()
     unit = np.array([r["embedding"] for r in rows])
     if len(unit) <= k + 1:
         return 0.0
@@ -201,21 +202,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     vectors = stored(usable(vectors).dropDuplicates(["vec_id"]), "usable-vectors")
     asked = stored(usable(queries).dropDuplicates(["vec_id"]), "usable-queries")
     rows = vectors.count()
-    functions = math.ceil(math.log(rows / BLOCK_ROWS, 3)) if rows > BLOCK_ROWS else 0
-    near = typical_cosine(vectors, k) if functions else 0.0
+    functions = max(math.ceil(math.log(max(rows, 1) / BLOCK_ROWS, 3)), 1)
+    near = typical_cosine(vectors, k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda found: found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     dealt = stored(_dealt(vectors, functions, False), "hashed-vectors")
     found = _searched(dealt, asked.withColumn("near", F.lit(near)), k, functions)
-    if functions:
-        found = stored(ranked(found), "neighbour-candidates").drop("rank")
-        last = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("near"))
-        full = last.where(F.col("found") >= k)
-        # The true neighbours are at least as near as the ones found.
-        far = stored(asked.join(full.where(F.col("near") < near), "vec_id").select(*asked.columns, F.greatest("near", F.lit(0.0)).alias("near")), "far-queries")
-        short = stored(asked.join(full, "vec_id", "left_anti"), "short-queries")
-        if not far.isEmpty():
-            found = found.unionByName(_searched(dealt, far, k, functions))
-        if not short.isEmpty():
-            found = found.unionByName(_searched(_dealt(vectors, 0, False), short.withColumn("near", F.lit(0.0)), k, 0))
+    found = stored(ranked(found), "neighbour-candidates").drop("rank")
+    last = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("near"))
+    full = last.where(F.col("found") >= k)
+    # The true neighbours are at least as near as the ones found.
+    far = stored(asked.join(full.where(F.col("near") < near), "vec_id").select(*asked.columns, F.greatest("near", F.lit(0.0)).alias("near")), "far-queries")
+    short = stored(asked.join(full, "vec_id", "left_anti"), "short-queries")
+    if not far.isEmpty():
+        found = found.unionByName(_searched(dealt, far, k, functions))
+    if not short.isEmpty():
+        found = found.unionByName(_searched(_dealt(vectors, 0, False), short.withColumn("near", F.lit(0.0)), k, 0))
     return ranked(found).select("query_id", "rank", "vec_id", "score")

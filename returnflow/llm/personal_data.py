@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashes
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -231,7 +233,7 @@ def calibrated(x: np.ndarray, y: np.ndarray) -> tuple[Trees, float]:
 
 
 def fitted(docs: DataFrame, sample: int = SAMPLE) -> tuple[Trees, float]:
-    """Learn from a bounded sample of at most ``sample`` examples.
+    """Learn from a bounded sample of at most ``sample`` examples, from about 16 times as many texts.
 
     Candidates that no pattern confirms but that are written like rewritten
     personal data may be just that, so they do not count as negative examples.
@@ -246,7 +248,8 @@ def fitted(docs: DataFrame, sample: int = SAMPLE) -> tuple[Trees, float]:
                 rows = sorted(rows)[:sample]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["place", "x", "y", "form"])
 
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(propose, "place long, x array<double>, y double, form string")
+    texts = docs.select(F.struct("doc_id", "text").alias("key"))
+    drawn = lowest_hashes(texts, F.col("key"), 16 * sample).select(F.xxhash64("key").alias("doc"), "key.text").mapInArrow(propose, "place long, x array<double>, y double, form string")
     rows = drawn.orderBy("place", "x").limit(sample).collect()
     loose = {r["form"] for r in rows if r["y"] and r["form"]}
     rows = [r for r in rows if r["y"] or r["form"] not in loose]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashes
 from .shingles import mixed, slices, text_bytes, word_hashes
 
 BUCKETS_LOG2 = 17
@@ -88,7 +89,7 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     Without any labelled document every score is 0.5.
     """
     drawn = labels.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    drawn = lowest_hashes(drawn, F.col("doc_id"), 2 * sample).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +114,7 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
         weights, bias = train([(b, s) for _, b, s, _ in rows], [r[3] for r in rows])
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
-    counted = docs.join(drawn, "doc_id").select("text", "label", F.xxhash64("doc_id", "text").alias("place")).mapInArrow(
+    counted = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "label", F.xxhash64("doc_id", "text").alias("place")).mapInArrow(
         count, "buckets array<int>, shares array<float>, label int, place long"
     )
     model = counted.repartition(1).mapInArrow(learn, "weights binary, bias double").first()

@@ -310,3 +310,25 @@ def test_rows_without_or_with_equal_ids_are_judged_by_their_own_text(spark):
     near = [(None, BASE), (None, BASE + " more"), (7, BASE + " other"), (7, "x y z"), (None, "x y z"), (None, "alone")]
     kept = jaccard_join.one_per_component(spark.createDataFrame(near, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone"), (7, BASE + " other"), (7, "x y z")]
+
+
+def test_any_stretch_of_the_mix_holds_the_target_shares(spark):
+    frame = spark.createDataFrame([(i, "w " * 5, "en", "abb"[i % 3], 0) for i in range(3_000)], DOCS)
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    sources = [r.source for r in mixing.mixed_documents(frame, weights, 1.3, 2).collect()]
+    for fifth in np.array_split(np.array(sources), 5):
+        assert abs((fifth == "a").mean() - 0.5) < 0.03
+
+
+def test_columns_with_clashing_names(spark):
+    urls = spark.createDataFrame([("http://a.com/", 1, 2)], "url string, best long, rule long")
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    assert url_filter.judged_urls(urls, rules).first().judged.verdict == "block"
+    docs = spark.createDataFrame([(i, f"text {i % 2}", 5, 6) for i in range(20)], "doc_id long, text string, label long, score long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, label int")
+    assert quality.quality_scores(docs, labels).count() == 20
+    assert quality.good_documents(docs, labels).columns == docs.columns
+
+
+def test_long_runs_of_digits_are_searched_once():
+    assert personal_data.pattern_spans("7" * 300_000 + " 10.0.0.1") == [(300_001, 1, 300_009)]
