@@ -531,6 +531,13 @@ SELECT claim_id, bsn, age, gender, education_level, municipality, province, indu
 FROM latest WHERE kind = 'upsert'
 """
 
+PROVINCE_DASHBOARD = f"""
+SELECT {_norm('province')} AS province, count(*)::BIGINT AS claims, count(*) FILTER (claim_end_date IS NULL)::BIGINT AS open_claims,
+  count(job_found_date)::BIGINT AS jobs_found, {_rate('count(job_found_date)', 'count(*)')} AS success_rate_pct,
+  sum(benefit_duration_weeks::DECIMAL(10,0) * benefit_amount_weekly) FILTER (claim_end_date IS NULL) AS committed_benefit
+FROM ({CLAIM_CHANGE_MERGE}) GROUP BY 1
+"""
+
 CLIENT_PROFILE_HISTORY = """
 WITH u AS (SELECT DISTINCT * FROM client_profile_updates),
 v AS (
@@ -780,6 +787,7 @@ _ORACLES_MORE = {
     "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT,
     "required_field_violations": REQUIRED_FIELD_VIOLATIONS,
     "claim_change_merge": CLAIM_CHANGE_MERGE,
+    "province_dashboard_stream": PROVINCE_DASHBOARD,
     "client_profile_history": CLIENT_PROFILE_HISTORY,
     "benefit_profile_as_of": BENEFIT_PROFILE_AS_OF,
     "late_change_audit": LATE_CHANGE_AUDIT,

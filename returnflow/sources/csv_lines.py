@@ -2,8 +2,8 @@
 
 Claim files arrive as text: a header line, then one record per line, with
 commas between fields, double quotes around fields that contain commas,
-quotes or edge spaces (a quote inside is doubled), and an empty field for
-NULL.  Files from some systems start with a byte-order mark or end lines
+quotes or edge spaces (a quote inside is doubled), and an empty field, quoted
+or not, for NULL.  Files from some systems start with a byte-order mark or end lines
 with a carriage return.
 
 Parsing is a projection over lines, all in built-in expressions: strip the
@@ -61,10 +61,10 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     staged = staged.withColumn("_raw", _fields(F.col("_text")))
     fields = F.transform(
         F.col("_raw"),
-        lambda f: F.when(f == "", F.lit(None))
-        .when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-              F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'))
-        .otherwise(f),
+        lambda f: F.nullif(
+            F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                   F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f),
+            F.lit("")),
     )
     staged = staged.withColumn("_f", fields)
 

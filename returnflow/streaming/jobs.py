@@ -18,10 +18,11 @@ from returnflow.functions.columns import utc_date
 from returnflow.operators.changes import DELETE, OTHER, op_kind
 from returnflow.operators.history import latest_per, type2_versions
 from returnflow.operators.shape import collapse_copies
+from returnflow.plans.dashboard import SUMS, claim_measures, dashboard, province_sums
 from returnflow.plans.profiles import HISTORY_COLUMNS, PROFILE_COLUMNS
 from returnflow.sources import csv_lines
 from returnflow.sources.tables import CLAIM_COLUMNS, source_schema
-from returnflow.streaming.batches import BASE, latest_rows, write_batch
+from returnflow.streaming.batches import BASE, batch_rows, latest_rows, merge_batches, newest_version, write_batch, write_version
 
 CLAIM_NAMES = [n for n, _ in CLAIM_COLUMNS]
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -69,6 +70,7 @@ def claim_change_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             write_batch(base, table_path, BASE)
+        merge_batches(spark, table_path, batch_id, ["claim_id"], CHANGE_ORDER, CHANGE_PAYLOAD)
         changes = batch.withColumn("kind", op_kind(F.col("op"))).where(F.col("kind") != OTHER)
         write_batch(latest_per(changes, ["claim_id"], CHANGE_ORDER, CHANGE_PAYLOAD), table_path, batch_id)
 
@@ -101,6 +103,7 @@ def client_profile_history_stream(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(spark, table_path, batch_id, VERSION_KEY, VERSION_ORDER, PROFILE_COLUMNS)
         write_batch(latest_per(batch, VERSION_KEY, VERSION_ORDER, PROFILE_COLUMNS), table_path, batch_id)
 
     stream = _reader(spark, landing, "client_profile_updates", max_files_per_trigger)
@@ -129,7 +132,7 @@ def claim_events_daily_stream(
     keep their seen keys in the checkpointed state store, so a redelivered
     change is never counted twice, also across restarts; no watermark is
     set, so a change counts in its own day however late it arrives.  The
-    per-day result is small and is rewritten whole after each batch.
+    per-day result is small; each batch writes it whole, as a new version.
     """
     stream = _reader(spark, landing, "ww_claim_changes", max_files_per_trigger).select(
         utc_date(F.col("changed_at")).alias("change_date"), op_kind(F.col("op")).alias("op_kind"), "change_id",
@@ -141,7 +144,7 @@ def claim_events_daily_stream(
     counts = changes.unionByName(claims).groupBy("change_date", "op_kind", "measure").count()
 
     def write_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        write_version(batch, table_path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_result)
     return _start(writer, checkpoint, available_now)
@@ -149,13 +152,71 @@ def claim_events_daily_stream(
 
 def daily_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """``change_date``, ``op_kind``, ``changes``, ``claims`` from the stream's result table."""
-    counts = spark.read.parquet(table_path)
+    counts = newest_version(spark, table_path)
     return counts.groupBy("change_date", "op_kind").agg(
         F.sum(F.when(F.col("measure") == "changes", F.col("count"))).cast("long").alias("changes"),
         F.sum(F.when(F.col("measure") == "claims", F.col("count"))).cast("long").alias("claims"),
     ).na.fill(0, ["changes", "claims"])
 
 
+# ---------------------------------------------------------------- provincial dashboard
+
+def province_dashboard_stream(
+    spark: SparkSession,
+    landing: str,
+    base_claims: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a dashboard of current claims per province up to date from change files.
+
+    A change that decides its claim takes the claim's old measures out of the old
+    province's sums and puts the new ones in; a change older than the deciding
+    one, or delivered again, does nothing.  Each batch stores the changes that
+    decided, with the measures they replace, and a new version of the sums.  Both
+    follow from earlier batches alone, so a replayed batch writes the same again.
+    """
+    measures = ["province", *SUMS]
+    payload = ["kind", *measures]
+    claims = f"{table_path}/claims"
+    base = collapse_copies(base_claims.select(CLAIM_NAMES), "claim_id").select(
+        "claim_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
+        F.lit("upsert").alias("kind"), *claim_measures(),
+    )
+
+    def signed(rows: DataFrame, side: str, sign: int) -> DataFrame:
+        counted = rows.where(F.col(f"{side}kind") != DELETE)
+        return counted.select(F.col(f"{side}province").alias("province"), *((F.col(f"{side}{c}") * sign).alias(c) for c in SUMS))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            write_batch(base, claims, BASE)
+            write_version(province_sums(batch_rows(spark, claims, before=0)), f"{table_path}/sums", BASE)
+        merge_batches(spark, claims, batch_id, ["claim_id"], CHANGE_ORDER, payload)
+        changes = batch.withColumn("kind", op_kind(F.col("op"))).where(F.col("kind") != OTHER)
+        latest = latest_per(changes.select("claim_id", *CHANGE_ORDER, "kind", *claim_measures()), ["claim_id"], CHANGE_ORDER, payload)
+        named = batch_rows(spark, claims, before=batch_id).join(latest.select("claim_id"), "claim_id", "left_semi")
+        old = latest_per(named, ["claim_id"], CHANGE_ORDER, payload)
+        old = old.select("claim_id", *(F.col(c).alias(f"old_{c}") for c in [*CHANGE_ORDER, *payload]))
+        newer = F.col("old_changed_at").isNull() | (F.struct(*CHANGE_ORDER) > F.struct(*(f"old_{c}" for c in CHANGE_ORDER)))
+        write_batch(latest.join(old, "claim_id", "left").where(newer), claims, batch_id)
+        decided = spark.read.parquet(f"{claims}/batch={batch_id}")
+        sums = newest_version(spark, f"{table_path}/sums", before=batch_id)
+        write_version(
+            province_sums(sums.unionByName(signed(decided, "", 1)).unionByName(signed(decided, "old_", -1))), f"{table_path}/sums", batch_id
+        )
+
+    stream = _reader(spark, landing, "ww_claim_changes", max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+
+
+def province_dashboard_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The dashboard as of the newest complete batch."""
+    return dashboard(newest_version(spark, f"{table_path}/sums"))
+
+
 # ---------------------------------------------------------------- claim files
 
 def claims_csv_stream_ingest(
@@ -197,4 +258,6 @@ __all__ = [
     "ingested_claims",
     "ingested_quarantine",
     "profile_history_table",
+    "province_dashboard_stream",
+    "province_dashboard_table",
 ]
