@@ -11,7 +11,7 @@ that a rerun gives identical rows.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from returnflow.plans import (
     bronze,
     changes,
     claims_gold,
+    curves,
+    employer_names,
+    labour_market,
     mobility,
     model,
     pipelines,
@@ -629,3 +632,23 @@ def quality_flags_by_province(spark: SparkSession, root: str, month_mode: str =
 def program_effect_by_sector(spark: SparkSession, root: str, month_mode: str = "boundary") -> DataFrame:
     """Per sector: participants against non-participants on success, weeks and cost."""
     return claims_gold.program_effect_by_sector(claims_silver(spark, root, month_mode))
+
+
+# ---------------------------------------------------------------- claimants over time
+
+def reemployment_curves(spark: SparkSession, root: str, as_of: date | str = date(2025, 12, 31)) -> DataFrame:
+    """Share of claimants without a job by day, with a test of each group against the rest."""
+    as_of = date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return curves.reemployment_curves(_claims_once(spark, root), as_of)
+
+
+def employer_name_resolution(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Register entries meant by employer names that the register spells differently."""
+    return employer_names.employer_name_resolution(read_source(spark, root, "ww_claims"), read_source(spark, root, "employer_data"), max_distance)
+
+
+def claim_labour_market(spark: SparkSession, root: str) -> DataFrame:
+    """Vacancies and inflation of each claim's municipality during the search for work."""
+    return labour_market.claim_labour_market(
+        _claims_once(spark, root), collapse_copies(read_source(spark, root, "economic_indicators"), "figure_id")
+    )

@@ -806,6 +806,51 @@ _ORACLES_MORE = {
 }
 
 
+REEMPLOYMENT_CURVES = f"""
+WITH c AS (
+  SELECT *, CASE WHEN claim_start_date <= DATE '2025-12-31' THEN claim_start_date END AS s,
+    CASE WHEN job_found_date <= DATE '2025-12-31' THEN job_found_date END AS f,
+    CASE WHEN claim_end_date <= DATE '2025-12-31' THEN claim_end_date END AS e
+  FROM (SELECT DISTINCT * FROM ww_claims)
+),
+t AS (
+  SELECT coalesce(f, e, DATE '2025-12-31') - s AS day, f IS NOT NULL AS job, unnest([
+    {{'d': 'province', 'g': {_norm('province')}}}, {{'d': 'age_group', 'g': {_age_group('age')}}},
+    {{'d': 'education_level_standardized', 'g': {_edu_code('education_level')}}},
+    {{'d': 'reintegration_program', 'g': ({_flag('reintegration_program', True)})::VARCHAR}}]) AS x
+  FROM c WHERE coalesce(f, e, DATE '2025-12-31') >= s
+),
+n AS (SELECT x.d AS d, x.g AS g, day, count(*) AS n, count(*) FILTER (job) AS j FROM t GROUP BY ALL),
+days AS (SELECT d, day, sum(j) AS dj FROM n GROUP BY ALL HAVING sum(j) > 0),
+risk AS (SELECT days.d, days.day, dj, sum(n) AS r FROM days JOIN n ON n.d = days.d AND n.day >= days.day GROUP BY ALL),
+grid AS (
+  SELECT risk.*, n.g, coalesce(sum(n.n) FILTER (n.day >= risk.day), 0) AS rg, coalesce(sum(n.j) FILTER (n.day = risk.day), 0) AS jg
+  FROM risk JOIN n ON n.d = risk.d GROUP BY ALL
+),
+test AS (
+  SELECT d, g, sum(jg - dj * rg / r) AS gap,
+    sum(CASE WHEN r > 1 THEN dj * (rg / r) * ((r - rg) / r) * (r - dj) / (r - 1) ELSE 0 END) AS v
+  FROM grid GROUP BY ALL
+)
+SELECT grid.d AS dimension, grid.g AS group_value, day::INTEGER AS day, rg::BIGINT AS at_risk, jg::BIGINT AS jobs,
+  product(1 - jg / rg) OVER (PARTITION BY grid.d, grid.g ORDER BY day) AS without_job,
+  CASE WHEN v > 0 THEN gap * gap / v END AS logrank_chi_square
+FROM grid JOIN test ON grid.d = test.d AND grid.g IS NOT DISTINCT FROM test.g WHERE jg > 0
+"""
+
+CLAIM_LABOUR_MARKET = f"""
+WITH c AS (
+  SELECT DISTINCT claim_id, {_norm('province')} AS p, {_norm('municipality')} AS m, date_trunc('month', claim_start_date) AS a,
+    date_trunc('month', least(job_found_date, claim_end_date)) AS b
+  FROM ww_claims
+),
+f AS (SELECT {_norm('province')} AS p, {_norm('municipality')} AS m, period, job_vacancies, inflation_pct FROM (SELECT DISTINCT * FROM economic_indicators))
+SELECT claim_id, count(f.period)::BIGINT AS figures, count(DISTINCT f.period)::BIGINT AS months,
+  avg(job_vacancies) AS avg_job_vacancies, avg(inflation_pct)::DOUBLE AS avg_inflation_pct
+FROM c LEFT JOIN f ON f.p = c.p AND f.m = c.m AND f.period >= a AND (b IS NULL OR f.period <= b) GROUP BY claim_id
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
@@ -850,6 +895,8 @@ def oracle_queries() -> dict[str, str]:
         "employer_mobility_clusters": EMPLOYER_MOBILITY_CLUSTERS,
         "claims_csv_ingest": CLAIMS_CSV_INGEST,
         "pseudonymized_claims_extract": PSEUDONYMIZED_CLAIMS_EXTRACT,
+        "reemployment_curves": REEMPLOYMENT_CURVES,
+        "claim_labour_market": CLAIM_LABOUR_MARKET,
         "economic_indicator_correlation": ECONOMIC_INDICATOR_CORRELATION,
         "full_refresh_run": FULL_REFRESH_RUN,
         "client_benefit_spells": CLIENT_BENEFIT_SPELLS,
