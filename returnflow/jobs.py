@@ -22,7 +22,9 @@ from returnflow.plans import (
     audit,
     benefit_gold,
     bronze,
+    careers,
     changes,
+    claimant_sketches,
     claims_gold,
     curves,
     employer_names,
@@ -36,6 +38,7 @@ from returnflow.plans import (
     reports,
     silver,
     spells,
+    surges,
 )
 from returnflow.session import work_dir
 from returnflow.sources import csv_lines
@@ -590,6 +593,12 @@ def claims_csv_to_gold(spark: SparkSession, root: str, out_root: str | None = No
     return read_table(spark, out, "gold_analytics")
 
 
+def csv_sources_to_gold(spark: SparkSession, root: str, out_root: str | None = None, as_of: datetime = DEFAULT_AS_OF,
+                        month_mode: str = "boundary") -> DataFrame:
+    """Both builds from four folders of headered CSV files (``<root>/<source>``) to the stored gold tables."""
+    return pipelines.csv_pipeline(spark, root, _out(spark, out_root, "csv_sources_to_gold"), _instant(as_of), month_mode)
+
+
 # ---------------------------------------------------------------- mobility, prediction, indicators
 
 def employer_mobility_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -652,3 +661,20 @@ def claim_labour_market(spark: SparkSession, root: str) -> DataFrame:
     return labour_market.claim_labour_market(
         _claims_once(spark, root), collapse_copies(read_source(spark, root, "economic_indicators"), "figure_id")
     )
+
+
+def career_paths(spark: SparkSession, root: str, min_citizens: int = 10, min_share_pct: float = 0.1) -> DataFrame:
+    """Sequences of sectors that many citizens pass through from one claim to the next."""
+    return careers.career_paths(_claims_once(spark, root), min_citizens, min_share_pct)
+
+
+def layoff_surges(spark: SparkSession, root: str) -> DataFrame:
+    """When each sector's layoffs moved to a lastingly different level, and by how much."""
+    return surges.layoff_surges(_claims_once(spark, root))
+
+
+def claimants_by_period(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store one summary of claimants per province and month; answer every span of months from them."""
+    out = _out(spark, out_root, "claimants_by_period")
+    write_table(claimant_sketches.monthly_claimants(read_source(spark, root, "ww_claims")), out, "monthly_claimants")
+    return claimant_sketches.claimants_by_period(read_table(spark, out, "monthly_claimants"))

@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 
 from returnflow.plans import benefit_gold, bronze, claims_gold, silver
 from returnflow.plans.quality import DECLARED_CHECKS, quality_report
-from returnflow.sources.tables import read_source, read_table, write_table
+from returnflow.sources.tables import read_csv_table, read_source, read_table, write_table
+
+Reader = Callable[[SparkSession, str, str], DataFrame]
 
 BRONZE_TABLES = ["bronze_personal_client", "bronze_benefit_data", "bronze_ww_claims", "bronze_employer_data"]
 SILVER_TABLES = ["silver_demographics_benefit", "silver_claims_analysis"]
@@ -53,13 +55,13 @@ def _run_concurrently(tasks: list[Callable[[], object]], threads: int = BUILD_TH
 
 
 def build_bronze(spark: SparkSession, root: str, out_root: str, as_of: datetime,
-                 tables: list[str] | None = None, threads: int = BUILD_THREADS) -> list[str]:
-    """Land the sources under ``root`` as bronze tables under ``out_root``."""
+                 tables: list[str] | None = None, threads: int = BUILD_THREADS, read: Reader = read_source) -> list[str]:
+    """Land the sources under ``root``, read by ``read``, as bronze tables under ``out_root``."""
     names = tables or BRONZE_TABLES
 
     def build(name: str) -> Callable[[], object]:
         source, builder = BRONZE_SOURCES[name]
-        return lambda: write_table(builder(read_source(spark, root, source), as_of), out_root, name)
+        return lambda: write_table(builder(read(spark, root, source), as_of), out_root, name)
 
     _run_concurrently([build(n) for n in names], threads)
     return names
@@ -151,6 +153,30 @@ def benefit_pipeline(spark: SparkSession, root: str, out_root: str, as_of: datet
     return read_table(spark, out_root, "gold_benefit_analysis")
 
 
+def csv_pipeline(spark: SparkSession, root: str, out_root: str, as_of: datetime, month_mode: str = "boundary") -> DataFrame:
+    """Both builds from four folders of CSV files to the gold tables, returned as one summary.
+
+    One row per row of either gold table: its analysis, dimensions, rows,
+    successes, success rate and mean duration (weeks for claims, months for
+    benefits).
+    """
+    build_bronze(spark, root, out_root, as_of, read=read_csv_table)
+    build_silver(spark, out_root, as_of, month_mode)
+    build_gold(spark, out_root, as_of)
+    measures = {
+        "gold_analytics": ["total_count", "successful_reintegrations", "success_rate_pct", "avg_claim_duration_weeks"],
+        "gold_benefit_analysis": ["total_recipients", "successful_transitions", "transition_success_rate_pct", "avg_duration_months"],
+    }
+    names = ["total_count", "successes", "success_rate_pct", "avg_duration"]
+    return reduce(DataFrame.unionByName, [
+        read_table(spark, out_root, table).select(
+            F.lit(table).alias("gold_table"), "analysis_type", "dimension_1", "dimension_2", "dimension_3",
+            *(F.col(c).alias(name) for c, name in zip(columns, names)),
+        )
+        for table, columns in measures.items()
+    ])
+
+
 def stored_quality_report(spark: SparkSession, out_root: str) -> DataFrame:
     """All declared checks over the stored layer tables."""
     return quality_report({name: read_table(spark, out_root, name) for name in DECLARED_CHECKS})

@@ -136,9 +136,12 @@ def read_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 
 def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load headered CSV files with ISO dates and empty fields as NULL.
+    """Load headered CSV files with ISO dates and empty fields, quoted or not, as NULL.
 
-    Malformed records fail the read rather than turning into NULLs.
+    Fields may hold commas, doubled quotes, line breaks and edge spaces inside
+    quotes.  A file is read by one task, since a line break need not end a record;
+    large deliveries should come in many files.  Malformed records fail the read
+    rather than turning into NULLs.
     """
     return (
         spark.read.schema(schema)
@@ -146,5 +149,12 @@ def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
+
+
+def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A source table delivered as a folder of headered CSV files, ``<root>/<name>``."""
+    return read_csv_source(spark, f"{root.rstrip('/')}/{name}", source_schema(name))
