@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ DEFAULT_CONF = {
 }
 
 
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(
     app_name: str = "returnflow",
     master: str | None = None,
@@ -113,12 +117,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned and that nothing will read again.
+
+    Anything computed from them must have been stored or written before.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """``row``, a struct of all columns, and ``place``, a number that no other row has.
 
-    The rows are stored with their numbers, so every step sees the same ones.
+    Every step sees the same numbers.  Rows read straight from files are numbered
+    by file and place in it; others are stored with their numbers.
     """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation":
+        file = F.col("_metadata.file_path").alias("file")
+        # Spark's driver lists the files anyway, so their names are small enough to send along.
+        names = sorted(r.file for r in df.select(file).distinct().collect())
+        files = df.sparkSession.createDataFrame(list(enumerate(names)), "number long, file string")
+        rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), file, F.col("_metadata.row_index").alias("at"))
+        return rows.join(F.broadcast(files), "file").select("row", (F.shiftleft("number", 40) + F.col("at")).alias("place"))
     return stored(df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.monotonically_increasing_id().alias("place")), "numbered-rows")
