@@ -47,6 +47,13 @@ def may_hold(key: Column, words: Column, blocks: int) -> Column:
     return reduce(Column.__and__, hits)
 
 
+def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is none of the stored ``keys``; only rows that the filter suspects are shuffled."""
+    blocks = blocks_for(keys.count())
+    suspect = may_hold(F.col(column), bloom_filter(keys, blocks).scalar(), blocks)
+    return rows.where(~suspect).unionByName(rows.where(suspect).join(keys, column, "left_anti").select(rows.columns))
+
+
 def reduced(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``column`` is one of the stored ``keys``.
 

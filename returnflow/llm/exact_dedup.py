@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import numbered, stored
+from .bloom import without
 
 TABLE_BYTES = 64 << 20
 _KIND = "text string, keep_id long, keep_row long, copies long, spilled boolean"
@@ -140,5 +141,7 @@ def without_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Dat
     of rows that repeat it, the first.  Null texts count as empty.
     """
     rows = numbered(docs)
-    kept = copy_groups(rows.select("place", "row.doc_id", "row.text"), table_bytes, F.col("place")).select(F.col("keep_row").alias("place"))
-    return rows.join(kept, "place", "left_semi").select("row.*")
+    groups = copy_groups(rows.select("place", "row.doc_id", "row.text"), table_bytes, F.col("place")).where("group_size > 1")
+    hashed = rows.select("place", F.sha2(F.coalesce("row.text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    gone = stored(hashed.join(groups, "text_sha256").where("place != keep_row").select("place"), "dropped-copies")
+    return without(rows, "place", gone).select("row.*")

@@ -37,9 +37,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .bloom import reduced
+from .bloom import reduced, without
 from .shingles import mixed, shingle_sets, slices, window_hashes, word_hashes
-from ..session import numbered, stored
+from ..session import discard, numbered, stored
 
 CELLS_LOG2 = 20
 PARTS = 64
@@ -149,7 +149,7 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, counts: Broa
 
     left, right = sided(signed, ["n", "sections"])
     most = F.aggregate(F.zip_with("sections_a", "sections_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda sofar, n: sofar + n)
-    near = stored(
+    near = pairs_left = stored(
         pairs.join(left, "a").join(right, "b").where(enough(most, F.col("n_a") + F.col("n_b"))).select("a", "b").distinct(), "near-pairs"
     )
     asked = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked-documents")
@@ -163,9 +163,12 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, counts: Broa
         F.arrays_overlap("classed_a", "classed_b") & F.arrays_overlap("random_a", "random_b")
     ).select("a", "b").distinct()
     left, right = sided(tokens, ["tokens"])
-    return near.join(left, "a").join(right, "b").where(
+    links = near.join(left, "a").join(right, "b").where(
         enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.size("tokens_a") + F.size("tokens_b"))
     ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = stored(links, "links")
+    discard(tokens, asked, pairs_left)
+    return links
 
 
 def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -198,7 +201,7 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                & (100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")))
         .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
-    links = stored(_verified(led, signed, docs, counts, size, percent), "leader-links")
+    links = _verified(led, signed, docs, counts, size, percent)
 
     # Prefix join over the classes that are still apart: first the tokens that
     # occur in several components, then the rows that hold them.
@@ -219,12 +222,15 @@ def linked_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                    & (F.col("x.part") != F.col("y.part")) & (most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))))
     pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     links = links.unionByName(_verified(pairs, signed, docs, counts, size, percent))
+    discard(rare, shared, open_rows)
     final = connected_components(links).withColumnRenamed("node", "head")
     named = classes.join(final, "head", "left").select(*digest, F.coalesce("component", "head").alias("component"))
-    return signed.select("doc_id", *digest).join(named, digest, "left").select(
+    found = stored(signed.select("doc_id", *digest).join(named, digest, "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-    )
+    ), "components")
+    discard(signed, classes, parts)
+    return found
 
 
 def one_per_component(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -237,5 +243,7 @@ def one_per_component(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     parts = linked_components(rows.select(F.col("place").alias("doc_id"), "row.text"), size, percent)
     parts = parts.select(F.col("doc_id").alias("place"), F.col("component_id").alias("part"))
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "place")
-    kept = parts.join(rows.select("place", "row.doc_id"), "place").groupBy("part").agg(F.min(order).alias("least")).select("least.place")
-    return rows.join(kept, "place", "left_semi").select("row.*")
+    members = parts.join(rows.select("place", "row.doc_id"), "place")
+    kept = members.groupBy("part").agg(F.min(order).alias("least"), F.count("*").alias("size")).where("size > 1").select("part", F.col("least.place").alias("kept"))
+    gone = stored(parts.join(kept, "part").where("place != kept").select("place"), "dropped-near-copies")
+    return without(rows, "place", gone).select("row.*")

@@ -83,7 +83,7 @@ class DoubleArray:
         return found
 
 
-def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dict[str, np.ndarray | list]:
+def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dict[str, np.ndarray | pa.Array | list]:
     """All nodes of sorted conversations, with counts over this shard alone.
 
     ``paths`` holds the digests of a conversation's turns end to end, ``words``
@@ -135,7 +135,7 @@ def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dic
     key = lambda c, d: hashlib.md5(paths[c][: DIGEST * d]).hexdigest()
     return {
         "node": [key(c, d) for c, d in zip(owner.tolist(), depth.tolist())],
-        "parent": [key(c, d - 1) if d else None for c, d in zip(owner.tolist(), depth.tolist())],
+        "parent": pa.array([key(c, d - 1) if d else None for c, d in zip(owner.tolist(), depth.tolist())], pa.string()),
         "conv_id": np.concatenate(least), "depth": depth, "words": np.concatenate(size),
         "n_convs": np.concatenate(members), "n_children": children[slot], "n_leaves": leaves[slot], "saved_tokens": saved[slot],
         "opens": slot == np.array([e[0] for e in edges])[depth], "closes": slot == np.array([e[1] for e in edges])[depth],

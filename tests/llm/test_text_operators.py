@@ -332,3 +332,12 @@ def test_columns_with_clashing_names(spark):
 
 def test_long_runs_of_digits_are_searched_once():
     assert personal_data.pattern_spans("7" * 300_000 + " 10.0.0.1") == [(300_001, 1, 300_009)]
+
+
+def test_rows_of_files_are_dropped_by_their_place(spark, tmp_path):
+    rows = [(i, f"{BASE} {i % 5}", "en", "a", i) for i in range(40)] + [(None, "alone", "en", "a", 0), (None, f"{BASE} 1", "en", "a", 0)]
+    spark.createDataFrame(rows, DOCS).repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = exact_dedup.without_exact_copies(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {35, 36, 37, 38, 39, None} and kept.count() == 6
+    assert {r.doc_id for r in jaccard_join.one_per_component(docs).collect()} == {0, None}
