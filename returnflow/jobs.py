@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from returnflow.operators.shape import collapse_copies, decimals_as_double
 from returnflow.plans import (
     analyses,
+    anonymous_groups,
     audit,
     benefit_gold,
     bronze,
@@ -28,10 +29,12 @@ from returnflow.plans import (
     claims_gold,
     curves,
     employer_names,
+    inflow_forecast,
     labour_market,
     mobility,
     model,
     pipelines,
+    private_counts,
     profiles,
     program_effect,
     quality,
@@ -678,3 +681,38 @@ def claimants_by_period(spark: SparkSession, root: str, out_root: str | None = N
     out = _out(spark, out_root, "claimants_by_period")
     write_table(claimant_sketches.monthly_claimants(read_source(spark, root, "ww_claims")), out, "monthly_claimants")
     return claimant_sketches.claimants_by_period(read_table(spark, out, "monthly_claimants"))
+
+
+def claim_inflow_forecast(spark: SparkSession, root: str, out_root: str | None = None, last_month: date | str = date(2024, 11, 1)) -> DataFrame:
+    """Expected new claims per province in each of the twelve months after ``last_month``.
+
+    Also stores ``forecast_errors``: where those months are known, the claims missed
+    by the forecast beside those missed by repeating the year before.
+    """
+    last_month = date.fromisoformat(f"{last_month[:7]}-01") if isinstance(last_month, str) else last_month
+    out = _out(spark, out_root, "claim_inflow_forecast")
+    write_table(inflow_forecast.monthly_inflow(_claims_once(spark, root)), out, "monthly_inflow")
+    inflow = read_table(spark, out, "monthly_inflow")
+    write_table(inflow_forecast.inflow_forecast(inflow, last_month), out, "claim_inflow_forecast")
+    forecasts = read_table(spark, out, "claim_inflow_forecast")
+    write_table(inflow_forecast.forecast_errors(inflow, forecasts), out, "forecast_errors")
+    return forecasts
+
+
+# ---------------------------------------------------------------- publication without naming anyone
+
+def private_claimant_counts(spark: SparkSession, root: str, out_root: str | None = None, epsilon: float = 1.0, budget: float = 1.0) -> DataFrame:
+    """Claimants per municipality, province and country, with noise that hides each citizen.
+
+    Every run is a publication of its own and spends ``epsilon`` of the ``budget``
+    kept in the ledger under ``out_root``.  Without an ``out_root`` the ledger is
+    new, so the budget covers that run alone: always name one for real publications.
+    """
+    return private_counts.publish_counts(
+        read_source(spark, root, "ww_claims"), read_source(spark, root, "economic_indicators"), _out(spark, out_root, "private_claimant_counts"), float(epsilon), float(budget)
+    )
+
+
+def k_anonymous_claims(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Claims and jobs found in groups of similar claimants, each of at least ``k`` citizens."""
+    return anonymous_groups.anonymous_groups(_claims_once(spark, root), int(k))
