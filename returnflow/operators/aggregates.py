@@ -1,49 +1,9 @@
-"""Aggregation and ranking building blocks used by the analyses and reports.
-
-Each is a thin composition of built-in DataFrame operations, named for what
-an analysis asks: counts per group, flag tallies, amount statistics, a
-minimum group size, the mean of a metric, rows above that mean, a sorted
-report and a top-k.
-"""
+"""Ranking building blocks of the reports: a minimum group size, rows above the mean and a top-k."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from returnflow.functions.columns import UNKNOWN, mean2
-
-
-def group_count(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
-    """Rows per group; a NULL key is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast(T.LongType()).alias(name))
-
-
-def distinct_people(column: str) -> Column:
-    """Exact number of distinct non-NULL people (clients or citizens)."""
-    return F.count_distinct(column).cast(T.LongType())
-
-
-def flag_counts(flag: str, prefix: str) -> list[Column]:
-    """Rows where a 0/1 flag is 1, 0 and NULL: ``<prefix>_yes``, ``_no``, ``_unknown``."""
-    c = F.col(flag)
-    return [
-        F.count_if(c == 1).cast(T.LongType()).alias(f"{prefix}_yes"),
-        F.count_if(c == 0).cast(T.LongType()).alias(f"{prefix}_no"),
-        F.count_if(c.isNull()).cast(T.LongType()).alias(f"{prefix}_unknown"),
-    ]
-
-
-def amount_stats(column: str, prefix: str) -> list[Column]:
-    """Mean (exact, 6 places), sum, minimum and maximum of an amount, skipping NULLs."""
-    c = F.col(column)
-    return [
-        mean2(c).alias(f"avg_{prefix}"),
-        F.sum(c).alias(f"total_{prefix}"),
-        F.min(c).alias(f"min_{prefix}"),
-        F.max(c).alias(f"max_{prefix}"),
-    ]
 
 
 def min_group_size(grouped: DataFrame, count_column: str, n: int) -> DataFrame:
@@ -51,12 +11,6 @@ def min_group_size(grouped: DataFrame, count_column: str, n: int) -> DataFrame:
     return grouped.where(F.col(count_column) >= n)
 
 
-def filter_known(df: DataFrame, column: str, unknown: str | None = UNKNOWN) -> DataFrame:
-    """Drop rows whose category is NULL or the ``unknown`` label."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & (c != unknown)) if unknown is not None else df.where(c.isNotNull())
-
-
 def above_average(df: DataFrame, metric: str, gap: str = "gap") -> DataFrame:
     """Rows whose ``metric`` is strictly above its plain mean, with the difference.
 
@@ -67,16 +21,6 @@ def above_average(df: DataFrame, metric: str, gap: str = "gap") -> DataFrame:
     return df.withColumn(gap, F.col(metric) - mean).where(F.col(gap) > 0)
 
 
-def sort_report(df: DataFrame, *keys: Column) -> DataFrame:
-    """Sort a report; callers pass explicit directions, NULLs last, and tie-breakers."""
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The ``k`` first rows in ``order`` (each task keeps its best ``k`` before one merge)."""
     return df.orderBy(*order).limit(k)
-
-
-def cast_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """Cast the named columns; with ANSI mode on, a value that does not fit fails the job."""
-    return df.withColumns({name: F.col(name).cast(t) for name, t in types.items()})

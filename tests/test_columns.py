@@ -132,17 +132,10 @@ def test_aggregate_building_blocks(spark):
         [("a", 1, Decimal("1.00")), ("a", 0, Decimal("3.00")), ("b", None, None), (None, 1, Decimal("-2.00"))],
         "g string, flag int, amt decimal(10,2)",
     )
-    counts = {r.g: r.rows for r in A.group_count(df, ["g"]).collect()}
-    assert counts == {"a": 2, "b": 1, None: 1}
-    row = df.agg(*A.flag_counts("flag", "f"), *A.amount_stats("amt", "amt")).first()
-    assert (row.f_yes, row.f_no, row.f_unknown) == (2, 1, 1)
-    assert (row.avg_amt, row.total_amt, row.min_amt, row.max_amt) == (
-        Decimal("0.666667"), Decimal("2.00"), Decimal("-2.00"), Decimal("3.00"))
-    assert A.filter_known(df, "g", "b").count() == 2
     above = A.above_average(df.where(F.col("amt").isNotNull()), "amt").collect()
     assert [r.g for r in above] == ["a", "a"] and float(above[0].gap) > 0
     assert [r.g for r in A.top_k(df, 2, F.desc_nulls_last("amt")).collect()] == ["a", "a"]
-    assert A.min_group_size(A.group_count(df, ["g"]), "rows", 2).count() == 1
+    assert A.min_group_size(df.groupBy("g").count(), "count", 2).count() == 1
 
 
 def test_read_csv_source(spark, tmp_path):
