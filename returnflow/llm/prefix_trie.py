@@ -52,14 +52,25 @@ class DoubleArray:
             self.check = np.append(self.check, np.full(more, -1))
             self.used = np.append(self.used, np.zeros(more, bool))
 
+    def _places(self, count: int) -> np.ndarray:
+        """The first free cells; only a stretch as long as needed is searched."""
+        width = count
+        while True:
+            width = 2 * width + 64
+            self._room(self.free + width)
+            places = self.free + np.flatnonzero(~self.used[self.free : self.free + width])
+            if len(places) >= count:
+                return places[:count]
+
     def add(self, nodes: np.ndarray, turns: np.ndarray) -> None:
         """Give each node its children; ``nodes`` is sorted and lists a node once per child."""
         heads = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
         sizes = np.diff(np.append(heads, len(nodes)))
+        # The search moves on from node to node; cells it leaves free go to nodes with one child.
+        at = self.free
         for head, size in zip(heads[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
             children = turns[head : head + size]
             span = int(children[-1] - children[0]) + 1
-            at = self.free
             while True:
                 self._room(at + span)
                 if not self.used[at + children - children[0]].any():
@@ -67,10 +78,8 @@ class DoubleArray:
                 at += 1
             self._place(nodes[head : head + 1], children, at - children[:1])
         only = heads[sizes == 1]
-        self._room(self.free + len(only) + int(self.used.sum()))
-        places = self.free + np.flatnonzero(~self.used[self.free :])[: len(only)]
-        self._place(nodes[only], turns[only], places - turns[only])
-        self.free += int(np.argmin(self.used[self.free :])) if not self.used[self.free :].all() else len(self.used) - self.free
+        self._place(nodes[only], turns[only], self._places(len(only)) - turns[only])
+        self.free = int(self._places(1)[0])
 
     def _place(self, nodes: np.ndarray, turns: np.ndarray, base: np.ndarray) -> None:
         self.base[nodes] = base
@@ -101,10 +110,14 @@ def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dic
 
     trie = DoubleArray(2 * distinct + 2)
     at = np.zeros(len(paths), np.int64)
-    slots, members, least, sample, size = [np.zeros(1, np.int64)], [np.array([len(paths)])], [convs.min(keepdims=True)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+    slots, members, least, size = [np.zeros(1, np.int64)], [np.array([len(paths)])], [convs.min(keepdims=True)], [np.zeros(1, np.int64)]
     edges = [(0, 0)]
+    # A node's hash goes on from its parent's, so long conversations are hashed once.
+    hashes = {0: hashlib.md5()}
+    keys, parents = [hashes[0].hexdigest()], [None]
+    live = np.arange(len(paths))
     for depth in range(int(lengths.max(initial=0))):
-        live = np.flatnonzero(lengths > depth)
+        live = live[lengths[live] > depth]
         here = turns[starts[live] + depth]
         pairs = np.unique(at[live] * distinct + here)
         trie.add(pairs // distinct, pairs % distinct)
@@ -112,10 +125,15 @@ def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dic
         level, one, of = np.unique(at[live], return_index=True, return_inverse=True)
         low = np.full(len(level), np.iinfo(np.int64).max)
         np.minimum.at(low, of, convs[live])
+        above, hashes = hashes, {}
+        for slot, parent, conv in zip(level.tolist(), trie.check[level].tolist(), live[one].tolist()):
+            parents.append(above[parent].hexdigest())
+            hashes[slot] = above[parent].copy()
+            hashes[slot].update(paths[conv][DIGEST * depth : DIGEST * (depth + 1)])
+            keys.append(hashes[slot].hexdigest())
         slots.append(level)
         members.append(np.bincount(of))
         least.append(low)
-        sample.append(live[one])
         size.append(words[starts[live[one]] + depth])
         edges.append(tuple(int(at[c]) if lengths[c] > depth else -1 for c in (0, -1)))
 
@@ -131,11 +149,9 @@ def shard_nodes(convs: np.ndarray, paths: list[bytes], words: np.ndarray) -> dic
             np.add.at(saved, trie.check[level], saved[level])
 
     depth = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    slot, owner = np.concatenate(slots), np.concatenate(sample)
-    key = lambda c, d: hashlib.md5(paths[c][: DIGEST * d]).hexdigest()
+    slot = np.concatenate(slots)
     return {
-        "node": [key(c, d) for c, d in zip(owner.tolist(), depth.tolist())],
-        "parent": pa.array([key(c, d - 1) if d else None for c, d in zip(owner.tolist(), depth.tolist())], pa.string()),
+        "node": keys, "parent": pa.array(parents, pa.string()),
         "conv_id": np.concatenate(least), "depth": depth, "words": np.concatenate(size),
         "n_convs": np.concatenate(members), "n_children": children[slot], "n_leaves": leaves[slot], "saved_tokens": saved[slot],
         "opens": slot == np.array([e[0] for e in edges])[depth], "closes": slot == np.array([e[1] for e in edges])[depth],
