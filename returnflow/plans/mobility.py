@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from returnflow.functions.columns import norm
 from returnflow.operators.graph import connected_components
 
 
@@ -36,78 +37,80 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
                              prior_weight: float = 200.0) -> DataFrame:
     """Suggest ``k`` employers for each open claim from past claimant moves.
 
-    ``history`` holds claims whose claimant was hired (previous employer ->
-    new employer).  An employer ``e`` is scored for a claimant who left ``p``
-    as the share of moves out of ``p`` that went to ``e``, smoothed toward
-    ``e``'s share of all hires::
+    ``history`` holds claims whose claimant was hired.  An employer ``e`` is
+    scored for a claimant who left employer ``p`` and worked in sector ``s``::
 
-        score(e | p) = (moves(p -> e) + w * share(e)) / (moves(p) + w)
+        score(e | p, s) = (moves(p -> e) + w * like(e | s)) / (moves(p) + w)
+        like(e | s)     = (hires(s -> e) + v * share(e)) / (hires(s) + v)
 
-    where ``w`` is ``prior_weight`` times the mean number of moves out of an
-    employer, so it means the same for any number of claims.  Nobody is
-    suggested the employer they left.
+    where ``share`` is the employer's part of all hires, and ``w`` and ``v`` are
+    ``prior_weight`` times the mean moves out of an employer and out of a
+    sector, so they mean the same for any number of claims.  Claimants without
+    a known employer or sector are scored by what is left.  Nobody is suggested
+    the employer they left.
 
-    so an employer with few recorded moves gets suggestions close to the
-    overall most hiring employers, and one with many gets its own pattern.
     The default weight was chosen on held-out moves (claims whose id ends in
     0): in the delivered data, where employers hire alike from everywhere,
     a strong pull toward overall popularity predicts best.
 
-    The top ``k`` is exact without scoring every employer for every ``p``:
-    an employer never hired into from ``p`` scores ``w * share(e)
-    / (...)``, so only the ``k + 1`` most hiring employers overall can compete
-    with the employers ``p``'s claimants actually moved to.  Candidates per
-    ``p`` are therefore its own moves plus that global top (a bounded
-    list attached as a scalar subquery, not a join).  Each
-    claim then joins the ``k`` rows of its previous employer.
+    The top ``k`` is exact without scoring every employer: those that never
+    hired from ``p`` are ordered by ``like`` alone, so only the ``k + 1`` best of
+    the sector can compete with those that did; likewise for a sector and the
+    ``k + 1`` most hiring employers overall.  Claims with equal employer and
+    sector share one ranking.
+
+    ``basis`` names the closest evidence (``previous_employer``, ``sector`` or
+    ``overall``) and ``supporting_moves`` counts its moves.
     """
-    # Every input below derives from the per-pair move counts, computed once
-    # (one pass over the claims) and checkpointed; they are far fewer rows
-    # than claims.
-    pair = _moves(history).groupBy("employer_before", F.col("employer_after").alias("employer_name")).agg(
+    count = lambda name: F.sum("moves").alias(name)
+    sector = F.coalesce(norm(F.col("industry_sector")), F.lit("")).alias("sector")
+    # Everything below derives from these counts, far fewer rows than claims.
+    moves = _moves(history).groupBy("employer_before", sector, F.col("employer_after").alias("employer_name")).agg(
         F.count(F.lit(1)).alias("moves")
     ).checkpoint(eager=True)
-    hires = pair.groupBy("employer_name").agg(F.sum("moves").alias("hires"))
-    total_hires = hires.select(F.sum("hires")).scalar()
-    popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k + 1)
-    popular_list = popular.select(
-        F.collect_list(F.struct("employer_name", "hires")).alias("popular")
-    ).scalar()
-    per_prev = pair.groupBy("employer_before").agg(F.sum("moves").alias("moves_out"))
-    weight = F.lit(prior_weight) * per_prev.select(F.avg("moves_out")).scalar()
-    own = pair.join(hires, "employer_name").select("employer_before", "employer_name", "moves", "hires")
-    prior = per_prev.select(
-        "employer_before", F.explode(popular_list).alias("p")
-    ).select("employer_before", F.col("p.employer_name").alias("employer_name"), F.lit(0).cast("long").alias("moves"),
-             F.col("p.hires").alias("hires")).where(F.col("employer_name") != F.col("employer_before"))
-    cands = own.unionByName(prior).groupBy("employer_before", "employer_name").agg(
-        F.max("moves").alias("moves"), F.max("hires").alias("hires"))
-    scored = cands.join(per_prev, "employer_before").withColumn(
-        "score",
-        (F.col("moves") + weight * F.col("hires") / total_hires) / (F.col("moves_out") + weight),
-    )
-    w = Window.partitionBy("employer_before").orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
-    by_prev = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-    claims = open_claims.select("claim_id", "employer_before")
-    known = per_prev.select("employer_before", F.lit(True).alias("_known"))
-    claims = claims.join(known, "employer_before", "left")
-    from_prev = claims.where(F.col("_known")).join(by_prev, "employer_before").select(
-        "claim_id", "rank", "employer_name", "score", "moves", F.lit("previous_employer").alias("basis"))
-    others = F.filter("popular", lambda e: ~e["employer_name"].eqNullSafe(F.col("employer_before")))
-    fallback = claims.where(F.col("_known").isNull()).withColumn("popular", popular_list).select(
-        "claim_id", F.posexplode(F.slice(others, 1, k)).alias("pos", "p")
-    ).select(
-        "claim_id", (F.col("pos") + 1).alias("rank"), F.col("p.employer_name").alias("employer_name"),
-        (F.col("p.hires") / total_hires).alias("score"), F.col("p.hires").alias("moves"),
-        F.lit("overall").alias("basis"),
-    )
+    hires = moves.groupBy("employer_name").agg(count("hires"))
+    from_employer = moves.groupBy("employer_before").agg(count("employer_moves"))
+    from_sector = moves.groupBy("sector").agg(count("sector_moves"))
+    own = moves.groupBy("employer_before", "employer_name").agg(count("moves"))
+    hired = moves.groupBy("sector", "employer_name").agg(count("sector_hires"))
+    total = hires.select(F.sum("hires")).scalar()
+    w = F.lit(prior_weight) * from_employer.select(F.avg("employer_moves")).scalar()
+    v = F.lit(prior_weight) * from_sector.select(F.avg("sector_moves")).scalar()
+    none = F.lit(0).cast("long")
+    like = (F.col("sector_hires") + v * F.col("hires") / total) / (F.coalesce("sector_moves", none) + v)
+
+    claims = open_claims.select("claim_id", "employer_before", sector)
+    cases = claims.select("employer_before", "sector").distinct()
+    popular = hires.orderBy(F.desc("hires"), F.asc("employer_name")).limit(k + 1).select(F.collect_list("employer_name")).scalar()
+    competing = cases.select("sector").distinct().select("sector", F.explode(popular).alias("employer_name")).union(
+        hired.select("sector", "employer_name")).distinct()
+
+    def with_like(rows: DataFrame) -> DataFrame:
+        known = rows.join(hires, "employer_name").join(hired, ["sector", "employer_name"], "left").join(from_sector, "sector", "left")
+        return known.na.fill(0, ["sector_hires"]).withColumn("like", like)
+
+    best = with_like(competing).withColumn(
+        "place", F.row_number().over(Window.partitionBy("sector").orderBy(F.desc("like"), F.asc("employer_name")))
+    ).where(F.col("place") <= k + 1).select("sector", "employer_name")
+    candidates = cases.join(own, "employer_before").select("employer_before", "sector", "employer_name", "moves").union(
+        cases.join(best, "sector").select("employer_before", "sector", "employer_name", none)
+    ).where(~F.col("employer_name").eqNullSafe(F.col("employer_before"))).groupBy("employer_before", "sector", "employer_name").agg(
+        F.max("moves").alias("moves"))
+    scored = with_like(candidates).join(from_employer, "employer_before", "left").withColumn(
+        "score", (F.col("moves") + w * F.col("like")) / (F.coalesce("employer_moves", none) + w))
+    order = Window.partitionBy("employer_before", "sector").orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
     register = employers.where(F.col("employer_name").isNotNull()).groupBy("employer_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("employer_id").alias("_id"), F.min("industry_sector").alias("_sector"))
-    out = from_prev.unionByName(fallback).join(register, "employer_name", "left")
-    return out.select(
-        "claim_id", F.col("rank").cast(T.IntegerType()), "employer_name",
-        F.when(F.col("_n") == 1, F.col("_id")).alias("employer_id"),
-        F.when(F.col("_n") == 1, F.col("_sector")).alias("employer_industry"),
-        F.col("score").cast(T.DoubleType()), F.col("moves").cast(T.LongType()).alias("supporting_moves"), "basis",
+        F.count(F.lit(1)).alias("entries"), F.min("employer_id").alias("employer_id"), F.min("industry_sector").alias("employer_industry"))
+    alone = F.col("entries") == 1
+    by_employer, by_sector = F.col("moves") > 0, F.col("sector_hires") > 0
+    offers = ranked.join(register, "employer_name", "left").select(
+        F.col("employer_before").alias("left_employer"), F.col("sector").alias("left_sector"), F.col("rank").cast(T.IntegerType()), "employer_name",
+        F.when(alone, F.col("employer_id")).alias("employer_id"), F.when(alone, F.col("employer_industry")).alias("employer_industry"),
+        F.col("score").cast(T.DoubleType()),
+        F.when(by_employer, F.col("moves")).when(by_sector, F.col("sector_hires")).otherwise(F.col("hires")).alias("supporting_moves"),
+        F.when(by_employer, "previous_employer").when(by_sector, "sector").otherwise("overall").alias("basis"),
     )
+    same = F.col("employer_before").eqNullSafe(F.col("left_employer")) & (F.col("sector") == F.col("left_sector"))
+    return claims.join(offers, same).drop("employer_before", "sector", "left_employer", "left_sector")

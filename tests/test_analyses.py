@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import pytest
-
 import math
 import os
+import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from returnflow import jobs
@@ -146,3 +146,32 @@ def test_a_second_run_keeps_the_first_result(spark, sf0001):
     rows = first.count()
     jobs.claims_gold_after_changes(spark, sf0001)
     assert first.count() == rows
+
+
+def test_suggestions_equal_scoring_every_employer(spark):
+    # Made-up moves; employer E0 hires most, and some claimants lack an employer or a sector.
+    rng = random.Random(5)
+    names = [f"E{i}" for i in range(12)]
+    pick = lambda: names[min(int(rng.expovariate(0.3)), 11)]
+    past = [(f"h{i}", pick(), rng.choice(["care", " Care", "it", None]), pick()) for i in range(300)]
+    still = [(f"o{i}", rng.choice([*names, "new", None]), rng.choice(["CARE", "it", "law", None])) for i in range(60)]
+    claims = "claim_id string, employer_before string, industry_sector string"
+    register = spark.createDataFrame([(f"id{n}", n, "x") for n in names], "employer_id string, employer_name string, industry_sector string")
+    got = mobility.employer_recommendations(
+        spark.createDataFrame(past, claims + ", employer_after string"), spark.createDataFrame(still, claims), register, k=3, prior_weight=0.5)
+
+    clean = lambda s: (s or "").strip().upper()
+    moves = [(b, clean(s), a) for _, b, s, a in past if a != b]
+    w, v = (0.5 * len(moves) / len({m[i] for m in moves}) for i in (0, 1))
+    expected = {}
+    for claim, left, sector in still:
+        def score(e):
+            of_sector, of_employer = [m[2] for m in moves if m[1] == clean(sector)], [m[2] for m in moves if m[0] == left]
+            like = (of_sector.count(e) + v * sum(m[2] == e for m in moves) / len(moves)) / (len(of_sector) + v)
+            return (of_employer.count(e) + w * like) / (len(of_employer) + w)
+        expected[claim] = sorted((score(e) for e in {m[2] for m in moves} - {left}), reverse=True)[:3]
+    found = {}
+    for r in got.orderBy("claim_id", "rank").collect():
+        found.setdefault(r.claim_id, []).append(r.score)
+    assert found.keys() == expected.keys()
+    assert all(found[c] == pytest.approx(expected[c]) for c in expected)
