@@ -114,7 +114,8 @@ def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _dealt(rows: DataFrame, functions: int, is_query: bool) -> DataFrame:
     """The buckets that each vector lies in, or that each query visits.
 
-    Queries have a third column, the cosine of the neighbours to look for.
+    Queries have a third column, the cosine of the neighbours to look for.  They
+    visit many buckets, so theirs come without the vector.
     """
     tables = TABLES if functions else 1
     each = 1 - (1 - SUCCESS) ** (1 / tables)
@@ -133,12 +134,12 @@ def _dealt(rows: DataFrame, functions: int, is_query: bool) -> DataFrame:
                 else:
                     places, buckets = np.arange(len(at)), bucket_number(np.floor((at + shift) / WIDTH))
                 n, take = len(places), pa.array(places)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, table, np.int32)), pa.array(buckets), pa.array(np.full(n, is_query)), batch.column(0).take(take), batch.column(1).take(take)],
-                    ["table", "bucket", "is_query", "id", "embedding"],
-                )
+                columns = {"table": pa.array(np.full(n, table, np.int32)), "bucket": pa.array(buckets), "is_query": pa.array(np.full(n, is_query)), "id": batch.column(0).take(take)}
+                if not is_query:
+                    columns["embedding"] = batch.column(1)
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(run, "table int, bucket long, is_query boolean, id long, embedding array<double>")
+    return rows.mapInArrow(run, "table int, bucket long, is_query boolean, id long" + ("" if is_query else ", embedding array<double>"))
 
 
 def _searched(dealt: DataFrame, queries: DataFrame, k: int, functions: int) -> DataFrame:
@@ -146,7 +147,10 @@ def _searched(dealt: DataFrame, queries: DataFrame, k: int, functions: int) -> D
     key = ["table", "bucket"]
     blocks = dealt.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     there = dealt.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    asked = _dealt(queries, functions, True).join(blocks, key).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Spark guesses the visits' size from the queries', many times too small, and would broadcast them.
+    visits = _dealt(queries, functions, True).hint("merge").join(blocks, key)
+    asked = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).hint("merge").join(
+        queries.select(F.col("vec_id").alias("id"), "embedding"), "id")
     key = [*key, "block"]
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

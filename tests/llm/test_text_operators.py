@@ -341,3 +341,14 @@ def test_rows_of_files_are_dropped_by_their_place(spark, tmp_path):
     kept = exact_dedup.without_exact_copies(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {35, 36, 37, 38, 39, None} and kept.count() == 6
     assert {r.doc_id for r in jaccard_join.one_per_component(docs).collect()} == {0, None}
+
+
+def test_visited_buckets_are_not_broadcast(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(50)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id < 5").selectExpr("*", "0.2D as near")
+    found = neighbours._searched(neighbours._dealt(vectors, 2, False), queries, 3, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 2 and plan.count("BroadcastHashJoin") <= 1
+    assert {r.query_id for r in found.collect()} == set(range(5))
