@@ -1,24 +1,31 @@
 """Employer names in claims that the register spells differently.
 
-Two names within k edits of each other have a piece in common: if the register's
-name is cut into k + 1 pieces, k edits leave one of them whole, at most k places
-from where it was.  So names meet where a piece of one occurs in the other, and only
-those pairs are compared in full.  No pair within k edits is missed, and no name is
-compared with the whole register.
+Two names within k edits of each other become equal when at most k characters are
+deleted from each.  So names meet where such remainders are equal, and only those
+pairs are compared in full.  No pair within k edits is missed.  A remainder is nearly
+a whole name, so a part that many names share, such as a trade or a legal form, does
+not bring them together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnflow.functions.columns import norm
+from returnflow.session import stored
 
 
-def _pieces(length: Column, count: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and length of ``count`` pieces of a text of ``length`` characters."""
-    start = lambda i: F.floor(length * i / count).cast("int")
-    return [(start(i), start(i + 1) - start(i)) for i in range(count)]
+def _remainders(text: Column, deletions: int) -> Column:
+    """The distinct texts left when at most ``deletions`` characters are deleted."""
+    shorter = lambda t: F.transform(F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+    found = last = F.array(text)
+    for _ in range(deletions):
+        last = F.array_distinct(F.flatten(F.transform(F.filter(last, lambda t: t != ""), shorter)))
+        found = F.concat(found, last)
+    return found
 
 
 def near_names(names: DataFrame, register: DataFrame, max_distance: int) -> DataFrame:
@@ -27,21 +34,27 @@ def near_names(names: DataFrame, register: DataFrame, max_distance: int) -> Data
     Both tables have one column, ``name``, with distinct values.  An edit inserts,
     deletes or replaces one character.
     """
-    key = lambda length, piece, text: F.struct(length.alias("length"), F.lit(piece).alias("piece"), text.alias("text"))
-    size = F.length("name")
-    known = register.select(F.col("name").alias("known"), F.explode(F.array(*(
-        key(size, i, F.substring(F.col("name"), at + 1, length)) for i, (at, length) in enumerate(_pieces(size, max_distance + 1))
-    ))).alias("key"))
-    tried = []
-    for shorter in range(-max_distance, max_distance + 1):
-        length = F.greatest(size + shorter, F.lit(0))
-        for i, (at, piece) in enumerate(_pieces(length, max_distance + 1)):
-            for shift in range(-max_distance, max_distance + 1):
-                inside = (at + shift >= 0) & (at + shift + piece <= size)
-                tried.append(F.when(inside, key(length, i, F.substring(F.col("name"), at + shift + 1, piece))))
-    asked = names.select("name", F.explode(F.array_distinct(F.array_compact(F.array(*tried)))).alias("key"))
-    distance = F.levenshtein("name", "known", max_distance)
-    return asked.join(known, "key").select("name", "known").distinct().select("name", "known", distance.alias("distance")).where("distance >= 0")
+    # A few thousand names fit one partition, but their keys are hundreds of times as many.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names, register = names.repartition(tasks), register.repartition(tasks)
+    keys = F.explode(F.transform(_remainders(F.col("name"), max_distance), lambda t: F.xxhash64(t))).alias("key")
+    # Spark guesses the keys' size from the names', many times too small, and would broadcast them.
+    met = names.select("name", keys).hint("merge").join(register.select(F.col("name").alias("known"), keys), "key")
+    near = met.select("name", "known", F.levenshtein("name", "known", max_distance).alias("distance"))
+    return near.where("distance >= 0").distinct()
+
+
+def nearest_names(names: DataFrame, register: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of ``near_names`` at each name's smallest distance.
+
+    Most names are close to an entry, so each distance is tried only for the names
+    that have none at a smaller one.
+    """
+    found = []
+    for most in range(max_distance + 1):
+        found.append(stored(near_names(names, register, most), "near-names"))
+        names = names.join(found[-1].select("name").distinct(), "name", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def employer_name_resolution(claims: DataFrame, employers: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -56,9 +69,9 @@ def employer_name_resolution(claims: DataFrame, employers: DataFrame, max_distan
     unknown = named.groupBy("claim_name").agg(F.count_distinct("claim_id").alias("claims")).join(
         register.select(F.col("employer_name").alias("claim_name")).distinct(), "claim_name", "left_anti"
     ).withColumn("name", norm(F.col("claim_name")))
-    near = near_names(unknown.select("name").distinct(), register.select(F.col("known").alias("name")).distinct(), max_distance)
-    best = near.groupBy("name").agg(F.min(F.struct("distance")).alias("least")).select("name", F.col("least.distance").alias("distance"))
-    entries = near.join(best, ["name", "distance"]).join(register, "known")
+    unknown = stored(unknown, "unknown-names")
+    near = nearest_names(unknown.select("name").distinct(), register.select(F.col("known").alias("name")).distinct(), max_distance)
+    entries = near.join(register, "known")
     counted = entries.groupBy("name").agg(F.count("*").alias("candidates"))
     return unknown.join(entries.join(counted, "name"), "name", "left").select(
         "claim_name", "claims", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), "employer_id", "employer_name", "distance"

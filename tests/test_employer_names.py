@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from returnflow.plans.employer_names import employer_name_resolution, near_names
+from pyspark.sql import functions as F
+
+from returnflow.plans.employer_names import _remainders, employer_name_resolution, near_names
 
 
 def _edits(a: str, b: str) -> int:
@@ -40,3 +42,9 @@ def test_ties_stay_and_unknown_names_are_listed(spark):
         ("Nordmark BV", 2, 2, "E1", "Noordmark BV", 1), ("Nordmark BV", 2, 2, "E3", "noordmark bv ", 1),
         ("NOORDMARK BV", 1, 2, "E1", "Noordmark BV", 0), ("NOORDMARK BV", 1, 2, "E3", "noordmark bv ", 0), ("Elsewhere", 1, 0, None, None, None),
     }
+
+
+def test_names_that_share_only_their_trade_do_not_meet(spark):
+    pair = spark.createDataFrame([("NOORDMARK LOGISTIEK BV", "ZUIDERDAM LOGISTIEK BV"), ("NOORDMARK BV", "NORDMARKT BV")], "a string, b string")
+    meet = F.arrays_overlap(_remainders(F.col("a"), 2), _remainders(F.col("b"), 2))
+    assert [r[0] for r in pair.select(meet).collect()] == [False, True]
