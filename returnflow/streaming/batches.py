@@ -44,8 +44,12 @@ def batch_rows(spark: SparkSession, table_path: str, before: int | None = None)
 
 
 def latest_rows(spark: SparkSession, table_path: str, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
-    """The row with the largest ``order`` per ``keys``; rows with NULL order lose to any other."""
-    return latest_per(batch_rows(spark, table_path), keys, order, payload)
+    """The row with the largest ``order`` per ``keys``; rows with NULL order lose to any other.
+
+    Hardly any key repeats within a batch, so rows are dealt out by key at once:
+    grouping them before that as well would sort them all for nothing.
+    """
+    return latest_per(batch_rows(spark, table_path).repartition(*keys), keys, order, payload)
 
 
 def merge_batches(spark: SparkSession, table_path: str, batch_id: int, keys: list[str], order: list[str], payload: list[str]) -> None:

@@ -62,7 +62,8 @@ def claim_change_stream(
     time, then change id) or the base row; a delete stays as a tombstone so
     that an older upsert arriving later cannot revive the claim.
     """
-    base = collapse_copies(base_claims.select(CLAIM_NAMES), "claim_id").select(
+    # Reading the table takes one row per claim anyway, so copies need not be collapsed here.
+    base = base_claims.select(
         "claim_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
         F.lit("upsert").alias("kind"), *[c for c in CLAIM_NAMES if c != "claim_id"],
     )

@@ -7,6 +7,8 @@ import tempfile
 
 import pytest
 
+from returnflow.streaming import batches
+
 
 def _claim_row(claim_id, weeks, changed=None):
     from decimal import Decimal
@@ -97,3 +99,11 @@ def test_change_stream_survives_a_crash_in_or_after_a_write(spark, monkeypatch,
 
     assert rows(got) == rows(expected)
     assert {r.claim_id for r in got.collect()} == {"C0", "C2", "C3", "C4", "C5", "N1"}
+
+
+def test_stored_batches_are_sorted_once_when_read(spark, tmp_path):
+    for batch, rows in ((batches.BASE, [(1, None, "a"), (1, None, "a"), (2, None, "b")]), (0, [(2, 5, "c")])):
+        batches.write_batch(spark.createDataFrame(rows, "id int, at int, text string"), str(tmp_path), batch)
+    latest = batches.latest_rows(spark, str(tmp_path), ["id"], ["at"], ["text"])
+    assert "Aggregate" not in latest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert sorted(map(tuple, latest.collect())) == [(1, None, "a"), (2, 5, "c")]
