@@ -8,6 +8,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from returnflow import jobs
@@ -175,3 +176,11 @@ def test_suggestions_equal_scoring_every_employer(spark):
         found.setdefault(r.claim_id, []).append(r.score)
     assert found.keys() == expected.keys()
     assert all(found[c] == pytest.approx(expected[c]) for c in expected)
+
+
+def test_success_model_features_do_not_grow_with_the_categories(spark):
+    rows = spark.range(200).selectExpr(
+        "cast(id % 2 as int) as job_found", *(f"concat('{c}', id) as {c}" for c in model.CATEGORICAL), *(f"cast(id as double) as {c}" for c in model.NUMERIC))
+    rows = model._hashed_categories(model._numeric_with_missing(rows))
+    features = Pipeline(stages=model.build_pipeline().getStages()[:-1]).fit(rows).transform(rows).first()["features"]
+    assert features.size == len(model.CATEGORICAL) + 2 * len(model.NUMERIC)
