@@ -3,6 +3,8 @@ and employer suggestions for claimants still looking for work."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,8 @@ from pyspark.sql import types as T
 from returnflow.functions.columns import norm
 from returnflow.operators.graph import connected_components
 
+TASK_CANDIDATES = 100_000
+
 
 def _moves(claims: DataFrame) -> DataFrame:
     """Claim rows that link two different employers by name."""
@@ -94,10 +98,14 @@ def employer_recommendations(history: DataFrame, open_claims: DataFrame, employe
     ).where(F.col("place") <= k + 1).select("sector", "employer_name")
     candidates = cases.join(own, "employer_before").select("employer_before", "sector", "employer_name", "moves").union(
         cases.join(best, "sector").select("employer_before", "sector", "employer_name", none)
-    ).where(~F.col("employer_name").eqNullSafe(F.col("employer_before"))).groupBy("employer_before", "sector", "employer_name").agg(
+    ).where(~F.col("employer_name").eqNullSafe(F.col("employer_before")))
+    # Candidates are many more than the counts they come from, so their own number sets how finely they are dealt out.
+    tasks = max(math.ceil(candidates.count() / TASK_CANDIDATES), 1)
+    candidates = candidates.repartition(tasks, "sector", "employer_name").groupBy("employer_before", "sector", "employer_name").agg(
         F.max("moves").alias("moves"))
     scored = with_like(candidates).join(from_employer, "employer_before", "left").withColumn(
-        "score", (F.col("moves") + w * F.col("like")) / (F.coalesce("employer_moves", none) + w))
+        "score", (F.col("moves") + w * F.col("like")) / (F.coalesce("employer_moves", none) + w)
+    ).repartition(tasks, "employer_before", "sector")
     order = Window.partitionBy("employer_before", "sector").orderBy(F.desc("score"), F.desc("moves"), F.asc("employer_name"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

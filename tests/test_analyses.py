@@ -184,3 +184,16 @@ def test_success_model_features_do_not_grow_with_the_categories(spark):
     rows = model._hashed_categories(model._numeric_with_missing(rows))
     features = Pipeline(stages=model.build_pipeline().getStages()[:-1]).fit(rows).transform(rows).first()["features"]
     assert features.size == len(model.CATEGORICAL) + 2 * len(model.NUMERIC)
+
+
+def test_suggestions_are_the_same_in_many_small_tasks(spark, monkeypatch):
+    moves = [(f"C{i}", f"E{i % 7}", f"E{i * i % 11}", f"S{i % 3}") for i in range(80)]
+    claims = spark.createDataFrame(moves, "claim_id string, employer_before string, employer_after string, industry_sector string")
+    employers = spark.createDataFrame([("1", "E1", "S1")], "employer_id string, employer_name string, industry_sector string")
+    suggested = lambda: mobility.employer_recommendations(claims, claims, employers, k=2)
+    rows = lambda df: sorted(map(str, df.collect()))
+    whole = rows(suggested())
+    monkeypatch.setattr(mobility, "TASK_CANDIDATES", 10)
+    split = suggested()
+    assert "REPARTITION_BY_NUM" in split._jdf.queryExecution().executedPlan().toString()
+    assert rows(split) == whole
