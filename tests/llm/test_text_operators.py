@@ -348,6 +348,7 @@ def test_visited_buckets_are_not_broadcast(spark):
     rows = [(i, rng.normal(size=8).tolist()) for i in range(50)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     queries = vectors.where("vec_id < 5").selectExpr("*", "0.2D as near")
+    assert "embedding" not in neighbours._dealt(queries, 2, True).columns
     found = neighbours._searched(neighbours._dealt(vectors, 2, False), queries, 3, 2)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") >= 2 and plan.count("BroadcastHashJoin") <= 1
