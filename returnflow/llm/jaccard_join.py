@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from .bloom import reduced, without
 from .shingles import mixed, shingle_sets, slices, window_hashes, word_hashes
-from ..session import discard, numbered, stored
+from ..session import discard, numbered, small_batches, stored
 
 CELLS_LOG2 = 20
 PARTS = 64
@@ -74,8 +74,9 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
     kind = "part int, counts binary"
     sums = docs.select("text").mapInArrow(count, kind).repartition(PARTS, "part").mapInArrow(add, kind)
     out = np.zeros((PARTS, cells // PARTS), "<u4")
-    for row in sums.toLocalIterator():
-        out[row["part"]] = np.frombuffer(row["counts"], "<u4")
+    with small_batches(docs.sparkSession):
+        for row in sums.toLocalIterator():
+            out[row["part"]] = np.frombuffer(row["counts"], "<u4")
     return out.reshape(-1)
 
 

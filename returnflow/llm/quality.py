@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .sampling import lowest_hashes
 from .shingles import mixed, slices, text_bytes, word_hashes
+from ..session import small_batches
 
 BUCKETS_LOG2 = 17
 DIM = 8
@@ -117,7 +118,8 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np
     counted = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "label", F.xxhash64("doc_id", "text").alias("place")).mapInArrow(
         count, "buckets array<int>, shares array<float>, label int, place long"
     )
-    model = counted.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    with small_batches(docs.sparkSession):
+        model = counted.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
     if model is None:
         return np.zeros(1 << BUCKETS_LOG2, np.float32), 0.0
     return np.frombuffer(model["weights"], np.float32), model["bias"]
@@ -164,6 +166,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, sampl
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(text), model.value, bias) >= least))
+            good = pa.array(_scores(batch.column(text), model.value, bias) >= least)
+            for at, texts in slices(batch.column(text)):
+                yield batch.slice(at, len(texts)).filter(good.slice(at, len(texts)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 18
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
