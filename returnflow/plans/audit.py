claim_audit_trail: put only keys in order, not whole claims

Symptom: claim_audit_trail wrote 885 MB of shuffle data for 454,500 changes and 1,507,500 claims (0.07 GB of Parquet).
Evidence: every claim's 18 values went through the range partitioning, its sampling pass, the windows and the grouping of first rows, so one state was shuffled about five times.
Fix: the sweep orders only claim id, time and change id; each state is then joined once to the change that follows it, by the unique change id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1158 s, shuffle 8.90 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.72 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5499 -> 4299 s, shuffle 53.44 -> 30.32 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.31 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1340 -> 1178 s, shuffle 8.85 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.72 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -20,35 +20,37 @@ def claim_audit_trail(claims: DataFrame, changes: DataFrame) -> DataFrame:
     its row in ``claims`` (or nothing).  Values are compared as text, NULL
     equals NULL, and a claim that does not exist has only NULLs.
 
-    Only claims that the feed names are swept, and the sweep is range-partitioned,
-    so a claim with very many changes spans several tasks.
+    Only keys are put in order, by a range-partitioned sweep, so a claim with
+    very many changes spans several tasks.  Each state is then sent once to the
+    change that follows it.
     """
     state = F.array(*[F.col(c).cast("string") for c in FIELDS])
     kind = op_kind(F.col("op"))
-    applied = collapse_copies(changes, "change_id").where(kind != OTHER).select(
-        "claim_id", F.lit(1).alias("step"), "changed_at", "change_id", (kind == UPSERT).alias("exists"),
-        F.when(kind == UPSERT, state).alias("state"),
-    )
+    # A key that is never NULL, so that a change without an id finds its state too.
+    keyed = changes.withColumn("key", F.coalesce(F.col("change_id").cast("string"), F.lit("")))
+    applied = collapse_copies(keyed, "key").where(kind != OTHER)
+    after = applied.select("key", (kind == UPSERT).alias("exists"), F.when(kind == UPSERT, state).alias("state"))
     before = collapse_copies(claims, "claim_id").select("claim_id", F.lit(True).alias("exists"), state.alias("state"))
-    starts = applied.select("claim_id").distinct().join(before, "claim_id", "left").select(
-        "claim_id", F.lit(0).alias("step"), F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"), F.coalesce("exists", F.lit(False)).alias("exists"), "state",
-    )
-    following = F.struct("change_id", "changed_at", "exists", "state")
-    order = [F.col("step"), F.col("changed_at"), F.col("change_id")]
-    steps = next_in_order(starts.unionByName(applied), "claim_id", order, following, "next").where("next is not null")
+
+    following = F.struct("changed_at", "change_id", "key")
+    moves = next_in_order(applied.select("claim_id", "changed_at", "change_id", "key"), "claim_id", [F.col("changed_at"), F.col("change_id")], following, "next")
+    first = moves.groupBy("claim_id").agg(F.min(following).alias("next")).join(before, "claim_id", "left")
+    later = moves.where("next is not null").join(after, "key")
+    columns = ["claim_id", "next", "exists", "state"]
+    old = first.select(columns).unionByName(later.select(columns))
+    pairs = old.select(
+        "claim_id", "next.*", F.coalesce("exists", F.lit(False)).alias("existed"), F.col("state").alias("old"),
+    ).join(after, "key")
+
     value = lambda states, i: F.when(states.isNotNull(), F.element_at(states, i + 1))
     fields = F.array(*[
-        F.struct(F.lit(name).alias("column_name"), value(F.col("state"), i).alias("old_value"),
-                 value(F.col("next.state"), i).alias("new_value"))
+        F.struct(F.lit(name).alias("column_name"), value(F.col("old"), i).alias("old_value"), value(F.col("state"), i).alias("new_value"))
         for i, name in enumerate(FIELDS)
     ])
     altered = F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
-    action = F.when(~F.col("next.exists"), "delete").when(F.col("exists"), "update").otherwise("insert")
-    return steps.select(
-        F.col("next.change_id").alias("change_id"), "claim_id", F.col("next.changed_at").alias("changed_at"),
-        action.alias("action"), F.explode(altered).alias("field"),
-    ).select("change_id", "field.column_name", "claim_id", "changed_at", "action", "field.old_value", "field.new_value")
+    action = F.when(~F.col("exists"), "delete").when(F.col("existed"), "update").otherwise("insert")
+    return pairs.select("change_id", "claim_id", "changed_at", action.alias("action"), F.explode(altered).alias("field")).select(
+        "change_id", "field.column_name", "claim_id", "changed_at", "action", "field.old_value", "field.new_value")
 
 
 _TEXTS = ", ".join(f"{name}::VARCHAR" for name in FIELDS)

@@ -11,6 +11,8 @@ from decimal import Decimal
 import pytest
 
 from returnflow import jobs
+from returnflow.operators.sweep import next_in_order
+from returnflow.plans import audit
 from returnflow.plans.audit import claim_audit_trail
 from returnflow.plans.program_effect import program_effect_adjusted
 from returnflow.plans.spells import client_benefit_spells
@@ -60,6 +62,28 @@ def test_audit_follows_a_claim_through_insert_update_and_delete(spark):
     ]
 
 
+def test_audit_orders_keys_alone_and_reads_odd_changes(spark, monkeypatch):
+    def change(number, op, day, claim="A", **values):
+        return {"change_id": number, "op": op, "changed_at": day and datetime(2024, 1, day), "claim_id": claim, **values}
+
+    ordered = []
+    monkeypatch.setattr(audit, "next_in_order", lambda df, *args: ordered.append(df.columns) or next_in_order(df, *args))
+    claims = [{"claim_id": "A", "age": 30}] * 2 + [{"claim_id": "C", "age": 50}]
+    feed = [
+        change(5, "u", None, age=31), change(None, "u", 2, age=32), change(7, "u", 2, age=33), change(7, "u", 2, age=33),
+        change(8, None, 3, age=99), change(9, "d", 4), change(10, "d", 5), change(11, "u", 6, gender=""),
+        change(12, "d", 1, "B"), change(13, "u", 1, None, age=60),
+    ]
+    trail = claim_audit_trail(_rows(spark, "ww_claims", claims), _rows(spark, "ww_claim_changes", feed))
+    found = [(r.change_id, r.claim_id, r.column_name, r.action, r.old_value, r.new_value) for r in trail.collect()]
+    assert sorted(found, key=str) == sorted([
+        (5, "A", "age", "update", "30", "31"), (None, "A", "age", "update", "31", "32"), (7, "A", "age", "update", "32", "33"),
+        (9, "A", "age", "delete", "33", None), (11, "A", "gender", "insert", None, ""), (13, None, "age", "insert", None, "60"),
+    ], key=str)
+    assert ordered == [["claim_id", "changed_at", "change_id", "key"]]  # no values of the claims
+    assert claim_audit_trail(_rows(spark, "ww_claims", claims), _rows(spark, "ww_claim_changes", [])).count() == 0
+
+
 def test_program_effect_compares_within_groups(spark):
     def claim(i, program, found, age=30):
         return {"claim_id": str(i), "age": age, "reintegration_program": program, "job_found_date": date(2024, 1, 1) if found else None}
