duplicate_key_report: compare rows by digest, count keys before joining

Symptom: duplicate_key_report wrote 356 MB of shuffle data for 2.5 million rows (0.06 GB of Parquet), most of it to find few repeated keys.
Evidence: grouping by key carried the smallest and the largest whole row of every key, 280 MB for the claims alone, and clients and benefit periods were joined row by row before they were counted.
Fix: each row is reduced to its SHA-256 digest where it is read; clients and periods are counted per client first and their counts multiplied, so clients are read once for both checks.
Effect: at 1 GB of input CPU 547 -> 444 s, shuffle 3.58 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1898 -> 1582 s, shuffle 21.38 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.60 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 523 -> 460 s, shuffle 3.55 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -118,36 +118,53 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- source audits
 
-def duplicate_keys(df: DataFrame, key: str, check_name: str) -> DataFrame:
-    """Key values occurring more than once, and whether those rows are identical.
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values: equal rows have equal digests, and others do not.
 
-    Identity is tested as ``min(row) == max(row)`` over the group, which a
-    partial aggregation computes without gathering the group's rows.
+    Each value is written after its length in bytes, so no two rows make the same text.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    texts = [F.col(c).cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
+def rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Per non-NULL ``key``: ``occurrences``, and whether those rows are identical.
+
+    Identity is tested as ``min == max`` over the digests of the group's rows, which
+    a partial aggregation computes without gathering or shuffling whole rows.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(key, _row_digest(df).alias("_row"))
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("occurrences"), (F.min("_row") == F.max("_row")).alias("identical_rows")
     )
-    return grouped.where(F.col("occurrences") > 1).select(
+
+
+def duplicate_keys(per_key: DataFrame, key: str, check_name: str) -> DataFrame:
+    """The keys of ``rows_per_key`` that occur more than once."""
+    return per_key.where(F.col("occurrences") > 1).select(
         F.lit(check_name).alias("check_name"),
         F.col(key).cast(T.StringType()).alias("key_value"),
         F.col("occurrences").cast(T.LongType()).alias("occurrences"),
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical_rows"),
+        "identical_rows",
     )
 
 
 def duplicate_key_report(clients: DataFrame, benefits: DataFrame, claims: DataFrame, employers: DataFrame) -> DataFrame:
-    """Repeated values of every declared key, including the client-benefit join's client id."""
-    joined = clients.join(benefits, clients["id"] == benefits["client_id"], "inner")
-    joined = joined.select(
-        F.col("client_id"),
-        F.struct(*[clients[c] for c in clients.columns]).alias("client"),
-        F.struct(*[benefits[c] for c in benefits.columns]).alias("benefit"),
+    """Repeated values of every declared key, including the client-benefit join's client id.
+
+    That join pairs each of a client's rows with each of its periods, so their
+    counts multiply, and the pairs are identical when both sides are.
+    """
+    per_client, periods = rows_per_key(clients, "id"), rows_per_key(benefits, "client_id")
+    joined = per_client.join(periods, per_client["id"] == periods["client_id"], "inner").select(
+        "client_id",
+        (per_client["occurrences"] * periods["occurrences"]).alias("occurrences"),
+        (per_client["identical_rows"] & periods["identical_rows"]).alias("identical_rows"),
     )
     return reduce(DataFrame.unionByName, [
-        duplicate_keys(clients, "id", "personal_client_data.id"),
-        duplicate_keys(claims, "claim_id", "ww_claims.claim_id"),
-        duplicate_keys(employers, "employer_id", "employer_data.employer_id"),
+        duplicate_keys(per_client, "id", "personal_client_data.id"),
+        duplicate_keys(rows_per_key(claims, "claim_id"), "claim_id", "ww_claims.claim_id"),
+        duplicate_keys(rows_per_key(employers, "employer_id"), "employer_id", "employer_data.employer_id"),
         duplicate_keys(joined, "client_id", "client_benefit_join.client_id"),
     ])
 

@@ -1,4 +1,4 @@
-"""Hand-worked results of spells, audit trail, program effect and published reports.
+"""Hand-worked results of spells, audit trail, repeated keys, program effect and published reports.
 
 All rows are made up for the tests.
 """
@@ -15,6 +15,7 @@ from returnflow.operators.sweep import next_in_order
 from returnflow.plans import audit
 from returnflow.plans.audit import claim_audit_trail
 from returnflow.plans.program_effect import program_effect_adjusted
+from returnflow.plans.quality import duplicate_key_report
 from returnflow.plans.spells import client_benefit_spells
 from returnflow.sources.tables import CLAIM_COLUMNS, source_schema
 
@@ -84,6 +85,27 @@ def test_audit_orders_keys_alone_and_reads_odd_changes(spark, monkeypatch):
     assert claim_audit_trail(_rows(spark, "ww_claims", claims), _rows(spark, "ww_claim_changes", [])).count() == 0
 
 
+def test_repeated_keys_are_found_without_shuffling_whole_rows(spark):
+    employer = lambda i, name, number: {"employer_id": i, "employer_name": name, "kvk_number": number}
+    employers = [
+        employer("1", "ab", "c"), employer("1", "a", "bc"), employer("2", None, "x"), employer("2", "x", None),
+        employer("3", "", None), employer("3", None, None), employer("4", "-", None), employer("4", "-", None),
+        employer("a", "x", "1"), employer("A", "x", "1"), employer(None, "x", "1"), employer(None, "x", "1"),
+    ]
+    clients = [{"id": 1, "age": 30}, {"id": 1, "age": 30}, {"id": 2}, {"id": 2, "age": 0}, {"id": 3}, {"id": 4}, {"id": 4}, {"id": None}, {"id": None}]
+    periods = [{"client_id": i, "duration_months": m} for i, m in ((1, 5), (1, 5), (1, 5), (2, 1), (3, 1), (3, None), (5, 1), (5, 1), (None, 1), (None, 1))]
+    report = duplicate_key_report(
+        _rows(spark, "personal_client_data", clients), _rows(spark, "benefit_data", periods),
+        _rows(spark, "ww_claims", [{"claim_id": "C"}, {"claim_id": "D"}]), _rows(spark, "employer_data", employers))
+    assert sorted(map(tuple, report.collect())) == [
+        ("client_benefit_join.client_id", "1", 6, True), ("client_benefit_join.client_id", "2", 2, False), ("client_benefit_join.client_id", "3", 2, False),
+        ("employer_data.employer_id", "1", 2, False), ("employer_data.employer_id", "2", 2, False),
+        ("employer_data.employer_id", "3", 2, False), ("employer_data.employer_id", "4", 2, True),
+        ("personal_client_data.id", "1", 2, True), ("personal_client_data.id", "2", 2, False), ("personal_client_data.id", "4", 2, True),
+    ]
+    assert "struct(" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_program_effect_compares_within_groups(spark):
     def claim(i, program, found, age=30):
         return {"claim_id": str(i), "age": age, "reintegration_program": program, "job_found_date": date(2024, 1, 1) if found else None}
