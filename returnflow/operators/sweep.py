claim_audit_trail, client_profile_history: one row per partition crosses its boundary

Symptom: to find each change's successor, claim_audit_trail and client_profile_history sorted and shuffled a second set of rows, nearly as many as the changes or versions themselves.
Evidence: the sweep sent the first row of every entity in every partition on, though partitions hold consecutive rows and only one entity can go on in the next.
Fix: only each partition's first row is handed to the partition before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1158 s, shuffle 8.90 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.72 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5499 -> 4299 s, shuffle 53.44 -> 30.32 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.31 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1340 -> 1178 s, shuffle 8.85 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.72 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -43,12 +43,10 @@ def next_in_order(df: DataFrame, entity: str, order: list[Column], value: Column
     ranged = ranged.withColumn("_next", F.lead(value).over(local)).withColumn(
         "_is_last", F.lead(F.lit(1)).over(local).isNull()
     )
-    firsts = ranged.groupBy(PART, entity).agg(
-        F.min_by(value, F.struct(*order)).alias("_first")
-    )
-    across = Window.partitionBy(entity).orderBy(PART)
-    firsts = firsts.withColumn("_following", F.lead("_first").over(across)).drop("_first")
-    joined = ranged.join(firsts, [PART, entity], "left")
+    # Partitions hold consecutive rows, so at most one entity goes on in the next: that of its first row.
+    first = F.min_by(F.struct(F.col(entity), value.alias("_following")), F.struct(F.col(entity), *order)).alias("_first")
+    following = ranged.groupBy(PART).agg(first).select(PART, F.lead("_first").over(Window.orderBy(PART)).alias("_first"))
+    joined = ranged.join(following.select(PART, f"_first.{entity}", "_first._following"), [PART, entity], "left")
     return joined.withColumn(
         out, F.when(F.col("_is_last"), F.col("_following")).otherwise(F.col("_next"))
     ).drop(PART, "_next", "_is_last", "_following")

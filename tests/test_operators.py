@@ -139,7 +139,9 @@ def test_sweeps_split_a_hot_entity_and_stay_exact(spark):
     rows += [(e, t, f"s{e}-{t}" if rng.random() < 0.3 else None) for e in range(1, 40) for t in range(20)]
     df = spark.createDataFrame(rows, "e int, t int, v string").repartition(5)  # row order no longer fixed
     carried = {(r.e, r.t): r.c for r in carry_forward(df, "e", [F.col("t")], "v", "c", partitions=6).collect()}
-    nxt = {(r.e, r.t): r.n for r in next_in_order(df, "e", [F.col("t")], F.col("t"), "n", partitions=6).collect()}
+    following = next_in_order(df, "e", [F.col("t")], F.col("t"), "n", partitions=6)
+    assert "hashpartitioning(e#" not in following._jdf.queryExecution().executedPlan().toString()  # no row per entity crosses partitions
+    nxt = {(r.e, r.t): r.n for r in following.collect()}
     last, by_entity = {}, {}
     for e, t, v in sorted(rows):
         if v is not None:
@@ -149,6 +151,10 @@ def test_sweeps_split_a_hot_entity_and_stay_exact(spark):
     for e, ts in by_entity.items():
         for a, b in zip(ts, ts[1:] + [None]):
             assert nxt[(e, a)] == b
+    unnamed = spark.createDataFrame([(None, 2), (None, None), (1, 3), (None, 5)], "e int, t int")
+    assert sorted(map(tuple, next_in_order(unnamed, "e", [F.col("t")], F.col("t"), "n", partitions=1).collect()), key=str) == [
+        (1, 3, None), (None, 2, 5), (None, 5, None), (None, None, 2)]
+    assert next_in_order(df.where("e < 0"), "e", [F.col("t")], F.col("t"), "n", partitions=6).count() == 0
 
 
 def test_union_of_separate_analyses_equals_one_pass_grouping_sets(spark, sf0001):
